@@ -3,9 +3,9 @@
 Streaming writes must survive retries: Spark re-runs a micro-batch with the same
 ``batch_id`` after a failure.  A :class:`BatchLog` therefore stores each
 micro-batch in its own folder ``batch_id=<n>`` and skips a batch whose folder
-was already committed, so a retry adds nothing.  Readers of a log also
-deduplicate on the log's key, which makes a retry harmless even when a crash
-hit between the data commit and its marker.
+was already committed, so a retry adds nothing.  Readers of a log also drop
+repeated rows, which makes a retry harmless even when a crash hit between the
+data commit and its marker.
 
 A :class:`KeyedTable` is a ``BatchLog`` of updates read as a table: for each key
 the update with the highest version wins, and an update flagged as a delete
@@ -47,9 +47,8 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 class BatchLog:
     """Append-only Parquet log with one committed folder per batch."""
 
-    def __init__(self, path: str, key: Sequence[str] = ()):
+    def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self.key = list(key)
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_COLUMN}={batch_id}"
@@ -66,9 +65,8 @@ class BatchLog:
         return path_exists(spark, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All committed rows, with ``batch_id`` as a column; one row per key."""
-        rows = spark.read.parquet(self.path)
-        return rows.dropDuplicates(self.key) if self.key else rows
+        """All committed rows once each, with ``batch_id`` as a column."""
+        return spark.read.parquet(self.path).distinct()
 
 
 class KeyedTable:

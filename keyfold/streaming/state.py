@@ -1,0 +1,77 @@
+"""Per-key running totals kept in streaming group state.
+
+The functions here run on executors inside ``applyInPandasWithState``.  They
+use only pandas and the standard library, and the module is shipped by value
+with the function, so executors need no installed copy of the package.
+
+Sums are exact: decimals with nine places are carried as integer counts of
+1e-9, which Python adds without rounding, so the running sums equal the batch
+job's decimal sums bit for bit.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import TYPE_CHECKING
+
+import pandas as pd
+
+if TYPE_CHECKING:
+    from pyspark.sql.streaming.state import GroupState
+
+SCALE = 10**9
+
+
+def _units(text: str) -> int:
+    """A decimal written with exactly nine places, as an integer count of 1e-9."""
+    whole, _, frac = text.partition(".")
+    sign = -1 if whole.startswith("-") else 1
+    return sign * (abs(int(whole or "0")) * SCALE + int((frac + "000000000")[:9]))
+
+
+def _decimal_text(units: int) -> str:
+    sign = "-" if units < 0 else ""
+    q, r = divmod(abs(units), SCALE)
+    return f"{sign}{q}.{r:09d}"
+
+
+def running_station(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Extend one station's running count and sums over its new readings, in seq order."""
+    (station,) = key
+    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    if state.exists:
+        n, temp_units, hum_units = state.get
+        temp_units, hum_units = int(temp_units), int(hum_units)
+    else:
+        n, temp_units, hum_units = 0, 0, 0
+    ns, temps, hums = [], [], []
+    for t, h in zip(rows["temp_exact"], rows["humidity_exact"]):
+        n += 1
+        temp_units += _units(t)
+        hum_units += _units(h)
+        ns.append(n)
+        temps.append(_decimal_text(temp_units))
+        hums.append(_decimal_text(hum_units))
+    state.update((n, str(temp_units), str(hum_units)))
+    yield pd.DataFrame(
+        {
+            "seq": rows["seq"].to_numpy(),
+            "station": station,
+            "n": ns,
+            "temp_sum_exact": temps,
+            "humidity_sum_exact": hums,
+        }
+    )
+
+
+def _ship_by_value() -> None:
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
