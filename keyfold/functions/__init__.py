@@ -1,6 +1,7 @@
 """Column expressions shared by every operator."""
 
 from keyfold.functions.fields import field, field_count, split_fields
+from keyfold.functions.once import with_column_once, with_columns_once
 from keyfold.functions.numbers import (
     exact,
     exact_sum,
@@ -38,4 +39,6 @@ __all__ = [
     "split_fields",
     "trim_blanks",
     "utf16_length",
+    "with_column_once",
+    "with_columns_once",
 ]

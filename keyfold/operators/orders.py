@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions import exact, exact_sum, exact_to_double, field, field_count
-from keyfold.functions import java_text, parse_number, split_fields
+from keyfold.functions import java_text, parse_number, split_fields, with_column_once
+from keyfold.functions import with_columns_once
 
 # Amount above which an order is large, before tax.
 LARGE_ORDER = 100.0
@@ -33,14 +34,16 @@ BAD_AMOUNT = "bad_amount"
 
 def classify_orders(feed: DataFrame) -> DataFrame:
     """Add ``customer``, ``amount``, ``well_formed`` and ``reason`` to every order record."""
-    fields = split_fields(F.col("value"), ORDER_FIELDS + 1)
-    parsed = feed.withColumns(
+    fields = F.col("_fields")
+    split = with_column_once(feed, "_fields", split_fields(F.col("value"), ORDER_FIELDS + 1))
+    parsed = with_columns_once(
+        split,
         {
             "_n_fields": field_count(fields),
             "customer": field(fields, 0),
             "amount": parse_number(field(fields, 1)),
-        }
-    )
+        },
+    ).drop("_fields")
     reason = (
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
         .when(F.col("_n_fields") < ORDER_FIELDS, F.lit(TOO_FEW_FIELDS))

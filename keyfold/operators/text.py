@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions import compact, has_blocked_word, has_repeated_x, is_blank, is_too_long
-from keyfold.functions import normalize
+from keyfold.functions import normalize, with_column_once
 from keyfold.functions.text import BLOCKED_WORDS, MAX_LENGTH
 
 CLEAN = "clean"
@@ -55,8 +55,10 @@ def rule_flags(
     feed: DataFrame, words: Sequence[str] = BLOCKED_WORDS, limit: int = MAX_LENGTH
 ) -> DataFrame:
     """seq, key, value, text and the four rule flags, computed on the normalised text."""
-    with_text = feed.select(
-        "seq", "key", "value", F.coalesce(normalize(F.col("value")), F.lit("")).alias("text")
+    with_text = with_column_once(
+        feed.select("seq", "key", "value"),
+        "text",
+        F.coalesce(normalize(F.col("value")), F.lit("")),
     )
     n = F.col("text")
     return with_text.withColumns(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions import exact_sum, exact_to_double, field, field_count, java_text
-from keyfold.functions import parse_number, split_fields
+from keyfold.functions import parse_number, split_fields, with_column_once, with_columns_once
 
 # Temperature, in °C, from which a reading is hot.
 HOT_THRESHOLD_C = 30.0
@@ -49,15 +49,18 @@ def classify_readings(
     ``humidity_text`` (the third field as written), ``well_formed``, ``hot``,
     ``accepted`` and ``reason`` (null unless the record is set aside).
     """
-    fields = split_fields(F.col("value"), WEATHER_FIELDS + 1)
-    parsed = feed.withColumns(
+    fields = F.col("_fields")
+    split = with_column_once(feed, "_fields", split_fields(F.col("value"), WEATHER_FIELDS + 1))
+    parsed = with_columns_once(
+        split,
         {
             "_n_fields": field_count(fields),
             "station": field(fields, 0),
             "temp_c": parse_number(field(fields, 1)),
             "humidity_text": field(fields, 2),
-        }
-    ).withColumn("humidity", parse_number(F.col("humidity_text")))
+            "humidity": parse_number(field(fields, 2)),
+        },
+    ).drop("_fields")
     well_formed = (
         F.col("value").isNotNull()
         & (F.col("_n_fields") >= WEATHER_FIELDS)
