@@ -101,3 +101,20 @@ def with_total_text(df: DataFrame) -> DataFrame:
 def taxed_exact(taxed_df: DataFrame) -> DataFrame:
     """The taxed orders with the taxed amount as the decimal that exact sums add."""
     return taxed_df.withColumn("taxed_exact", exact(F.col("taxed")))
+
+
+def stage_counts(classified_distinct: DataFrame, threshold: float = LARGE_ORDER) -> DataFrame:
+    """One row of record counts per stage of the order-totals job.
+
+    Expects one row per record with ``well_formed``, ``amount``, ``customer``
+    and ``label`` (null unless large).  Counts are 0 on empty input.
+    """
+    large = F.col("well_formed") & (F.col("amount") > F.lit(threshold))
+    return classified_distinct.agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("well_formed")).alias("well_formed"),
+        F.count_if(large).alias("large"),
+        F.count_if(~F.col("well_formed")).alias("rejected"),
+        F.count_distinct(F.when(large, F.col("customer"))).alias("customers"),
+        F.count_distinct(F.col("label")).alias("labels"),
+    )

@@ -68,3 +68,17 @@ ORDER_TOTALS_BY_CUSTOMER_SQL = _totals("customer")
 ORDER_HISTORY_BY_LABEL_SQL = _history("label")
 
 ORDER_HISTORY_BY_CUSTOMER_SQL = _history("customer")
+
+ORDER_STAGE_COUNTS_SQL = f"""
+WITH {_ORDERS},
+labelled AS (
+  SELECT c.seq, c.reason IS NULL AS well_formed, c.amount, c.customer, t.label
+  FROM classified c LEFT JOIN taxed t ON c.seq = t.seq)
+SELECT count(*) AS records,
+       count(*) FILTER (WHERE well_formed) AS well_formed,
+       count(*) FILTER (WHERE well_formed AND amount > 100) AS large,
+       count(*) FILTER (WHERE NOT well_formed) AS rejected,
+       count(DISTINCT CASE WHEN well_formed AND amount > 100 THEN customer END) AS customers,
+       count(DISTINCT label) AS labels
+FROM labelled
+"""
