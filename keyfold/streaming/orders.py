@@ -17,7 +17,7 @@ from keyfold.operators import orders as O
 from keyfold.sources.feeds import ORDER_FEED, distinct_records_stream, read_feed_stream
 from keyfold.sources.sinks import KeyedTable
 from keyfold.sources.workspace import run_dir
-from keyfold.streaming.runner import checkpoint, run_each_batch, run_to_files
+from keyfold.streaming.runner import await_done, checkpoint, run_each_batch, start_to_files
 
 TOTAL_COLUMNS = ["n", "total", "total_text"]
 
@@ -25,10 +25,14 @@ TOTAL_COLUMNS = ["n", "total", "total_text"]
 def run_order_totals_stream(
     spark: SparkSession, source: str, out: str, key: str, max_files: int | None = None
 ) -> DataFrame:
-    """Quarantine to ``<out>/rejects`` and upsert totals per ``key`` into ``<out>/totals``."""
+    """Quarantine to ``<out>/rejects`` and upsert totals per ``key`` into ``<out>/totals``.
+
+    The quarantine and the totals are two queries over the same source, run side
+    by side; the function returns when both have consumed the available input.
+    """
     records = distinct_records_stream(read_feed_stream(spark, source, ORDER_FEED, max_files))
     classified = O.classify_orders(records)
-    run_to_files(O.rejects(classified), f"{out}/rejects", checkpoint(out, "rejects"))
+    quarantine = start_to_files(O.rejects(classified), f"{out}/rejects", checkpoint(out, "rejects"))
 
     taxed = O.taxed_orders(O.large_orders(O.order_lines(classified)))
     summed = taxed.groupBy(key).agg(
@@ -40,7 +44,10 @@ def run_order_totals_stream(
         totals = batch.select(key, "n", exact_to_double(F.col("total_exact")).alias("total"))
         table.upsert(O.with_total_text(totals), batch_id)
 
-    run_each_batch(summed, upsert, checkpoint(out, "totals"), output_mode="update")
+    try:
+        run_each_batch(summed, upsert, checkpoint(out, "totals"), output_mode="update")
+    finally:
+        await_done(quarantine)
     if not table.log.exists(spark):
         return spark.createDataFrame([], f"{key} string, n bigint, total double, total_text string")
     return table.current(spark, columns=[key, *TOTAL_COLUMNS])

@@ -31,8 +31,8 @@ def await_done(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def run_to_files(df: DataFrame, sink: str, ck: str, available_now: bool = True) -> StreamingQuery:
-    """Append ``df`` to the Parquet file sink at ``sink``, exactly once per micro-batch."""
+def start_to_files(df: DataFrame, sink: str, ck: str, available_now: bool = True) -> StreamingQuery:
+    """Start appending ``df`` to the Parquet file sink at ``sink``, exactly once per batch."""
     writer = (
         df.writeStream.format("parquet")
         .outputMode("append")
@@ -40,10 +40,15 @@ def run_to_files(df: DataFrame, sink: str, ck: str, available_now: bool = True)
         .option("checkpointLocation", ck)
     )
     if available_now:
-        return await_done(writer.trigger(availableNow=True).start())
+        writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def run_to_files(df: DataFrame, sink: str, ck: str) -> StreamingQuery:
+    """Append all available input of ``df`` to the file sink at ``sink`` and wait."""
+    return await_done(start_to_files(df, sink, ck))
+
+
 def run_each_batch(
     df: DataFrame,
     handle: Callable[[DataFrame, int], None],

@@ -19,7 +19,8 @@ from keyfold.operators import weather as W
 from keyfold.sources.feeds import WEATHER_FEED, distinct_records_stream, read_feed_stream
 from keyfold.sources.sinks import KeyedTable
 from keyfold.sources.workspace import run_dir
-from keyfold.streaming.runner import checkpoint, observed, run_each_batch, run_to_files
+from keyfold.streaming.runner import await_done, checkpoint, observed, run_each_batch
+from keyfold.streaming.runner import run_to_files, start_to_files
 from keyfold.streaming.state import running_station
 
 STATION_COLUMNS = ["station", "n", "temp_avg_f", "humidity_avg", "report"]
@@ -93,13 +94,13 @@ def run_station_averages_stream(
 ) -> DataFrame:
     """Quarantine rejects and keep the station table current, micro-batch by micro-batch.
 
-    Two queries share the source: one appends rejected records to
+    Two queries share the source and run side by side: one appends rejected records to
     ``<out>/rejects``; the other aggregates accepted readings per station in
     update mode and upserts each micro-batch's changed stations into the keyed
     table ``<out>/stations``.  Returns the station table as it stands.
     """
     classified = W.classify_readings(_records(spark, source, max_files), inclusive=inclusive)
-    run_to_files(W.rejects(classified), f"{out}/rejects", checkpoint(out, "rejects"))
+    quarantine = start_to_files(W.rejects(classified), f"{out}/rejects", checkpoint(out, "rejects"))
 
     table = KeyedTable(f"{out}/stations", key=["station"])
 
@@ -107,7 +108,10 @@ def run_station_averages_stream(
         table.upsert(W.averages(W.station_sums(batch)), batch_id)
 
     sums = W.station_sums_exact(W.accepted_readings(classified))
-    run_each_batch(sums, upsert, checkpoint(out, "stations"), output_mode="update")
+    try:
+        run_each_batch(sums, upsert, checkpoint(out, "stations"), output_mode="update")
+    finally:
+        await_done(quarantine)
     if not table.log.exists(spark):
         return spark.createDataFrame([], STATION_SCHEMA)
     return table.current(spark, columns=STATION_COLUMNS)

@@ -151,3 +151,28 @@ def test_retried_batch_changes_nothing(spark):
     log.write(first, 4)
     log.write(first, 4)
     assert log.read(spark).count() == 2
+
+
+def test_chained_click_service_restarts(spark):
+    source = os.path.join(data_root(), "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = out_dir()
+    stage(folder, "click_feed", range(2), source)
+    first = SC.run_click_count_service_stream(spark, folder, out)
+    same_rows(first, PC.clicks_total(spark, folder))
+    stage(folder, "click_feed", range(2, 5), source)
+    same_rows(SC.run_click_count_service_stream(spark, folder, out), PC.clicks_total(spark, folder))
+    table = KeyedTable(f"{out}/counts", key=["user"], version="version")
+    same_rows(table.current(spark, ["user", "clicks"]), PC.clicks_per_user(spark, folder))
+
+
+def test_order_totals_resume_after_restart(spark):
+    source = os.path.join(data_root(), "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = out_dir()
+    for parts in (range(1), range(1, 3), range(3, 5)):
+        stage(folder, "order_feed", parts, source)
+        got = SO.run_order_totals_stream(spark, folder, out, "customer")
+    same_rows(got, PO.order_totals_by_customer(spark, folder))
+    rejects = spark.read.parquet(f"{out}/rejects")
+    same_rows(rejects.select("seq", "value", "reason"), PO.order_rejects(spark, folder))
