@@ -95,7 +95,7 @@ def running_totals(
         F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_pn"),
         *[F.sum(f"_bs_{name}").over(earlier).alias(f"_ps_{name}") for name in sums],
     )
-    joined = prepared.join(prefix, on=group, how="inner")
+    joined = prepared.join(prefix, on=group, how="left")
     inner = Window.partitionBy(*group).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
