@@ -125,30 +125,23 @@ def routes(flags: DataFrame) -> DataFrame:
 def route_counts(routed: DataFrame) -> DataFrame:
     """Records per (mode, route); five rows, a route with no record counts 0.
 
-    Expects one row per record.  Counting is one aggregate over two small
-    columns; the five expected routes are fixed rows joined to the counts.
+    Expects one row per record.  One global aggregate counts all five routes at
+    once (partial counts per task, one row each through the exchange), and
+    ``stack`` turns the single row into the five (mode, route) rows.
     """
-    spark = routed.sparkSession
-    counted = routed.groupBy(AS_CODED, LOSSLESS).agg(F.count(F.lit(1)).alias("records"))
-    long_form = counted.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit(AS_CODED).alias("mode"), F.col(AS_CODED).alias("route"), "records"),
-                F.struct(F.lit(LOSSLESS).alias("mode"), F.col(LOSSLESS).alias("route"), "records"),
-            )
-        ).alias("r")
-    ).select("r.*")
-    totals = long_form.groupBy("mode", "route").agg(F.sum("records").alias("records"))
-    expected = spark.createDataFrame(
-        [
-            (AS_CODED, CLEAN),
-            (AS_CODED, DEAD_LETTER),
-            (AS_CODED, DROPPED),
-            (LOSSLESS, CLEAN),
-            (LOSSLESS, DEAD_LETTER),
-        ],
-        "mode string, route string",
+    counts = {
+        (AS_CODED, CLEAN): F.col(AS_CODED) == F.lit(CLEAN),
+        (AS_CODED, DEAD_LETTER): F.col(AS_CODED) == F.lit(DEAD_LETTER),
+        (AS_CODED, DROPPED): F.col(AS_CODED) == F.lit(DROPPED),
+        (LOSSLESS, CLEAN): F.col(LOSSLESS) == F.lit(CLEAN),
+        (LOSSLESS, DEAD_LETTER): F.col(LOSSLESS) == F.lit(DEAD_LETTER),
+    }
+    totals = routed.agg(
+        *[F.count_if(test).alias(f"{mode}__{route}") for (mode, route), test in counts.items()]
     )
-    return expected.join(F.broadcast(totals), ["mode", "route"], "left").select(
-        "mode", "route", F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records")
+    rows = ", ".join(
+        f"'{mode}', '{route}', `{mode}__{route}`" for (mode, route) in counts
+    )
+    return totals.selectExpr(f"stack({len(counts)}, {rows}) AS (mode, route, records)").select(
+        "mode", "route", F.col("records").cast("long").alias("records")
     )
