@@ -1,4 +1,4 @@
-"""Batch jobs of the click exercise over ``click_feed`` and ``count_changelog``.
+"""Batch jobs over ``click_feed`` and ``count_changelog``: counts and changelogs.
 
 Counting drops copies first: the deduplication shuffles only ``seq`` and the
 key, and the count per user combines map-side, so the crawler that makes a

@@ -1,6 +1,6 @@
-"""SQL fragments for the reference queries that state each job's result in DuckDB.
+"""SQL fragments for the reference SQL that states each job's result in DuckDB.
 
-The reference queries restate the jobs' rules in plain SQL so the Spark jobs can
+The reference SQL restates the jobs' rules in plain SQL so the Spark jobs can
 be checked against an independent engine.  DuckDB differs from Java and Spark in
 a few places, which these fragments bridge:
 

@@ -1,4 +1,4 @@
-"""Batch jobs of the text exercise over a whole ``text_feed``.
+"""Batch jobs over a whole ``text_feed``: normalisation, rule flags, moderation.
 
 Every job is one narrow stage (read, normalise, test the rules) followed by the
 deduplication of copies, which shuffles only the columns of the result.  The

@@ -1,4 +1,4 @@
-"""Batch jobs of the weather exercise over a whole ``weather_feed``.
+"""Batch jobs over a whole ``weather_feed``: readings, quarantine, station means.
 
 Each public function takes a Spark session and the folder that holds the feed,
 and returns a DataFrame.  Jobs that keep tables (relay, hot records, quarantine,

@@ -1,4 +1,4 @@
-"""Streaming jobs of the click exercise over ``click_feed`` and ``count_changelog``.
+"""Streaming jobs over ``click_feed`` and ``count_changelog``.
 
 Per-user and global click counts are streaming aggregates in update mode over
 deduplicated records.  The count changelog is applied to a keyed table batch by
@@ -135,6 +135,6 @@ def run_click_count_service_stream(
 
 
 def stream_click_count_service(spark: SparkSession, source: str) -> DataFrame:
-    """The click exercise as two chained streaming jobs, answering the total."""
+    """The click-count service as two chained streaming jobs, answering the total."""
     out = run_dir(spark, "stream_click_count_service")
     return run_click_count_service_stream(spark, source, out)

@@ -1,4 +1,4 @@
-"""Streaming jobs of the orders exercise over a growing ``order_feed``.
+"""Streaming jobs over a growing ``order_feed``.
 
 Rejected records are appended to a quarantine sink.  Totals per label or per
 customer are a streaming aggregate in update mode; each micro-batch's changed

@@ -1,4 +1,4 @@
-"""Streaming jobs of the text exercise over a growing ``text_feed``.
+"""Streaming jobs over a growing ``text_feed``.
 
 The upper-case relay appends to a file sink.  Moderation fans each micro-batch
 out to a clean sink and a dead-letter sink from one ``foreachBatch``: the batch

@@ -1,4 +1,4 @@
-"""Streaming jobs of the weather exercise over a growing ``weather_feed``.
+"""Streaming jobs over a growing ``weather_feed``.
 
 Records are deduplicated on ``seq`` in checkpointed state before anything else,
 so a copy arriving in a later micro-batch, or after a restart, counts once.

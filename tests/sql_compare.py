@@ -1,4 +1,4 @@
-"""Compare a Spark result with a reference query run by DuckDB over the same tables."""
+"""Compare a Spark result with its reference SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -50,12 +50,12 @@ def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, sql: str, folder: str, rel: float = 1e-12) -> int:
-    """Assert the Spark DataFrame and the reference query return the same rows."""
+    """Assert the Spark DataFrame and the reference SQL return the same rows."""
     got = spark_df.toPandas()
     want = duckdb_result(sql, folder)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     a, b = rows_of(got, got.columns), rows_of(want, want.columns)
-    assert len(a) == len(b), f"{len(a)} rows, reference has {len(b)}"
+    assert len(a) == len(b), f"{len(a)} rows, the SQL gives {len(b)}"
     for x, y in zip(a, b):
         for cx, cy in zip(x, y):
             if cx[0] == "1num" and cy[0] == "1num":

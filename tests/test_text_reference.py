@@ -6,7 +6,7 @@ import pytest
 
 from keyfold.plans import text as P
 from keyfold.plans import text_sql as S
-from tests.reference import assert_same_rows
+from tests.sql_compare import assert_same_rows
 
 CASES = [
     (P.uppercase_relay, S.UPPERCASE_RELAY_SQL),

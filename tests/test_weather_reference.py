@@ -6,7 +6,7 @@ import pytest
 
 from keyfold.plans import weather as P
 from keyfold.plans import weather_sql as S
-from tests.reference import assert_same_rows
+from tests.sql_compare import assert_same_rows
 
 CASES = [
     (P.weather_relay, S.WEATHER_RELAY_SQL),
