@@ -74,45 +74,114 @@ class KeyedTable:
 
     ``version`` names the column that orders updates of one key; by default it is
     the micro-batch number.  Rows whose ``deleted`` column is true are deletes.
+
+    A long-running stream would make the log, and so every read, grow without
+    end.  :meth:`compact` writes the table as of a batch into
+    ``<path>.snapshots/batch_id=<n>``; reads then start from the newest committed
+    snapshot and only look at the updates after it, which partition pruning on
+    ``batch_id`` keeps from being read at all.
     """
 
-    def __init__(self, path: str, key: Sequence[str], version: str = BATCH_COLUMN):
+    def __init__(
+        self,
+        path: str,
+        key: Sequence[str],
+        version: str = BATCH_COLUMN,
+        compact_every: int | None = None,
+    ):
         self.log = BatchLog(path)
+        self.snapshots = BatchLog(f"{path.rstrip('/')}.snapshots")
         self.key = list(key)
         self.version = version
+        self.compact_every = compact_every
 
     @property
     def path(self) -> str:
         return self.log.path
 
     def upsert(self, updates: DataFrame, batch_id: int) -> bool:
-        """Add one batch of updates (idempotent for a retried ``batch_id``)."""
-        return self.log.write(updates, batch_id)
+        """Add one batch of updates (idempotent for a retried ``batch_id``).
+
+        With ``compact_every`` set, every that many batches the table is also
+        written as a snapshot, so reads stay proportional to the table.
+        """
+        written = self.log.write(updates, batch_id)
+        every = self.compact_every
+        if every and batch_id > 0 and batch_id % every == 0:
+            self.compact(updates.sparkSession, batch_id)
+        return written
 
     def updates(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path)
 
-    def current(self, spark: SparkSession, columns: Sequence[str] | None = None) -> DataFrame:
-        """The table as it stands: the latest update of each key, deletes applied.
+    def _snapshot_id(self, spark: SparkSession, as_of: int | None) -> int | None:
+        ids = [b for b in committed_batches(spark, self.snapshots.path) if as_of is None or b <= as_of]
+        return max(ids) if ids else None
 
-        One shuffle by key over the updates; partial aggregation keeps a hot key
-        to one row per map task.
-        """
+    def _latest(self, spark: SparkSession, as_of: int | None = None) -> DataFrame:
+        """Latest update per key with every payload column, deletes still flagged."""
         updates = self.updates(spark)
+        if as_of is not None:
+            updates = updates.filter(F.col(BATCH_COLUMN) <= F.lit(as_of))
+        snap = self._snapshot_id(spark, as_of)
+        if snap is not None:
+            base = spark.read.parquet(self.snapshots.batch_path(snap))
+            recent = updates.filter(F.col(BATCH_COLUMN) > F.lit(snap))
+            updates = base.unionByName(recent, allowMissingColumns=True)
         payload = [c for c in updates.columns if c not in self.key]
         latest = updates.groupBy(*self.key).agg(
             F.max_by(F.struct(*[F.col(c) for c in payload]), _order(updates, self.version)).alias(
                 "_latest"
             )
         )
-        table = latest.select(*self.key, "_latest.*")
-        if DELETED_COLUMN in payload:
+        return latest.select(*self.key, "_latest.*")
+
+    def current(
+        self,
+        spark: SparkSession,
+        columns: Sequence[str] | None = None,
+        as_of: int | None = None,
+    ) -> DataFrame:
+        """The table as it stands (or after batch ``as_of``): latest update per key.
+
+        One shuffle by key over the snapshot and later updates; partial
+        aggregation keeps a hot key to one row per map task.
+        """
+        table = self._latest(spark, as_of)
+        if DELETED_COLUMN in table.columns:
             table = table.filter(~F.col(DELETED_COLUMN)).drop(DELETED_COLUMN)
         keep = list(columns) if columns is not None else [
             c for c in table.columns if c != BATCH_COLUMN or self.version == BATCH_COLUMN
         ]
         return table.select(*keep)
 
+    def compact(self, spark: SparkSession, batch_id: int) -> bool:
+        """Write the table as of ``batch_id`` as a snapshot (skipped when committed)."""
+        latest = self._latest(spark, as_of=batch_id)
+        if DELETED_COLUMN in latest.columns:
+            latest = latest.filter(~F.col(DELETED_COLUMN))
+        return self.snapshots.write(latest, batch_id)
+
+
+def committed_batches(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the committed ``batch_id=<n>`` folders under ``path``."""
+    prefix = f"{BATCH_COLUMN}="
+    try:
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(root)]
+    except Exception:
+        local = path[len("file:") :] if path.startswith("file:") else path
+        names = os.listdir(local) if os.path.isdir(local) else []
+    out = []
+    for name in names:
+        if name.startswith(prefix) and path_exists(spark, f"{path}/{name}/{COMMIT_MARKER}"):
+            out.append(int(name[len(prefix) :]))
+    return sorted(out)
+
 
 def _order(updates: DataFrame, version: str) -> Column:
     """Order of updates: the version, then the batch, so a replayed batch ties cleanly."""

@@ -21,6 +21,7 @@ from keyfold.sources.feeds import CLICK_FEED, COUNT_CHANGELOG, distinct_records_
 from keyfold.sources.feeds import read_feed_stream
 from keyfold.sources.sinks import DELETED_COLUMN, BatchLog, KeyedTable
 from keyfold.sources.workspace import run_dir
+from keyfold.streaming.runner import COMPACT_EVERY
 from keyfold.streaming.runner import checkpoint, run_each_batch
 
 COUNT_UPDATE_SCHEMA = "user string, clicks bigint, version bigint"
@@ -35,7 +36,7 @@ def run_clicks_per_user_stream(
 ) -> DataFrame:
     """Upsert per-user running counts into the keyed table ``<out>/counts``."""
     counts = C.clicks_per_user(_clicks(spark, source, max_files))
-    table = KeyedTable(f"{out}/counts", key=["user"])
+    table = KeyedTable(f"{out}/counts", key=["user"], compact_every=COMPACT_EVERY)
     run_each_batch(counts, table.upsert, checkpoint(out, "counts"), output_mode="update")
     if not table.log.exists(spark):
         return spark.createDataFrame([], "user string, clicks bigint")
@@ -92,7 +93,7 @@ def run_changelog_latest_stream(
 ) -> DataFrame:
     """Merge the count changelog into the keyed table ``<out>/table``, deletes applied."""
     changelog = read_feed_stream(spark, source, COUNT_CHANGELOG, max_files)
-    table = KeyedTable(f"{out}/table", key=["user"], version="seq")
+    table = KeyedTable(f"{out}/table", key=["user"], version="seq", compact_every=COMPACT_EVERY)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.upsert(changelog_updates(batch), batch_id)
@@ -125,7 +126,9 @@ def run_click_count_service_stream(
         log.write(batch.withColumn("version", F.lit(batch_id).cast("long")), batch_id)
 
     run_each_batch(counts, publish, checkpoint(out, "click_counts"), output_mode="update")
-    table = KeyedTable(f"{out}/counts", key=["user"], version="version")
+    table = KeyedTable(
+        f"{out}/counts", key=["user"], version="version", compact_every=COMPACT_EVERY
+    )
     if log.exists(spark):
         updates = spark.readStream.schema(COUNT_UPDATE_SCHEMA).parquet(f"{log.path}/*")
         run_each_batch(updates, table.upsert, checkpoint(out, "counts"))

@@ -17,6 +17,7 @@ from keyfold.operators import orders as O
 from keyfold.sources.feeds import ORDER_FEED, distinct_records_stream, read_feed_stream
 from keyfold.sources.sinks import KeyedTable
 from keyfold.sources.workspace import run_dir
+from keyfold.streaming.runner import COMPACT_EVERY
 from keyfold.streaming.runner import await_done, checkpoint, run_each_batch, start_to_files
 
 TOTAL_COLUMNS = ["n", "total", "total_text"]
@@ -38,7 +39,7 @@ def run_order_totals_stream(
     summed = taxed.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"), exact_sum(F.col("taxed")).alias("total_exact")
     )
-    table = KeyedTable(f"{out}/totals", key=[key])
+    table = KeyedTable(f"{out}/totals", key=[key], compact_every=COMPACT_EVERY)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         totals = batch.select(key, "n", exact_to_double(F.col("total_exact")).alias("total"))

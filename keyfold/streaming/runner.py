@@ -17,6 +17,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+# Micro-batches between snapshots of a keyed output table.
+COMPACT_EVERY = 50
+
 
 def checkpoint(out: str, name: str) -> str:
     return f"{out.rstrip('/')}/checkpoints/{name}"

@@ -19,6 +19,7 @@ from keyfold.operators import weather as W
 from keyfold.sources.feeds import WEATHER_FEED, distinct_records_stream, read_feed_stream
 from keyfold.sources.sinks import KeyedTable
 from keyfold.sources.workspace import run_dir
+from keyfold.streaming.runner import COMPACT_EVERY
 from keyfold.streaming.runner import await_done, checkpoint, observed, run_each_batch
 from keyfold.streaming.runner import run_to_files, start_to_files
 from keyfold.streaming.state import running_station
@@ -102,7 +103,7 @@ def run_station_averages_stream(
     classified = W.classify_readings(_records(spark, source, max_files), inclusive=inclusive)
     quarantine = start_to_files(W.rejects(classified), f"{out}/rejects", checkpoint(out, "rejects"))
 
-    table = KeyedTable(f"{out}/stations", key=["station"])
+    table = KeyedTable(f"{out}/stations", key=["station"], compact_every=COMPACT_EVERY)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(W.averages(W.station_sums(batch)), batch_id)

@@ -176,3 +176,37 @@ def test_order_totals_resume_after_restart(spark):
     same_rows(got, PO.order_totals_by_customer(spark, folder))
     rejects = spark.read.parquet(f"{out}/rejects")
     same_rows(rejects.select("seq", "value", "reason"), PO.order_rejects(spark, folder))
+
+
+def test_compacted_table_reads_the_same(spark):
+    out = out_dir()
+    plain = KeyedTable(f"{out}/plain", key=["user"], version="seq")
+    compacted = KeyedTable(f"{out}/compacted", key=["user"], version="seq", compact_every=2)
+    schema = "user string, clicks long, seq long, deleted boolean"
+    # Made-up updates: u2 is deleted in batch 2 and comes back in batch 4.
+    batches = [
+        [("u1", 1, 1, False), ("u2", 1, 2, False)],
+        [("u1", 2, 3, False)],
+        [("u2", None, 4, True), ("u3", 5, 5, False)],
+        [("u1", 1, 6, False)],
+        [("u2", 9, 7, False)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, schema)
+        plain.upsert(df, batch_id)
+        compacted.upsert(df, batch_id)
+        same_rows(compacted.current(spark, ["user", "clicks", "seq"]), plain.current(spark, ["user", "clicks", "seq"]))
+    assert compacted._snapshot_id(spark, None) == 4
+    got = {r["user"]: r["clicks"] for r in compacted.current(spark, ["user", "clicks"]).collect()}
+    assert got == {"u1": 1, "u2": 9, "u3": 5}
+    as_of_2 = {r["user"] for r in compacted.current(spark, ["user"], as_of=2).collect()}
+    assert as_of_2 == {"u1", "u3"}
+
+
+def test_bounded_deduplication_keeps_every_record(spark, staged):
+    spark.conf.set("keyfold.streaming.dedupWithin", "400 days")
+    try:
+        relayed = SW.run_weather_relay_stream(spark, staged, out_dir(), max_files=1)
+    finally:
+        spark.conf.unset("keyfold.streaming.dedupWithin")
+    same_rows(relayed, PW.weather_relay(spark, staged))
