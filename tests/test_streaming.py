@@ -36,7 +36,10 @@ def stage(folder: str, name: str, slices: range, source: str) -> None:
     step = -(-table.num_rows // 4)
     for i in slices:
         part = table.slice(i * step, step) if i < 4 else table.slice(0, step)
-        pq.write_table(part, os.path.join(target, f"part-{i}.parquet"))
+        path = os.path.join(target, f"part-{i}.parquet")
+        pq.write_table(part, path)
+        # The file source takes new files in modification-time order.
+        os.utime(path, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
 
 
 @pytest.fixture(scope="module")
