@@ -59,6 +59,22 @@ def order_lines(classified: DataFrame) -> DataFrame:
     return classified.filter("well_formed").select("seq", "customer", "amount")
 
 
+def order_lines_or_fail(classified: DataFrame) -> DataFrame:
+    """Typed orders of every record, failing the query on the first bad one.
+
+    The error sits inside the amount column, so any filter or aggregate that
+    reads the amount of a bad record raises it.
+    """
+    message = F.concat(
+        F.lit("order record cannot be parsed at seq "), F.col("seq").cast("string"),
+        F.lit(" ("), F.col("reason"), F.lit(")"),
+    )
+    amount = F.when(F.col("well_formed"), F.col("amount")).otherwise(
+        F.raise_error(message).cast("double")
+    )
+    return classified.select("seq", "customer", amount.alias("amount"))
+
+
 def rejects(classified: DataFrame) -> DataFrame:
     """Records that cannot be parsed, with the first failing reason: seq, value, reason."""
     return classified.filter(~F.col("well_formed")).select("seq", "value", "reason")

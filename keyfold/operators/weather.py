@@ -124,6 +124,23 @@ def accepted_readings(classified: DataFrame) -> DataFrame:
     return classified.filter("accepted").select("seq", "station", "temp_c", "humidity")
 
 
+def hot_readings_or_fail(classified: DataFrame) -> DataFrame:
+    """Hot readings, failing the query on the first one whose humidity is not a number.
+
+    The error is raised from inside the humidity column itself, so it fires
+    exactly on the rows that reach the aggregate, whatever order Catalyst gives
+    the filters.
+    """
+    message = F.concat(
+        F.lit("weather record with a bad humidity at seq "), F.col("seq").cast("string"),
+        F.lit(": "), F.col("value"),
+    )
+    humidity = F.when(F.col("humidity").isNotNull(), F.col("humidity")).otherwise(
+        F.raise_error(message).cast("double")
+    )
+    return classified.filter("hot").select("seq", "station", "temp_c", humidity.alias("humidity"))
+
+
 def station_sums_exact(accepted: DataFrame) -> DataFrame:
     """Per-station count and exact decimal sums of temperature and humidity.
 

@@ -64,16 +64,27 @@ def station_sums(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_station_averages(
-    spark: SparkSession, source: str, out: str, inclusive: bool = True
+    spark: SparkSession,
+    source: str,
+    out: str,
+    inclusive: bool = True,
+    on_error: str = "quarantine",
 ) -> DataFrame:
     """The station-average job: quarantine rejects, then upsert the station table.
 
     Writes ``<out>/rejects`` and the keyed station table ``<out>/stations``, and
-    returns the station table as it stands after the run.
+    returns the station table as it stands after the run.  With
+    ``on_error="fail"`` nothing is quarantined and a hot reading with a bad
+    humidity stops the job instead.
     """
     classified = _classified(spark, source, inclusive)
-    write_table(distinct_records(W.rejects(classified)), f"{out}/rejects")
-    accepted = distinct_records(W.accepted_readings(classified))
+    if on_error == "fail":
+        accepted = distinct_records(W.hot_readings_or_fail(classified))
+    elif on_error == "quarantine":
+        write_table(distinct_records(W.rejects(classified)), f"{out}/rejects")
+        accepted = distinct_records(W.accepted_readings(classified))
+    else:
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
     stations = W.averages(W.station_sums(W.station_sums_exact(accepted)))
     table = KeyedTable(f"{out}/stations", key=["station"])
     table.upsert(stations, batch_id=0)

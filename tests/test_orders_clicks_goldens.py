@@ -91,3 +91,14 @@ def test_running_totals_match_brute_force_for_every_bucket_width(spark):
         for s, (n, t) in want.items():
             assert result[s][0] == n
             assert abs(result[s][1] - t) < 1e-9
+
+
+def test_order_fail_mode_raises_on_a_bad_record(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    classified = O.classify_orders(feed(spark, ["Alice,200", "Bob,abc"]))
+    with pytest.raises(PySparkException):
+        O.large_orders(O.order_lines_or_fail(classified)).collect()
+    ok = O.classify_orders(feed(spark, ["Alice,200", "Bob,50"]))
+    assert O.large_orders(O.order_lines_or_fail(ok)).count() == 1

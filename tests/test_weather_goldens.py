@@ -90,3 +90,28 @@ def test_stage_counts_on_empty_input(spark):
     assert row.asDict() == {
         "records": 0, "well_formed": 0, "hot": 0, "accepted": 0, "rejected": 0, "stations": 0
     }
+
+
+def test_fail_mode_stops_on_bad_humidity_only(spark):
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.errors import PySparkException
+
+    from keyfold.plans.weather import run_station_averages
+
+    def write(values, folder):
+        rows = feed(spark, values).toPandas()
+        pq.write_table(pa.Table.from_pandas(rows, preserve_index=False), f"{folder}/weather_feed.parquet")
+
+    good = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up readings: one cold record with a bad humidity is fine in fail mode.
+    write(["S,35,50", "S,20,abc", "S,abc,1"], good)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = run_station_averages(spark, good, f"{out}/a", on_error="fail").collect()
+    assert [(r["station"], r["n"]) for r in rows] == [("S", 1)]
+    bad = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write(["S,35,50", "S,35,abc"], bad)
+    with pytest.raises(PySparkException):
+        run_station_averages(spark, bad, f"{out}/b", on_error="fail").collect()
