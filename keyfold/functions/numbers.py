@@ -7,9 +7,10 @@ characters a Java ``trim`` removes).  ``NaN``, ``Infinity``, ``inf``, hexadecima
 forms and type suffixes such as ``35d`` are not numbers, and neither is a value
 so large that it reads back as infinity.
 
-Sums are exact: every value is rounded to ``SUM_SCALE`` decimal places and the
-sum is taken over decimals, so the result does not depend on how Spark splits
-and merges partial sums.  Batch and streaming runs, and any partitioning,
+Sums are exact: every value becomes the decimal of its shortest text (the digits
+Java prints), rounded half away from zero to ``SUM_SCALE`` places, and the sum
+is taken over decimals, so the result does not depend on how Spark splits and
+merges partial sums.  Batch and streaming runs, and any partitioning,
 therefore give bit-identical totals.
 """
 
@@ -50,7 +51,11 @@ def java_text(x: Column) -> Column:
 
 
 def exact(x: Column) -> Column:
-    """A double as the decimal that exact sums add up."""
+    """A double as the decimal that exact sums add up.
+
+    Spark converts a double to a decimal through its shortest text, so ``31.5``
+    adds exactly 31.5 and ``16500000.123`` exactly 16500000.123.
+    """
     return x.cast(SUM_TYPE)
 
 
