@@ -115,7 +115,9 @@ class KeyedTable:
         return spark.read.parquet(self.path)
 
     def _snapshot_id(self, spark: SparkSession, as_of: int | None) -> int | None:
-        ids = [b for b in committed_batches(spark, self.snapshots.path) if as_of is None or b <= as_of]
+        ids = [
+            b for b in committed_batches(spark, self.snapshots.path) if as_of is None or b <= as_of
+        ]
         return max(ids) if ids else None
 
     def _latest(self, spark: SparkSession, as_of: int | None = None) -> DataFrame:
