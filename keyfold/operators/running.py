@@ -5,10 +5,14 @@ key ordered by ``seq``.  A window partitioned by the key alone would sort all of
 a key's records in one task, and one key may hold a third of all rows.  The
 prefix sum is therefore taken in two levels:
 
-1. ``seq`` is cut into buckets of a fixed width, sized from the data so that a
-   bucket holds about ``rows_per_bucket`` records whatever the key.
+1. Keys with more than ``rows_per_bucket`` records are *hot*.  There are at
+   most (records / ``rows_per_bucket``) of them, so their list is broadcast.
+   A hot key's ``seq`` range is cut into buckets of a fixed width, sized from
+   the data so that a bucket holds about ``rows_per_bucket`` records; every
+   other key is a single bucket, which is small by definition.
 2. Per (key, bucket) the counts and sums are aggregated; a window over this
-   small table gives, per (key, bucket), the totals of all earlier buckets.
+   table, which has about one row per key, gives per (key, bucket) the totals
+   of all earlier buckets.
 3. Each record adds the running total inside its own (key, bucket), a window
    whose groups are bounded by the bucket size.
 
@@ -32,10 +36,14 @@ ROWS_PER_BUCKET = 1 << 20
 
 @dataclass(frozen=True)
 class Buckets:
-    """Equal-width buckets of ``seq``: bucket = (seq - origin) div width."""
+    """Equal-width buckets of ``seq``: bucket = (seq - origin) div width.
+
+    Only keys with more than ``rows_per_bucket`` records are cut into buckets.
+    """
 
     origin: int
     width: int
+    rows_per_bucket: int = ROWS_PER_BUCKET
 
     def of(self, seq: str) -> Column:
         """Bucket number of the long column named ``seq``."""
@@ -47,11 +55,11 @@ def plan_buckets(seqs: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Buc
     stats = seqs.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("seq").alias("n"))
     row = stats.first()
     if row is None or row["n"] == 0:
-        return Buckets(0, 1)
+        return Buckets(0, 1, rows_per_bucket)
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
     n_buckets = max(1, -(-n // max(1, rows_per_bucket)))
     width = max(1, -(-(hi - lo + 1) // n_buckets))
-    return Buckets(lo, width)
+    return Buckets(lo, width, rows_per_bucket)
 
 
 def running_totals(
@@ -78,7 +86,14 @@ def running_totals(
             {f"_k{i}": F.coalesce(F.col(k), F.lit("")), f"_k{i}_null": F.col(k).isNull()}
         )
         key_cols += [f"_k{i}", f"_k{i}_null"]
-    prepared = prepared.withColumn("_bucket", buckets.of(order))
+    counts = prepared.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_records"))
+    hot = counts.filter(F.col("_records") > F.lit(buckets.rows_per_bucket)).select(
+        *key_cols, F.lit(True).alias("_hot")
+    )
+    prepared = prepared.join(F.broadcast(hot), on=key_cols, how="left")
+    prepared = prepared.withColumn(
+        "_bucket", F.when(F.col("_hot"), buckets.of(order)).otherwise(F.lit(0).cast("long"))
+    ).drop("_hot")
     group = key_cols + ["_bucket"]
     prepared = prepared.repartition(*group)
     if distinct:

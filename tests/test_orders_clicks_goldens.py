@@ -81,8 +81,10 @@ def test_running_totals_match_brute_force_for_every_bucket_width(spark):
         n, t = totals.get(k, (0, 0.0))
         totals[k] = (n + 1, t + float(v))
         want[s] = totals[k]
-    for width in (1, 37, 500, 20_000):
-        got = running_totals(typed, ["key"], Buckets(0, width), sums={"total": "v"})
+    for width, rows_per_bucket in ((1, 10), (37, 10), (500, 60), (20_000, 10), (37, 1000)):
+        got = running_totals(
+            typed, ["key"], Buckets(0, width, rows_per_bucket), sums={"total": "v"}
+        )
         result = {
             r["seq"]: (r["n"], r["t"])
             for r in got.select("seq", "n", exact_to_double(got["total"]).alias("t")).collect()
