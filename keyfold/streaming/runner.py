@@ -12,13 +12,16 @@ land exactly once.  Keyed update outputs go through ``foreachBatch`` into a
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 # Micro-batches between snapshots of a keyed output table.
 COMPACT_EVERY = 50
+# Longest wait for the progress event of a finished query's last micro-batch.
+LISTENER_WAIT_SECONDS = 10.0
 
 
 def checkpoint(out: str, name: str) -> str:
@@ -70,12 +73,56 @@ def run_each_batch(
     return writer.start()
 
 
-def observed(query: StreamingQuery, name: str) -> list[tuple[int, dict]]:
-    """(batch_id, metrics) of the recent micro-batches that reported ``name``."""
-    out = []
+class ObservedMetrics(StreamingQueryListener):
+    """Collects one named ``observe`` metric of every micro-batch as it completes.
+
+    ``query.recentProgress`` keeps only the last few batches; a listener sees
+    them all, however long the run.
+    """
+
+    def __init__(self, name: str):
+        self.name = name
+        self.rows: list[tuple[str, int, dict]] = []
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        metrics = progress.observedMetrics or {}
+        if self.name in metrics:
+            row = metrics[self.name]
+            values = row.asDict() if hasattr(row, "asDict") else dict(row)
+            self.rows.append((str(progress.id), int(progress.batchId), values))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
+def run_observed(spark, name: str, start: Callable[[], StreamingQuery]) -> list[tuple[int, dict]]:
+    """Run the query ``start()`` starts to completion; (batch_id, metrics) per batch."""
+    listener = ObservedMetrics(name)
+    spark.streams.addListener(listener)
+    try:
+        query = await_done(start())
+        qid = str(query.id)
+        last = query.lastProgress["batchId"] if query.lastProgress else None
+        deadline = time.monotonic() + LISTENER_WAIT_SECONDS
+        while last is not None and time.monotonic() < deadline:
+            if any(q == qid and b >= last for q, b, _ in listener.rows):
+                break
+            time.sleep(0.05)
+    finally:
+        spark.streams.removeListener(listener)
+    # Listener events arrive asynchronously; the query's own recent progress
+    # covers the latest batches, so the union holds every batch exactly once.
+    seen = {b: m for q, b, m in listener.rows if q == qid}
     for progress in query.recentProgress:
         metrics = progress["observedMetrics"] or {}
         if name in metrics:
             row = metrics[name]
-            out.append((int(progress["batchId"]), row.asDict() if hasattr(row, "asDict") else row))
-    return out
+            seen[int(progress["batchId"])] = row.asDict() if hasattr(row, "asDict") else row
+    return sorted((b, tuple(sorted(m.items()))) for b, m in seen.items())

@@ -20,7 +20,7 @@ from keyfold.sources.feeds import WEATHER_FEED, distinct_records_stream, read_fe
 from keyfold.sources.sinks import KeyedTable
 from keyfold.sources.workspace import run_dir
 from keyfold.streaming.runner import COMPACT_EVERY
-from keyfold.streaming.runner import await_done, checkpoint, observed, run_each_batch
+from keyfold.streaming.runner import await_done, checkpoint, run_each_batch, run_observed
 from keyfold.streaming.runner import run_to_files, start_to_files
 from keyfold.streaming.state import running_station
 
@@ -44,8 +44,10 @@ def run_weather_relay_stream(
     records = _records(spark, source, max_files).observe(
         "relayed", F.count(F.lit(1)).alias("records")
     )
-    query = run_to_files(records, f"{out}/relay", checkpoint(out, "relay"))
-    counts = [(b, int(m["records"])) for b, m in observed(query, "relayed")]
+    observed = run_observed(
+        spark, "relayed", lambda: start_to_files(records, f"{out}/relay", checkpoint(out, "relay"))
+    )
+    counts = [(b, int(dict(m)["records"])) for b, m in observed]
     if counts:
         spark.createDataFrame(counts, "batch_id long, records long").write.mode("append").parquet(
             f"{out}/batch_counts"
