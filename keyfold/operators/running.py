@@ -32,6 +32,8 @@ from pyspark.sql import functions as F
 
 # Records per seq bucket aimed at; a bucket is one sort in one task.
 ROWS_PER_BUCKET = 1 << 20
+# Largest hot-key list that is broadcast; beyond it the list is joined by key.
+MAX_BROADCAST_HOT_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,11 @@ class Buckets:
     origin: int
     width: int
     rows_per_bucket: int = ROWS_PER_BUCKET
+    records: int = 0
+
+    def max_hot_keys(self) -> int:
+        """Upper bound on keys with more than ``rows_per_bucket`` records."""
+        return self.records // max(1, self.rows_per_bucket)
 
     def of(self, seq: str) -> Column:
         """Bucket number of the long column named ``seq``."""
@@ -55,11 +62,11 @@ def plan_buckets(seqs: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Buc
     stats = seqs.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("seq").alias("n"))
     row = stats.first()
     if row is None or row["n"] == 0:
-        return Buckets(0, 1, rows_per_bucket)
+        return Buckets(0, 1, rows_per_bucket, 0)
     lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
     n_buckets = max(1, -(-n // max(1, rows_per_bucket)))
     width = max(1, -(-(hi - lo + 1) // n_buckets))
-    return Buckets(lo, width, rows_per_bucket)
+    return Buckets(lo, width, rows_per_bucket, n)
 
 
 def running_totals(
@@ -90,7 +97,9 @@ def running_totals(
     hot = counts.filter(F.col("_records") > F.lit(buckets.rows_per_bucket)).select(
         *key_cols, F.lit(True).alias("_hot")
     )
-    prepared = prepared.join(F.broadcast(hot), on=key_cols, how="left")
+    if buckets.max_hot_keys() <= MAX_BROADCAST_HOT_KEYS:
+        hot = F.broadcast(hot)
+    prepared = prepared.join(hot, on=key_cols, how="left")
     prepared = prepared.withColumn(
         "_bucket", F.when(F.col("_hot"), buckets.of(order)).otherwise(F.lit(0).cast("long"))
     ).drop("_hot")
