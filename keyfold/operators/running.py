@@ -129,6 +129,5 @@ def running_totals(
         outputs[name] = F.when(F.col(f"_ps_{name}").isNull(), within).otherwise(
             F.col(f"_ps_{name}") + within
         )
-    result = joined.withColumns(outputs)
-    helper = [c for c in result.columns if c.startswith("_")]
-    return result.drop(*helper)
+    helper = [*group, "_pn", *[f"_ps_{name}" for name in sums]]
+    return joined.withColumns(outputs).drop(*helper)
