@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from keyfold.functions import exact, exact_sum, exact_to_double, field, field_count
 from keyfold.functions import java_text, parse_number, split_fields, with_column_once
-from keyfold.functions import with_columns_once
 
 # Amount above which an order is large, before tax.
 LARGE_ORDER = 100.0
@@ -36,22 +35,28 @@ def classify_orders(feed: DataFrame) -> DataFrame:
     """Add ``customer``, ``amount``, ``well_formed`` and ``reason`` to every order record."""
     fields = F.col("_fields")
     split = with_column_once(feed, "_fields", split_fields(F.col("value"), ORDER_FIELDS + 1))
-    parsed = with_columns_once(
+    parsed = with_column_once(
         split,
-        {
-            "_n_fields": field_count(fields),
-            "customer": field(fields, 0),
-            "amount": parse_number(field(fields, 1)),
-        },
-    ).drop("_fields")
+        "_p",
+        F.struct(
+            field_count(fields).alias("n_fields"),
+            field(fields, 0).alias("customer"),
+            parse_number(field(fields, 1)).alias("amount"),
+        ),
+    )
+    n_fields, amount = F.col("_p.n_fields"), F.col("_p.amount")
     reason = (
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
-        .when(F.col("_n_fields") < ORDER_FIELDS, F.lit(TOO_FEW_FIELDS))
-        .when(F.col("amount").isNull(), F.lit(BAD_AMOUNT))
+        .when(n_fields < ORDER_FIELDS, F.lit(TOO_FEW_FIELDS))
+        .when(amount.isNull(), F.lit(BAD_AMOUNT))
+    )
+    return parsed.select(
+        *[F.col(c) for c in feed.columns],
+        F.col("_p.customer").alias("customer"),
+        amount.alias("amount"),
+        reason.alias("reason"),
+        reason.isNull().alias("well_formed"),
     )
-    return parsed.withColumns({"reason": reason}).withColumn(
-        "well_formed", F.col("reason").isNull()
-    ).drop("_n_fields")
 
 
 def order_lines(classified: DataFrame) -> DataFrame:

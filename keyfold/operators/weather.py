@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyfold.functions import exact_sum, exact_to_double, field, field_count, java_text
-from keyfold.functions import parse_number, split_fields, with_column_once, with_columns_once
+from keyfold.functions import parse_number, split_fields, with_column_once
 
 # Temperature, in °C, from which a reading is hot.
 HOT_THRESHOLD_C = 30.0
@@ -51,36 +51,37 @@ def classify_readings(
     """
     fields = F.col("_fields")
     split = with_column_once(feed, "_fields", split_fields(F.col("value"), WEATHER_FIELDS + 1))
-    parsed = with_columns_once(
+    parsed = with_column_once(
         split,
-        {
-            "_n_fields": field_count(fields),
-            "station": field(fields, 0),
-            "temp_c": parse_number(field(fields, 1)),
-            "humidity_text": field(fields, 2),
-            "humidity": parse_number(field(fields, 2)),
-        },
-    ).drop("_fields")
-    well_formed = (
-        F.col("value").isNotNull()
-        & (F.col("_n_fields") >= WEATHER_FIELDS)
-        & F.col("temp_c").isNotNull()
+        "_p",
+        F.struct(
+            field_count(fields).alias("n_fields"),
+            field(fields, 0).alias("station"),
+            parse_number(field(fields, 1)).alias("temp_c"),
+            field(fields, 2).alias("humidity_text"),
+            parse_number(field(fields, 2)).alias("humidity"),
+        ),
     )
-    hot = well_formed & is_hot(F.col("temp_c"), threshold, inclusive)
+    n_fields, temp_c, humidity = F.col("_p.n_fields"), F.col("_p.temp_c"), F.col("_p.humidity")
+    well_formed = F.col("value").isNotNull() & (n_fields >= WEATHER_FIELDS) & temp_c.isNotNull()
+    hot = well_formed & is_hot(temp_c, threshold, inclusive)
     reason = (
         F.when(F.col("value").isNull(), F.lit(NULL_VALUE))
-        .when(F.col("_n_fields") < WEATHER_FIELDS, F.lit(TOO_FEW_FIELDS))
-        .when(F.col("temp_c").isNull(), F.lit(BAD_TEMPERATURE))
-        .when(hot & F.col("humidity").isNull(), F.lit(BAD_HUMIDITY))
+        .when(n_fields < WEATHER_FIELDS, F.lit(TOO_FEW_FIELDS))
+        .when(temp_c.isNull(), F.lit(BAD_TEMPERATURE))
+        .when(hot & humidity.isNull(), F.lit(BAD_HUMIDITY))
+    )
+    return parsed.select(
+        *[F.col(c) for c in feed.columns],
+        F.col("_p.station").alias("station"),
+        temp_c.alias("temp_c"),
+        F.col("_p.humidity_text").alias("humidity_text"),
+        humidity.alias("humidity"),
+        well_formed.alias("well_formed"),
+        hot.alias("hot"),
+        (hot & humidity.isNotNull()).alias("accepted"),
+        reason.alias("reason"),
     )
-    return parsed.withColumns(
-        {
-            "well_formed": well_formed,
-            "hot": hot,
-            "accepted": hot & F.col("humidity").isNotNull(),
-            "reason": reason,
-        }
-    ).drop("_n_fields")
 
 
 def readings(classified: DataFrame) -> DataFrame:
