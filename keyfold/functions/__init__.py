@@ -1,7 +1,7 @@
 """Column expressions shared by every operator."""
 
 from keyfold.functions.fields import field, field_count, split_fields
-from keyfold.functions.once import with_column_once, with_columns_once
+from keyfold.functions.once import with_column_once
 from keyfold.functions.numbers import (
     exact,
     exact_sum,
@@ -40,5 +40,4 @@ __all__ = [
     "trim_blanks",
     "utf16_length",
     "with_column_once",
-    "with_columns_once",
 ]

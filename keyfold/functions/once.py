@@ -17,11 +17,3 @@ from pyspark.sql import functions as F
 def with_column_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     """``df`` plus column ``name`` = ``expr``, computed once however often it is used."""
     return df.select("*", F.explode(F.array(expr)).alias(name))
-
-
-def with_columns_once(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    """``df`` plus several columns computed together, once per row."""
-    packed = F.struct(*[e.alias(k) for k, e in exprs.items()])
-    return with_column_once(df, "_once", packed).select(
-        *[F.col(c) for c in df.columns], *[F.col(f"_once.{k}").alias(k) for k in exprs]
-    )
