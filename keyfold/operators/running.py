@@ -16,9 +16,11 @@ prefix sum is therefore taken in two levels:
 3. Each record adds the running total inside its own (key, bucket), a window
    whose groups are bounded by the bucket size.
 
-The records are hash-partitioned once by (key, bucket); deduplication, the
-per-bucket aggregate, the join with the earlier-bucket totals and the inner
-window all reuse that partitioning, so the records cross the network once.
+Copies of a record are dropped first, by a hash aggregate that combines them
+inside each map task before the shuffle, so a record delivered many times
+crosses the network at most once per map task.  The distinct records are then
+hash-partitioned once by (key, bucket); the per-bucket aggregate, the join with
+the earlier-bucket totals and the inner window all reuse that partitioning.
 Sums are exact decimals, so the result does not depend on the bucketing.
 """
 
@@ -87,7 +89,7 @@ def running_totals(
     """
     sums = dict(sums or {})
     key_cols: list[str] = []
-    prepared = records
+    prepared = records.distinct() if distinct else records
     for i, k in enumerate(keys):
         prepared = prepared.withColumns(
             {f"_k{i}": F.coalesce(F.col(k), F.lit("")), f"_k{i}_null": F.col(k).isNull()}
@@ -105,8 +107,6 @@ def running_totals(
     ).drop("_hot")
     group = key_cols + ["_bucket"]
     prepared = prepared.repartition(*group)
-    if distinct:
-        prepared = prepared.distinct()
 
     per_bucket = prepared.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_bn"), *[F.sum(c).alias(f"_bs_{name}") for name, c in sums.items()]
