@@ -31,6 +31,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 # Records per seq bucket aimed at; a bucket is one sort in one task.
 ROWS_PER_BUCKET = 1 << 20
@@ -71,6 +72,33 @@ def plan_buckets(seqs: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Buc
     return Buckets(lo, width, rows_per_bucket, n)
 
 
+def _with_key_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Add non-null join columns standing for ``keys``, so a null key joins to itself."""
+    key_cols: list[str] = []
+    for i, k in enumerate(keys):
+        df = df.withColumns(
+            {f"_k{i}": F.coalesce(F.col(k), F.lit("")), f"_k{i}_null": F.col(k).isNull()}
+        )
+        key_cols += [f"_k{i}", f"_k{i}_null"]
+    return df, key_cols
+
+
+def _plus(a: Column, b: Column, scale: int) -> Column:
+    """Exact ``a + b`` of decimals as decimal(38, ``scale``); a null term counts as nothing.
+
+    Both terms are narrowed to 37 digits first: the sum of two 38-digit decimals
+    would otherwise be typed with one digit of scale less, rounding it.
+    """
+    a, b = a.cast(DecimalType(37, scale)), b.cast(DecimalType(37, scale))
+    total = F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+    return total.cast(DecimalType(38, scale))
+
+
+def _scale(df: DataFrame, column: str) -> int:
+    """Scale of a decimal column; a sum keeps it, so separate runs share one type."""
+    return df.schema[column].dataType.scale
+
+
 def running_totals(
     records: DataFrame,
     keys: Sequence[str],
@@ -79,6 +107,7 @@ def running_totals(
     count_name: str = "n",
     order: str = "seq",
     distinct: bool = True,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Add a running count and running exact sums per key, in ``order`` order.
 
@@ -86,15 +115,15 @@ def running_totals(
     dropped when ``distinct``).  ``sums`` maps an output name to a decimal column
     of ``records``; each output is the sum of that column over the key's records
     up to and including the current one.  Keys may be null; a null key is a key.
+
+    ``initial``, when given, holds the totals each key had before these records:
+    the key columns, ``count_name`` and one column per name of ``sums``.  It is
+    joined to the per-bucket table, which has about one row per key, never to
+    the records themselves.
     """
     sums = dict(sums or {})
-    key_cols: list[str] = []
     prepared = records.distinct() if distinct else records
-    for i, k in enumerate(keys):
-        prepared = prepared.withColumns(
-            {f"_k{i}": F.coalesce(F.col(k), F.lit("")), f"_k{i}_null": F.col(k).isNull()}
-        )
-        key_cols += [f"_k{i}", f"_k{i}_null"]
+    prepared, key_cols = _with_key_columns(prepared, keys)
     counts = prepared.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_records"))
     hot = counts.filter(F.col("_records") > F.lit(buckets.rows_per_bucket)).select(
         *key_cols, F.lit(True).alias("_hot")
@@ -119,6 +148,23 @@ def running_totals(
         F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_pn"),
         *[F.sum(f"_bs_{name}").over(earlier).alias(f"_ps_{name}") for name in sums],
     )
+    if initial is not None:
+        start, start_cols = _with_key_columns(initial, keys)
+        start = start.select(
+            *[F.col(c).alias(k) for c, k in zip(start_cols, key_cols)],
+            F.col(count_name).alias("_in"),
+            *[F.col(name).alias(f"_is_{name}") for name in sums],
+        )
+        prefix = prefix.join(start, on=key_cols, how="left")
+        prefix = prefix.withColumns(
+            {
+                "_pn": F.col("_pn") + F.coalesce(F.col("_in"), F.lit(0)),
+                **{
+                    f"_ps_{n}": _plus(F.col(f"_ps_{n}"), F.col(f"_is_{n}"), _scale(records, c))
+                    for n, c in sums.items()
+                },
+            }
+        ).drop("_in", *[f"_is_{name}" for name in sums])
     joined = prepared.join(prefix, on=group, how="left")
     inner = Window.partitionBy(*group).orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -126,8 +172,6 @@ def running_totals(
     outputs = {count_name: F.col("_pn") + F.count(F.lit(1)).over(inner)}
     for name, c in sums.items():
         within = F.sum(c).over(inner)
-        outputs[name] = F.when(F.col(f"_ps_{name}").isNull(), within).otherwise(
-            F.col(f"_ps_{name}") + within
-        )
+        outputs[name] = _plus(F.col(f"_ps_{name}"), within, _scale(records, c))
     helper = [*group, "_pn", *[f"_ps_{name}" for name in sums]]
     return joined.withColumns(outputs).drop(*helper)

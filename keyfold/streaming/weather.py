@@ -4,25 +4,25 @@ Records are deduplicated on ``seq`` in checkpointed state before anything else,
 so a copy arriving in a later micro-batch, or after a restart, counts once.
 Station averages are a streaming aggregate in update mode: each micro-batch
 emits the stations it changed, which are upserted into a keyed station table.
-The per-reading history keeps each station's running totals in
-``applyInPandasWithState`` state and appends one row per accepted reading.
+The per-reading history runs the bucketed running-totals operator on every
+micro-batch, starting from each station's totals after the batch before, and
+appends one row per accepted reading.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from keyfold.functions import exact, exact_to_double
 from keyfold.operators import weather as W
 from keyfold.sources.feeds import WEATHER_FEED, distinct_records_stream, read_feed_stream
 from keyfold.sources.sinks import KeyedTable
 from keyfold.sources.workspace import run_dir
+from keyfold.streaming.history import RunningHistory
 from keyfold.streaming.runner import COMPACT_EVERY
 from keyfold.streaming.runner import await_done, checkpoint, run_each_batch, run_observed
 from keyfold.streaming.runner import run_to_files, start_to_files
-from keyfold.streaming.state import running_station
 
 STATION_COLUMNS = ["station", "n", "temp_avg_f", "humidity_avg", "report"]
 HISTORY_COLUMNS = ["seq", "station", "n", "temp_avg_f", "humidity_avg", "report"]
@@ -130,34 +130,40 @@ def run_station_history_stream(
 ) -> DataFrame:
     """Append one row per accepted reading with its station's running averages.
 
-    The running count and exact sums of each station live in checkpointed group
-    state, so a restart continues them.  One station's readings of a single
-    micro-batch are sorted in one task; the micro-batch size bounds that work.
+    The running count and exact sums carry over between micro-batches through
+    the keyed totals table of :class:`RunningHistory`, so a restart continues
+    them; within a micro-batch a hot station is cut into ``seq`` buckets.
     """
     accepted = W.accepted_readings(W.classify_readings(_records(spark, source, max_files)))
     typed = accepted.select(
         "seq",
         "station",
-        exact(F.col("temp_c")).cast("string").alias("temp_exact"),
-        exact(F.col("humidity")).cast("string").alias("humidity_exact"),
+        exact(F.col("temp_c")).alias("temp_exact"),
+        exact(F.col("humidity")).alias("humidity_exact"),
     )
-    running = typed.groupBy("station").applyInPandasWithState(
-        running_station,
-        outputStructType="seq long, station string, n long, temp_sum_exact string, "
-        "humidity_sum_exact string",
-        stateStructType="n long, temp_units string, humidity_units string",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    sums = running.select(
-        "seq",
-        "station",
-        "n",
-        exact_to_double(F.col("temp_sum_exact")).alias("temp_sum_c"),
-        exact_to_double(F.col("humidity_sum_exact")).alias("humidity_sum"),
+
+    def finish(running: DataFrame) -> DataFrame:
+        sums = running.select(
+            "seq",
+            "station",
+            "n",
+            "temp_sum_exact",
+            "humidity_sum_exact",
+            exact_to_double(F.col("temp_sum_exact")).alias("temp_sum_c"),
+            exact_to_double(F.col("humidity_sum_exact")).alias("humidity_sum"),
+        )
+        return W.averages(sums, "seq", "temp_sum_exact", "humidity_sum_exact")
+
+    history = RunningHistory(
+        f"{out}/history",
+        keys=["station"],
+        sums={"temp_sum_exact": "temp_exact", "humidity_sum_exact": "humidity_exact"},
+        finish=finish,
     )
-    run_to_files(W.averages(sums, "seq"), f"{out}/history", checkpoint(out, "history"))
-    return spark.read.parquet(f"{out}/history").select(*HISTORY_COLUMNS)
+    run_each_batch(typed, history.extend, checkpoint(out, "history"))
+    if not history.rows.exists(spark):
+        return spark.createDataFrame([], "seq long, " + STATION_SCHEMA)
+    return history.read(spark).select(*HISTORY_COLUMNS)
 
 
 def stream_station_history(spark: SparkSession, source: str) -> DataFrame:
