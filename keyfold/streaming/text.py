@@ -1,6 +1,6 @@
 """Streaming jobs over a growing ``text_feed``.
 
-The upper-case relay appends to a file sink.  Moderation fans each micro-batch
+The upper-case relay and the normaliser append to file sinks.  Moderation fans each micro-batch
 out to a clean sink and a dead-letter sink from one ``foreachBatch``: the batch
 is routed once, persisted, and written to both sinks under its ``batch_id``, so
 a retried batch adds nothing to either.
@@ -38,6 +38,26 @@ def stream_uppercase_relay(spark: SparkSession, source: str) -> DataFrame:
     return run_uppercase_relay_stream(spark, source, run_dir(spark, "stream_uppercase_relay"))
 
 
+def run_text_normalize_stream(
+    spark: SparkSession, source: str, out: str, max_files: int | None = None
+) -> DataFrame:
+    """Append every record once, normalised, to ``<out>/normalized``.
+
+    The normaliser alone as a stream: white space runs collapsed to one space,
+    ends trimmed, upper-cased; a null value stays null.  The file sink's commit
+    log and the checkpointed deduplication make a restart resume without loss
+    or repeats.
+    """
+    normalized = T.normalized(_records(spark, source, max_files))
+    run_to_files(normalized, f"{out}/normalized", checkpoint(out, "normalized"))
+    return spark.read.parquet(f"{out}/normalized").select("seq", "key", "text")
+
+
+def stream_text_normalize(spark: SparkSession, source: str) -> DataFrame:
+    """Streaming text normaliser into an append sink."""
+    return run_text_normalize_stream(spark, source, run_dir(spark, "stream_text_normalize"))
+
+
 def run_text_routing_stream(
     spark: SparkSession,
     source: str,

@@ -111,6 +111,9 @@ def test_text_streams(spark, staged):
     same_rows(
         ST.run_uppercase_relay_stream(spark, staged, out_dir(), 1), PT.uppercase_relay(spark, staged)
     )
+    same_rows(
+        ST.run_text_normalize_stream(spark, staged, out_dir(), 1), PT.text_normalize(spark, staged)
+    )
     same_rows(
         ST.run_text_routing_stream(spark, staged, out_dir(), max_files=1),
         PT.text_moderation(spark, staged),
@@ -156,6 +159,16 @@ def test_retried_batch_changes_nothing(spark):
     assert log.read(spark).count() == 2
 
 
+def test_text_normalize_stream_restarts(spark):
+    source = os.path.join(data_root(), "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = out_dir()
+    stage(folder, "text_feed", range(2), source)
+    ST.run_text_normalize_stream(spark, folder, out)
+    stage(folder, "text_feed", range(2, 5), source)
+    same_rows(ST.run_text_normalize_stream(spark, folder, out), PT.text_normalize(spark, folder))
+
+
 def test_chained_click_service_restarts(spark):
     source = os.path.join(data_root(), "sf0.001")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
