@@ -55,3 +55,22 @@ def latest_counts(changelog: DataFrame) -> DataFrame:
 def total_of(table: DataFrame, column: str = "clicks") -> DataFrame:
     """One row: the sum of ``column`` over a count table, 0 when it is empty."""
     return table.agg(F.coalesce(F.sum(column), F.lit(0)).cast("long").alias("clicks"))
+
+
+def changelog_updates(changelog: DataFrame) -> DataFrame:
+    """seq, user, count of every update with a key; count is null for a delete."""
+    return changelog.filter(F.col("key").isNotNull()).select(
+        "seq", F.col("key").alias("user"), parse_count(F.col("value")).alias("count")
+    )
+
+
+def stale_replays(with_previous_count: DataFrame) -> DataFrame:
+    """seq, user, previous, count of updates that lower the count the update before set.
+
+    Expects changelog updates with ``previous_count``, the count set by the
+    key's update just before (null after a delete or for a key's first update).
+    A counter only grows, so such an update is an older value replayed late.
+    """
+    return with_previous_count.filter(F.col("count") < F.col("previous_count")).select(
+        "seq", "user", F.col("previous_count").alias("previous"), "count"
+    )

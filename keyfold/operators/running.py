@@ -22,6 +22,9 @@ crosses the network at most once per map task.  The distinct records are then
 hash-partitioned once by (key, bucket); the per-bucket aggregate, the join with
 the earlier-bucket totals and the inner window all reuse that partitioning.
 Sums are exact decimals, so the result does not depend on the bucketing.
+
+The same bucketing gives every record the key's record just before it
+(:func:`with_previous`), the other per-key question asked in arrival order.
 """
 
 from __future__ import annotations
@@ -94,6 +97,30 @@ def _plus(a: Column, b: Column, scale: int) -> Column:
     return total.cast(DecimalType(38, scale))
 
 
+def _bucketed(
+    records: DataFrame, keys: Sequence[str], buckets: Buckets, order: str, distinct: bool
+) -> tuple[DataFrame, list[str]]:
+    """Distinct records with key columns and ``_bucket``, hash-partitioned by both.
+
+    Copies are dropped before anything is shuffled by key, so they combine in
+    each map task.  Keys with more than ``rows_per_bucket`` records get a
+    bucket from ``order``; all other keys are bucket 0.
+    """
+    prepared = records.distinct() if distinct else records
+    prepared, key_cols = _with_key_columns(prepared, keys)
+    counts = prepared.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_records"))
+    hot = counts.filter(F.col("_records") > F.lit(buckets.rows_per_bucket)).select(
+        *key_cols, F.lit(True).alias("_hot")
+    )
+    if buckets.max_hot_keys() <= MAX_BROADCAST_HOT_KEYS:
+        hot = F.broadcast(hot)
+    prepared = prepared.join(hot, on=key_cols, how="left")
+    prepared = prepared.withColumn(
+        "_bucket", F.when(F.col("_hot"), buckets.of(order)).otherwise(F.lit(0).cast("long"))
+    ).drop("_hot")
+    return prepared.repartition(*key_cols, "_bucket"), key_cols
+
+
 def _scale(df: DataFrame, column: str) -> int:
     """Scale of a decimal column; a sum keeps it, so separate runs share one type."""
     return df.schema[column].dataType.scale
@@ -122,20 +149,8 @@ def running_totals(
     the records themselves.
     """
     sums = dict(sums or {})
-    prepared = records.distinct() if distinct else records
-    prepared, key_cols = _with_key_columns(prepared, keys)
-    counts = prepared.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_records"))
-    hot = counts.filter(F.col("_records") > F.lit(buckets.rows_per_bucket)).select(
-        *key_cols, F.lit(True).alias("_hot")
-    )
-    if buckets.max_hot_keys() <= MAX_BROADCAST_HOT_KEYS:
-        hot = F.broadcast(hot)
-    prepared = prepared.join(hot, on=key_cols, how="left")
-    prepared = prepared.withColumn(
-        "_bucket", F.when(F.col("_hot"), buckets.of(order)).otherwise(F.lit(0).cast("long"))
-    ).drop("_hot")
+    prepared, key_cols = _bucketed(records, keys, buckets, order, distinct)
     group = key_cols + ["_bucket"]
-    prepared = prepared.repartition(*group)
 
     per_bucket = prepared.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_bn"), *[F.sum(c).alias(f"_bs_{name}") for name, c in sums.items()]
@@ -175,3 +190,42 @@ def running_totals(
         outputs[name] = _plus(F.col(f"_ps_{name}"), within, _scale(records, c))
     helper = [*group, "_pn", *[f"_ps_{name}" for name in sums]]
     return joined.withColumns(outputs).drop(*helper)
+
+
+def with_previous(
+    records: DataFrame,
+    keys: Sequence[str],
+    buckets: Buckets,
+    columns: Sequence[str],
+    order: str = "seq",
+    distinct: bool = True,
+    prefix: str = "previous_",
+) -> DataFrame:
+    """Add, per record, ``columns`` of the key's record just before it in ``order``.
+
+    Each column ``c`` gets ``<prefix>c``; ``<prefix>exists`` tells whether there
+    was an earlier record at all, since the earlier record's values may be null.
+    Hot keys are cut into buckets as for :func:`running_totals`: inside a bucket
+    the previous record is a ``lag``; the first record of a bucket takes the last
+    record of the key's nearest earlier bucket, found on a table of about one
+    row per key.
+    """
+    prepared, key_cols = _bucketed(records, keys, buckets, order, distinct)
+    group = key_cols + ["_bucket"]
+    carried = F.struct(*[F.col(c).alias(c) for c in columns])
+    last = prepared.groupBy(*group).agg(F.max_by(carried, F.col(order)).alias("_last"))
+    earlier = Window.partitionBy(*key_cols).orderBy("_bucket")
+    before = last.select(*group, F.lag("_last").over(earlier).alias("_before"))
+    joined = prepared.join(before, on=group, how="left")
+    inner = Window.partitionBy(*group).orderBy(order)
+    previous = F.coalesce(F.lag(carried).over(inner), F.col("_before"))
+    return (
+        joined.withColumn("_previous", previous)
+        .withColumns(
+            {
+                **{f"{prefix}{c}": F.col("_previous")[c] for c in columns},
+                f"{prefix}exists": F.col("_previous").isNotNull(),
+            }
+        )
+        .drop(*group, "_before", "_previous")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.operators import clicks as C
-from keyfold.operators.running import plan_buckets, running_totals
+from keyfold.operators.running import plan_buckets, running_totals, with_previous
 from keyfold.sources.feeds import CLICK_FEED, COUNT_CHANGELOG, distinct_records, read_feed
 from keyfold.sources.sinks import KeyedTable, write_table
 from keyfold.sources.workspace import run_dir
@@ -67,3 +67,16 @@ def changelog_latest(spark: SparkSession, source: str) -> DataFrame:
 def clicks_total_from_changelog(spark: SparkSession, source: str) -> DataFrame:
     """Current total click count: the sum of the live keys' latest counts."""
     return C.total_of(changelog_latest(spark, source))
+
+
+def changelog_stale_replays(spark: SparkSession, source: str) -> DataFrame:
+    """Count updates that set a key below the count its update just before set.
+
+    Counts only grow, so these are stale updates replayed out of order; applied
+    as they come, each would briefly roll a user's count back.  A delete in
+    between starts the key afresh.
+    """
+    feed = read_feed(spark, source, COUNT_CHANGELOG)
+    buckets = plan_buckets(feed.select("seq"))
+    updates = C.changelog_updates(feed.select("seq", "key", "value"))
+    return C.stale_replays(with_previous(updates, ["user"], buckets, ["count"]))

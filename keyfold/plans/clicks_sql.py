@@ -39,3 +39,18 @@ CLICKS_TOTAL_FROM_CHANGELOG_SQL = f"""
 WITH {_LATEST}
 SELECT CAST(coalesce(sum(clicks), 0) AS BIGINT) AS clicks FROM live
 """
+
+# Updates whose count is below the count of the key's update just before (by seq).
+CHANGELOG_STALE_REPLAYS_SQL = r"""
+WITH updates AS (
+  SELECT seq, key AS "user",
+         CASE WHEN regexp_full_match(value, '[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*')
+              THEN TRY_CAST(regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS BIGINT)
+         END AS count
+  FROM (SELECT DISTINCT seq, key, value FROM count_changelog WHERE key IS NOT NULL)),
+paired AS (
+  SELECT seq, "user", count,
+         lag(count) OVER (PARTITION BY "user" ORDER BY seq) AS previous
+  FROM updates)
+SELECT seq, "user", previous, count FROM paired WHERE count < previous
+"""

@@ -83,3 +83,22 @@ def test_history_handler_ignores_a_retried_batch(spark):
     got = history.read(spark)
     assert got.count() == len(want)
     assert collected(got) == want
+
+
+def test_previous_record_matches_brute_force_for_every_bucket_width(spark):
+    from keyfold.operators.running import with_previous
+
+    rnd = random.Random(3)
+    seqs = rnd.sample(range(20_000), 300)
+    # Made-up updates: a hot key, a null key, deletes (null values) and copies.
+    rows = [(s, rnd.choice(["hot", "hot", "a", None]), rnd.choice([None, *range(40)])) for s in seqs]
+    rows += rows[:4]
+    want, last = {}, {}
+    for s, k, v in sorted(set(rows), key=lambda r: r[0]):
+        want[s] = (k in last, last.get(k))
+        last[k] = v
+    df = spark.createDataFrame(rows, "seq long, key string, v long")
+    for width, per_bucket in ((1, 5), (333, 10), (50_000, 10**6)):
+        got = with_previous(df, ["key"], Buckets(0, width, per_bucket, 0), ["v"])
+        result = {r["seq"]: (r["previous_exists"], r["previous_v"]) for r in got.collect()}
+        assert result == want
