@@ -2,9 +2,10 @@
 
 Rejected records are appended to a quarantine sink.  Totals per label or per
 customer are a streaming aggregate in update mode; each micro-batch's changed
-keys are upserted into a keyed totals table.  Started again with the same
-output folder, the job resumes from its checkpoints: totals continue and no
-order is added twice.
+keys are upserted into a keyed totals table.  The per-order history of running
+totals, the finest grain of that update stream, is appended one row per taxed
+large order.  Started again with the same output folder, a job resumes from its
+checkpoints: totals continue and no order is added twice.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from keyfold.operators import orders as O
 from keyfold.sources.feeds import ORDER_FEED, distinct_records_stream, read_feed_stream
 from keyfold.sources.sinks import KeyedTable
 from keyfold.sources.workspace import run_dir
+from keyfold.streaming.history import RunningHistory
 from keyfold.streaming.runner import COMPACT_EVERY
 from keyfold.streaming.runner import await_done, checkpoint, run_each_batch, start_to_files
 
@@ -64,3 +66,44 @@ def stream_order_totals_by_customer(spark: SparkSession, source: str) -> DataFra
     """Streaming per-customer totals of taxed large orders."""
     out = run_dir(spark, "stream_order_totals_by_customer")
     return run_order_totals_stream(spark, source, out, "customer")
+
+
+def run_order_history_stream(
+    spark: SparkSession, source: str, out: str, key: str, max_files: int | None = None
+) -> DataFrame:
+    """Append one row per taxed large order with its ``key``'s running total.
+
+    Rows go to the batch log ``<out>/history/rows`` (seq, key, n, total,
+    total_text); each micro-batch starts from the totals after the batch before,
+    so a restart continues them and a hot key is split into ``seq`` buckets.
+    """
+    records = distinct_records_stream(read_feed_stream(spark, source, ORDER_FEED, max_files))
+    taxed = O.taxed_orders(O.large_orders(O.order_lines(O.classify_orders(records))))
+    orders = O.taxed_exact(taxed).select("seq", key, "taxed_exact")
+
+    def finish(running: DataFrame) -> DataFrame:
+        total = exact_to_double(F.col("total_exact")).alias("total")
+        return O.with_total_text(running.select("seq", key, "n", "total_exact", total))
+
+    history = RunningHistory(
+        f"{out}/history", keys=[key], sums={"total_exact": "taxed_exact"}, finish=finish
+    )
+    run_each_batch(orders, history.extend, checkpoint(out, "history"))
+    columns = ["seq", key, *TOTAL_COLUMNS]
+    if not history.rows.exists(spark):
+        return spark.createDataFrame(
+            [], f"seq bigint, {key} string, n bigint, total double, total_text string"
+        )
+    return history.read(spark).select(*columns)
+
+
+def stream_order_history_by_label(spark: SparkSession, source: str) -> DataFrame:
+    """Streaming per-order history of running totals per label."""
+    out = run_dir(spark, "stream_order_history_by_label")
+    return run_order_history_stream(spark, source, out, "label")
+
+
+def stream_order_history_by_customer(spark: SparkSession, source: str) -> DataFrame:
+    """Streaming per-order history of each customer's running total."""
+    out = run_dir(spark, "stream_order_history_by_customer")
+    return run_order_history_stream(spark, source, out, "customer")

@@ -129,6 +129,27 @@ def test_order_totals_stream(spark, staged):
         same_rows(SO.run_order_totals_stream(spark, staged, out_dir(), key, 1), batch(spark, staged))
 
 
+def test_order_history_stream(spark, staged):
+    for key, batch in (
+        ("label", PO.order_history_by_label),
+        ("customer", PO.order_history_by_customer),
+    ):
+        same_rows(SO.run_order_history_stream(spark, staged, out_dir(), key, 1), batch(spark, staged))
+
+
+def test_order_history_resumes_after_restart(spark):
+    source = os.path.join(data_root(), "sf0.001")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out = out_dir()
+    stage(folder, "order_feed", range(2), source)
+    SO.run_order_history_stream(spark, folder, out, "customer")
+    stage(folder, "order_feed", range(2, 5), source)
+    same_rows(
+        SO.run_order_history_stream(spark, folder, out, "customer"),
+        PO.order_history_by_customer(spark, folder),
+    )
+
+
 def test_click_streams(spark, staged):
     same_rows(
         SC.run_clicks_per_user_stream(spark, staged, out_dir(), 1), PC.clicks_per_user(spark, staged)
