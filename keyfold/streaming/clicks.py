@@ -6,6 +6,10 @@ batch: within a micro-batch the latest update per key wins, and across batches
 the table keeps the update with the highest ``seq``, so replaying a batch or a
 copy of an old update changes nothing and needs no deduplication state.
 
+The per-click history appends each click with its user's running count, the
+finest grain of the per-user count changelog; counts carry over between
+micro-batches through a keyed totals table.
+
 The click-count service chains two jobs through an update log: the first writes
 per-user count updates, the second reads that log as a stream and keeps the
 latest count per user, from which the total is answered.
@@ -21,6 +25,7 @@ from keyfold.sources.feeds import CLICK_FEED, COUNT_CHANGELOG, distinct_records_
 from keyfold.sources.feeds import read_feed_stream
 from keyfold.sources.sinks import DELETED_COLUMN, BatchLog, KeyedTable
 from keyfold.sources.workspace import run_dir
+from keyfold.streaming.history import RunningHistory
 from keyfold.streaming.runner import COMPACT_EVERY
 from keyfold.streaming.runner import checkpoint, run_each_batch
 
@@ -48,6 +53,23 @@ def stream_clicks_per_user(spark: SparkSession, source: str) -> DataFrame:
     return run_clicks_per_user_stream(spark, source, run_dir(spark, "stream_clicks_per_user"))
 
 
+def run_click_history_stream(
+    spark: SparkSession, source: str, out: str, max_files: int | None = None
+) -> DataFrame:
+    """Append every click with its user's running count to ``<out>/history/rows``."""
+    clicks = _clicks(spark, source, max_files).select("seq", F.col("key").alias("user"))
+    history = RunningHistory(f"{out}/history", keys=["user"], sums={}, count_name="clicks")
+    run_each_batch(clicks, history.extend, checkpoint(out, "history"))
+    if not history.rows.exists(spark):
+        return spark.createDataFrame([], "seq bigint, user string, clicks bigint")
+    return history.read(spark).select("seq", "user", "clicks")
+
+
+def stream_click_history(spark: SparkSession, source: str) -> DataFrame:
+    """Streaming per-click changelog of running click counts per user."""
+    return run_click_history_stream(spark, source, run_dir(spark, "stream_click_history"))
+
+
 def run_clicks_total_stream(
     spark: SparkSession, source: str, out: str, max_files: int | None = None
 ) -> DataFrame:
