@@ -37,6 +37,7 @@ def test_batch_plans_stay_in_the_jvm(spark, sf0001):
         PW.station_history(spark, sf0001),
         PT.text_rule_flags(spark, sf0001),
         PC.click_history(spark, sf0001),
+        PC.changelog_stale_replays(spark, sf0001),
     ):
         plan = plan_text(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -51,3 +52,15 @@ def test_station_sums_filter_reaches_the_scan(spark, sf0001):
     plan = plan_text(PW.station_sums(spark, sf0001))
     assert "PushedFilters: [IsNotNull(value)]" in plan
     assert "ReadSchema: struct<seq:bigint,value:string>" in plan
+
+
+def test_histories_combine_copies_before_shuffling_by_key(spark, sf0001):
+    # Every shuffle of whole records by seq sits on a map-side distinct, so a
+    # record delivered many times leaves each map task once.
+    for df in (PC.click_history(spark, sf0001), PC.changelog_stale_replays(spark, sf0001)):
+        lines = plan_text(df).splitlines()
+        by_seq = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(seq#" in line]
+        assert by_seq
+        for i in by_seq:
+            assert "HashAggregate(keys=[seq#" in lines[i + 1]
+            assert "functions=[]" in lines[i + 1]
