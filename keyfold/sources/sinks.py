@@ -120,8 +120,15 @@ class KeyedTable:
         ]
         return max(ids) if ids else None
 
-    def _latest(self, spark: SparkSession, as_of: int | None = None) -> DataFrame:
-        """Latest update per key with every payload column, deletes still flagged."""
+    def _latest(
+        self, spark: SparkSession, as_of: int | None = None, only: DataFrame | None = None
+    ) -> DataFrame:
+        """Latest update per key with every payload column, deletes still flagged.
+
+        ``only``, a DataFrame of key values, keeps just those keys (a null key
+        matches a null key); it is joined before the aggregate, so the shuffle
+        carries only their updates.
+        """
         updates = self.updates(spark)
         if as_of is not None:
             updates = updates.filter(F.col(BATCH_COLUMN) <= F.lit(as_of))
@@ -130,6 +137,10 @@ class KeyedTable:
             base = spark.read.parquet(self.snapshots.batch_path(snap))
             recent = updates.filter(F.col(BATCH_COLUMN) > F.lit(snap))
             updates = base.unionByName(recent, allowMissingColumns=True)
+        if only is not None:
+            wanted = only.select(*[F.col(k).alias(f"_only_{k}") for k in self.key])
+            match = [updates[k].eqNullSafe(wanted[f"_only_{k}"]) for k in self.key]
+            updates = updates.join(wanted, on=match, how="left_semi")
         payload = [c for c in updates.columns if c not in self.key]
         latest = updates.groupBy(*self.key).agg(
             F.max_by(F.struct(*[F.col(c) for c in payload]), _order(updates, self.version)).alias(
@@ -143,13 +154,15 @@ class KeyedTable:
         spark: SparkSession,
         columns: Sequence[str] | None = None,
         as_of: int | None = None,
+        only: DataFrame | None = None,
     ) -> DataFrame:
         """The table as it stands (or after batch ``as_of``): latest update per key.
 
         One shuffle by key over the snapshot and later updates; partial
-        aggregation keeps a hot key to one row per map task.
+        aggregation keeps a hot key to one row per map task.  ``only`` restricts
+        the table to the key values it holds (see :meth:`_latest`).
         """
-        table = self._latest(spark, as_of)
+        table = self._latest(spark, as_of, only)
         if DELETED_COLUMN in table.columns:
             table = table.filter(~F.col(DELETED_COLUMN)).drop(DELETED_COLUMN)
         keep = list(columns) if columns is not None else [

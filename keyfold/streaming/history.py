@@ -31,6 +31,10 @@ from keyfold.sources.sinks import BatchLog, KeyedTable
 from keyfold.streaming.runner import COMPACT_EVERY
 
 
+# Most distinct keys of one micro-batch that are broadcast to prune the totals read.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
 class RunningHistory:
     """Running count and sums per key over a stream, kept exactly once.
 
@@ -57,11 +61,24 @@ class RunningHistory:
         self.rows = BatchLog(f"{root}/rows")
         self.totals = KeyedTable(f"{root}/totals", key=self.keys, compact_every=COMPACT_EVERY)
 
-    def _before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+    def _before(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """Totals after the previous batch, of the batch's keys when they are few.
+
+        The batch's distinct keys are counted; up to ``MAX_BROADCAST_KEYS`` of
+        them are broadcast and semi-joined to the totals before their per-key
+        aggregate, so that shuffle carries only those keys.  Beyond the bound
+        the whole totals table is aggregated and joined by key instead.
+        """
+        spark = batch.sparkSession
         if batch_id == 0 or not self.totals.log.exists(spark):
             return None
+        keys = batch.select(*self.keys).distinct()
+        only = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else None
         return self.totals.current(
-            spark, columns=[*self.keys, self.count_name, *self.sums], as_of=batch_id - 1
+            spark,
+            columns=[*self.keys, self.count_name, *self.sums],
+            as_of=batch_id - 1,
+            only=only,
         )
 
     def extend(self, batch: DataFrame, batch_id: int) -> None:
@@ -76,7 +93,7 @@ class RunningHistory:
                 sums=self.sums,
                 count_name=self.count_name,
                 order=self.order,
-                initial=self._before(spark, batch_id),
+                initial=self._before(batch, batch_id),
             )
             self.rows.write(self.finish(running), batch_id)
         finally:

@@ -6,9 +6,11 @@ import random
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyfold.operators.running import Buckets, running_totals
+from keyfold.streaming import history as history_module
 from keyfold.streaming.history import RunningHistory
 
 
@@ -60,7 +62,11 @@ def test_initial_totals_continue_a_split_run(spark):
         assert dict(tail.dtypes)["total"] == "decimal(38,9)"
 
 
-def test_history_handler_ignores_a_retried_batch(spark):
+@pytest.mark.parametrize("key_bound", [0, 1_000_000], ids=["whole_table", "batch_keys"])
+def test_history_handler_ignores_a_retried_batch(spark, monkeypatch, key_bound):
+    # Both ways of reading the earlier totals: the whole table, and only the
+    # batch's keys when they are few enough to broadcast.
+    monkeypatch.setattr(history_module, "MAX_BROADCAST_KEYS", key_bound)
     rows = made_up_records(5, 300)
     want = brute_force(rows)
     seqs = sorted({s for s, _, _ in rows})
