@@ -200,6 +200,7 @@ def with_previous(
     order: str = "seq",
     distinct: bool = True,
     prefix: str = "previous_",
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Add, per record, ``columns`` of the key's record just before it in ``order``.
 
@@ -209,6 +210,9 @@ def with_previous(
     the previous record is a ``lag``; the first record of a bucket takes the last
     record of the key's nearest earlier bucket, found on a table of about one
     row per key.
+
+    ``initial``, when given, holds each key's last record before these records
+    (the key columns and ``columns``); a key's first record takes it.
     """
     prepared, key_cols = _bucketed(records, keys, buckets, order, distinct)
     group = key_cols + ["_bucket"]
@@ -216,6 +220,14 @@ def with_previous(
     last = prepared.groupBy(*group).agg(F.max_by(carried, F.col(order)).alias("_last"))
     earlier = Window.partitionBy(*key_cols).orderBy("_bucket")
     before = last.select(*group, F.lag("_last").over(earlier).alias("_before"))
+    if initial is not None:
+        start, _ = _with_key_columns(initial, keys)
+        start = start.select(*key_cols, F.struct(*[F.col(c) for c in columns]).alias("_start"))
+        before = (
+            before.join(start, on=key_cols, how="left")
+            .withColumn("_before", F.coalesce(F.col("_before"), F.col("_start")))
+            .drop("_start")
+        )
     joined = prepared.join(before, on=group, how="left")
     inner = Window.partitionBy(*group).orderBy(order)
     previous = F.coalesce(F.lag(carried).over(inner), F.col("_before"))

@@ -25,7 +25,7 @@ from keyfold.sources.feeds import CLICK_FEED, COUNT_CHANGELOG, distinct_records_
 from keyfold.sources.feeds import read_feed_stream
 from keyfold.sources.sinks import DELETED_COLUMN, BatchLog, KeyedTable
 from keyfold.sources.workspace import run_dir
-from keyfold.streaming.history import RunningHistory
+from keyfold.streaming.history import PreviousRecords, RunningHistory
 from keyfold.streaming.runner import COMPACT_EVERY
 from keyfold.streaming.runner import checkpoint, run_each_batch
 
@@ -163,3 +163,30 @@ def stream_click_count_service(spark: SparkSession, source: str) -> DataFrame:
     """The click-count service as two chained streaming jobs, answering the total."""
     out = run_dir(spark, "stream_click_count_service")
     return run_click_count_service_stream(spark, source, out)
+
+
+def run_changelog_stale_replays_stream(
+    spark: SparkSession, source: str, out: str, max_files: int | None = None
+) -> DataFrame:
+    """Append the changelog's stale replays to ``<out>/stale/rows`` as they arrive.
+
+    An update is stale when its count is below the count the key's update just
+    before set; each key's last update carries over between micro-batches, and
+    copies of an update are dropped in checkpointed state.
+    """
+    records = distinct_records_stream(
+        read_feed_stream(spark, source, COUNT_CHANGELOG, max_files)
+    ).select("seq", "key", "value")
+    pairs = PreviousRecords(
+        f"{out}/stale", keys=["user"], columns=["count"], finish=C.stale_replays
+    )
+    run_each_batch(C.changelog_updates(records), pairs.extend, checkpoint(out, "stale"))
+    if not pairs.rows.exists(spark):
+        return spark.createDataFrame([], "seq bigint, user string, previous bigint, count bigint")
+    return pairs.read(spark).select("seq", "user", "previous", "count")
+
+
+def stream_changelog_stale_replays(spark: SparkSession, source: str) -> DataFrame:
+    """Streaming check of the count changelog for stale replayed updates."""
+    out = run_dir(spark, "stream_changelog_stale_replays")
+    return run_changelog_stale_replays_stream(spark, source, out)

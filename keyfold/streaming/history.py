@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.operators.running import plan_buckets, running_totals
+from keyfold.operators.running import plan_buckets, running_totals, with_previous
 from keyfold.sources.sinks import BatchLog, KeyedTable
 from keyfold.streaming.runner import COMPACT_EVERY
 
@@ -35,6 +35,28 @@ from keyfold.streaming.runner import COMPACT_EVERY
 MAX_BROADCAST_KEYS = 1_000_000
 
 
+def earlier_state(
+    table: KeyedTable,
+    batch: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    batch_id: int,
+) -> DataFrame | None:
+    """``table`` after the batch before ``batch_id``, for the batch's keys when they are few.
+
+    The batch's distinct keys are counted; up to ``MAX_BROADCAST_KEYS`` of them
+    are broadcast and semi-joined to the table before its per-key aggregate, so
+    that shuffle carries only those keys.  Beyond the bound the whole table is
+    aggregated and joined by key instead.  None before the first batch.
+    """
+    spark = batch.sparkSession
+    if batch_id == 0 or not table.log.exists(spark):
+        return None
+    present = batch.select(*keys).distinct()
+    only = F.broadcast(present) if present.count() <= MAX_BROADCAST_KEYS else None
+    return table.current(spark, columns=list(columns), as_of=batch_id - 1, only=only)
+
+
 class RunningHistory:
     """Running count and sums per key over a stream, kept exactly once.
 
@@ -62,24 +84,8 @@ class RunningHistory:
         self.totals = KeyedTable(f"{root}/totals", key=self.keys, compact_every=COMPACT_EVERY)
 
     def _before(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        """Totals after the previous batch, of the batch's keys when they are few.
-
-        The batch's distinct keys are counted; up to ``MAX_BROADCAST_KEYS`` of
-        them are broadcast and semi-joined to the totals before their per-key
-        aggregate, so that shuffle carries only those keys.  Beyond the bound
-        the whole totals table is aggregated and joined by key instead.
-        """
-        spark = batch.sparkSession
-        if batch_id == 0 or not self.totals.log.exists(spark):
-            return None
-        keys = batch.select(*self.keys).distinct()
-        only = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else None
-        return self.totals.current(
-            spark,
-            columns=[*self.keys, self.count_name, *self.sums],
-            as_of=batch_id - 1,
-            only=only,
-        )
+        columns = [*self.keys, self.count_name, *self.sums]
+        return earlier_state(self.totals, batch, self.keys, columns, batch_id)
 
     def extend(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: append the batch's history rows and new totals."""
@@ -108,3 +114,58 @@ class RunningHistory:
     def read(self, spark: SparkSession) -> DataFrame:
         """Every committed history row once."""
         return self.rows.read(spark)
+
+
+class PreviousRecords:
+    """Each record of a stream with its key's record just before it, kept exactly once.
+
+    Per micro-batch, :func:`~keyfold.operators.running.with_previous` pairs the
+    records, starting from each key's last record of earlier batches, kept in
+    the keyed table ``<path>/last``.  ``finish`` turns the pairs into the rows
+    appended to the batch log ``<path>/rows`` (for example, keeps some of them).
+    Records are taken in ``order`` within a batch and batches in arrival order.
+    """
+
+    def __init__(
+        self,
+        path: str,
+        keys: Sequence[str],
+        columns: Sequence[str],
+        order: str = "seq",
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        root = path.rstrip("/")
+        self.keys = list(keys)
+        self.columns = list(columns)
+        self.order = order
+        self.finish = finish or (lambda df: df)
+        self.rows = BatchLog(f"{root}/rows")
+        self.last = KeyedTable(f"{root}/last", key=self.keys, compact_every=COMPACT_EVERY)
+
+    def extend(self, batch: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` handler: append the batch's rows and each key's last record."""
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            prior = earlier_state(
+                self.last, batch, self.keys, [*self.keys, *self.columns], batch_id
+            )
+            paired = with_previous(
+                batch,
+                self.keys,
+                plan_buckets(batch.select(F.col(self.order).alias("seq"))),
+                self.columns,
+                order=self.order,
+                initial=prior,
+            )
+            self.rows.write(self.finish(paired), batch_id)
+            carried = F.struct(*[F.col(c) for c in self.columns])
+            latest = batch.groupBy(*self.keys).agg(
+                F.max_by(carried, F.col(self.order)).alias("_latest")
+            )
+            self.last.upsert(latest.select(*self.keys, "_latest.*"), batch_id)
+        finally:
+            batch.unpersist()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Every committed row once."""
+        return self.rows.read(spark)

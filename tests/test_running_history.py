@@ -108,3 +108,12 @@ def test_previous_record_matches_brute_force_for_every_bucket_width(spark):
         got = with_previous(df, ["key"], Buckets(0, width, per_bucket, 0), ["v"])
         result = {r["seq"]: (r["previous_exists"], r["previous_v"]) for r in got.collect()}
         assert result == want
+        # The same records in two runs, the second starting from each key's last value.
+        cut = sorted(seqs)[120]
+        head = df.filter(F.col("seq") < cut)
+        last = head.groupBy("key").agg(F.max_by(F.struct("v"), "seq").alias("l")).select("key", "l.*")
+        tail = with_previous(
+            df.filter(F.col("seq") >= cut), ["key"], Buckets(0, width, per_bucket, 0), ["v"], initial=last
+        )
+        result = {r["seq"]: r["previous_v"] for r in tail.collect()}
+        assert result == {s: v for s, (_, v) in want.items() if s >= cut}

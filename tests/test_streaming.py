@@ -156,6 +156,10 @@ def test_click_streams(spark, staged):
     )
     same_rows(SC.run_clicks_total_stream(spark, staged, out_dir(), 1), PC.clicks_total(spark, staged))
     same_rows(SC.run_click_history_stream(spark, staged, out_dir(), 1), PC.click_history(spark, staged))
+    same_rows(
+        SC.run_changelog_stale_replays_stream(spark, staged, out_dir(), 1),
+        PC.changelog_stale_replays(spark, staged),
+    )
     same_rows(
         SC.run_changelog_latest_stream(spark, staged, out_dir(), 1),
         PC.changelog_latest(spark, staged),
