@@ -16,6 +16,9 @@ Two outputs are kept, both ignoring a retried ``batch_id``:
 
 A micro-batch reads the totals as of the batch before it, so a retry after a
 crash, whether before or after either write, gives the same rows.
+
+:class:`PreviousRecords` does the same for pairing each record with its key's
+record just before it, carrying each key's last record between micro-batches.
 """
 
 from __future__ import annotations
