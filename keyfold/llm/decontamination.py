@@ -29,13 +29,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.llm.blocks import blocks
 from keyfold.llm.tables import read_table
 
 WINDOW = 13
 SLOP = 2
 BLOCK_CHARS = 32_000_000
-#: Words indexed at a time.
-INDEX_WORDS = 2_000_000
+#: Text indexed at a time.
+INDEX_BYTES = 12_000_000
 #: A document is contaminated if at least this share of its words is benchmark text.
 CONTAMINATED_SHARE = 1 / 20
 
@@ -150,16 +151,6 @@ def mark_block(queries: tuple, texts: list[bytes | None], earlier: list[dict | N
     return results
 
 
-def blocks(texts: list[bytes | None]) -> Iterator[slice]:
-    """Slices of about ``INDEX_WORDS`` words, counting six bytes a word."""
-    start, size = 0, 0
-    for end, text in enumerate(texts, 1):
-        size += len(text or b"")
-        if size >= 6 * INDEX_WORDS or end == len(texts):
-            yield slice(start, end)
-            start, size = end, 0
-
-
 def marker(spark: SparkSession, items: list) -> Callable[[Column, Column], Column]:
     """A column function that marks the words of a text that ``items`` hold."""
     shared = spark.sparkContext.broadcast(queries_of(items))
@@ -167,7 +158,7 @@ def marker(spark: SparkSession, items: list) -> Callable[[Column, Column], Colum
     @F.arrow_udf(RESULT)
     def mark(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         texts, earlier = texts.to_pylist(), earlier.to_pylist()
-        found = [x for part in blocks(texts) for x in mark_block(shared.value, texts[part], earlier[part])]
+        found = [x for part in blocks(texts, INDEX_BYTES) for x in mark_block(shared.value, texts[part], earlier[part])]
         return pa.array(found, ARROW_RESULT)
 
     return mark
