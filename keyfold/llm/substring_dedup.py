@@ -22,7 +22,6 @@ removed; an empty table gives an empty result; other columns are not looked at.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -39,37 +38,27 @@ SEED = 5
 SEED_BITS = 40
 #: Seeds or windows that a task compares at a time.
 AT_ONCE = 3_000_000
-#: A place is a word's position with some bits of the text's hash above it.
-POSITION_BITS = 32
-TEXT_BITS = 24
 
-QUESTIONS = "hash bigint, asker bigint, doc_id bigint, place bigint, known boolean"
+QUESTIONS = "hash bigint, doc_id bigint, known boolean"
 
 
-def seeds_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The seed that every window of a text chooses, and each seed's position."""
+def seeds_of(hashes: np.ndarray) -> np.ndarray:
+    """The seed that every window of a text chooses."""
     runs = (run_hashes(hashes, SEED) >> np.uint64(64 - SEED_BITS)).astype(np.int64)
     span = WINDOW - SEED + 1
-    if len(runs) < span:
-        return runs[:0], runs[:0]
-    chosen = np.lib.stride_tricks.sliding_window_view(runs, span).argmin(axis=1) + np.arange(len(runs) - span + 1)
-    return runs[chosen], chosen
+    return np.lib.stride_tricks.sliding_window_view(runs, span).min(axis=1) if len(runs) >= span else runs[:0]
 
 
-def text_tag(text: bytes) -> int:
-    """Tells apart the texts of rows that share a doc_id."""
-    return zlib.crc32(text) & ((1 << TEXT_BITS) - 1)
+def questions(rows: Iterator[tuple[int, np.ndarray]], settle: Callable) -> Iterator[pa.RecordBatch]:
+    """Rows of QUESTIONS from (doc_id, its distinct hashes).
 
-
-def questions(
-    rows: Iterator[tuple[int, np.ndarray, np.ndarray]], settle: Callable
-) -> Iterator[pa.RecordBatch]:
-    """Rows of QUESTIONS from (doc_id, hashes, places); ``settle`` says which are known to be repeats."""
+    ``settle`` says which rows are known to be repeats from a document's id and the lowest
+    and highest id with the same hash.
+    """
     held, size = [], 0
-    for doc_id, hashes, places in rows:
-        if len(hashes):
-            held.append((np.full(len(hashes), doc_id), hashes, places))
-            size += len(hashes)
+    for doc_id, hashes in rows:
+        held.append((np.full(len(hashes), doc_id), hashes))
+        size += len(hashes)
         if size >= AT_ONCE:
             yield ask(*map(np.concatenate, zip(*held)), settle)
             held, size = [], 0
@@ -77,22 +66,20 @@ def questions(
         yield ask(*map(np.concatenate, zip(*held)), settle)
 
 
-def ask(docs: np.ndarray, hashes: np.ndarray, places: np.ndarray, settle: Callable) -> pa.RecordBatch:
+def ask(docs: np.ndarray, hashes: np.ndarray, settle: Callable) -> pa.RecordBatch:
     order = np.lexsort((docs, hashes))
-    docs, hashes, places = docs[order], hashes[order], places[order]
-    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    docs, hashes = docs[order], hashes[order]
+    first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
     group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(hashes))))
-    lowest, highest = docs[first][group], docs[np.append(first[1:], len(docs)) - 1][group]
-    known = settle(docs, lowest, highest)
-    told = first[known[first]]  # others must still hear of a hash whose documents are all settled
-    columns = [
-        np.concatenate([hashes, hashes[told]]),
-        np.concatenate([np.where(known, docs + 1, 0), np.zeros(len(told), np.int64)]),
-        np.concatenate([docs, docs[told]]),
-        np.concatenate([places, np.full(len(told), -1)]),
-        np.concatenate([known, np.zeros(len(told), bool)]),
-    ]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "asker", "doc_id", "place", "known"])
+    last = np.append(first[1:], len(docs)) - 1
+    known = settle(docs, docs[first][group], docs[last[: len(first)]][group])
+    told = first[known[first]]  # other tasks must still hear of a hash that is settled here
+    docs, hashes = np.append(docs, docs[told]), np.append(hashes, hashes[told])
+    known = np.append(known, np.zeros(len(told), bool))
+    order = np.argsort(docs, kind="stable")  # rows of one document side by side take less space
+    return pa.RecordBatch.from_arrays(
+        [pa.array(hashes[order]), pa.array(docs[order]), pa.array(known[order])], ["hash", "doc_id", "known"]
+    )
 
 
 def ask_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,9 +88,9 @@ def ask_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows():
         words = WordHashes()
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_numpy(), batch["text"]):
-                seeds = np.unique(seeds_of(words.of_words(text.as_py().split()))[0])
-                yield doc_id, seeds, np.zeros(len(seeds), np.int64)
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                if doc_id.is_valid:
+                    yield doc_id.as_py(), np.unique(seeds_of(words.of_words(text.as_py().split())))
 
     return questions(rows(), lambda docs, lowest, highest: lowest < highest)
 
@@ -114,12 +101,11 @@ def ask_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows():
         words = WordHashes()
         for batch in batches:
-            for doc_id, text, shared in zip(batch["doc_id"].to_numpy(), batch["text"], batch["seeds"]):
-                text = text.as_py()
-                hashes = words.of_words(text.split())
-                starts = np.flatnonzero(np.isin(seeds_of(hashes)[0], shared.values.to_numpy()))
-                windows = run_hashes(hashes, WINDOW)[starts].view(np.int64)
-                yield doc_id, windows, starts + (text_tag(text) << POSITION_BITS)
+            for doc_id, text, shared in zip(batch["doc_id"], batch["text"], batch["seeds"]):
+                if shared.is_valid:
+                    hashes = words.of_words(text.as_py().split())
+                    extended = np.isin(seeds_of(hashes), shared.values.to_numpy())
+                    yield doc_id.as_py(), np.unique(run_hashes(hashes, WINDOW)[extended].view(np.int64))
 
     return questions(rows(), lambda docs, lowest, highest: lowest < docs)
 
@@ -127,22 +113,20 @@ def ask_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def covered(words: int, starts: np.ndarray) -> np.ndarray:
     """Which words the windows at ``starts`` cover."""
     change = np.zeros(words + 1, np.int32)
-    np.add.at(change, starts, 1)
-    np.add.at(change, np.minimum(starts + WINDOW, words), -1)
+    change[starts] += 1
+    change[starts + WINDOW] -= 1
     return np.cumsum(change[:-1]) > 0
 
 
 @F.arrow_udf("n_words bigint, n_removed bigint, kept binary")
 def without_repeats(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-    results = []
-    for text, places in zip(texts, repeats):
-        text = text.as_py() or b""
-        words = text.split()
+    hashes, results = WordHashes(), []
+    for text, repeated in zip(texts, repeats):
+        words = text.as_py().split()
         removed = np.zeros(len(words), bool)
-        if places.is_valid and words:
-            places = places.values.to_numpy()
-            own = places[places >> POSITION_BITS == text_tag(text)]
-            removed = covered(len(words), own & ((1 << POSITION_BITS) - 1))
+        if repeated.is_valid:
+            windows = run_hashes(hashes.of_words(words), WINDOW).view(np.int64)
+            removed = covered(len(words), np.flatnonzero(np.isin(windows, repeated.values.to_numpy())))
             words = [word for word, gone in zip(words, removed.tolist()) if not gone]
         results.append({"n_words": len(removed), "n_removed": int(removed.sum()), "kept": b" ".join(words)})
     kind = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.binary())])
@@ -150,27 +134,30 @@ def without_repeats(texts: pa.Array, repeats: pa.Array) -> pa.Array:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Per document with repeats: doc_id and the places of its windows that an earlier one has."""
-    same_hash = Window.partitionBy("hash", "asker")
+    """Per document with repeats: doc_id and the hashes of its windows that an earlier one has."""
+    # Settled rows stand alone, so they are spread by document instead of meeting by hash.
+    same_hash = Window.partitionBy("hash", F.when(F.col("known"), F.col("doc_id")))
     seeds = (
-        docs.select("doc_id", "text").mapInArrow(ask_seeds, QUESTIONS).select("hash", "asker", "doc_id", "known")
-        .withColumn("askers", F.count(F.lit(1)).over(same_hash))
-        .filter("known or askers > 1")
+        docs.mapInArrow(ask_seeds, QUESTIONS)
+        .withColumn("asked", F.count(F.lit(1)).over(same_hash))
+        .filter("known or asked > 1")
         .groupBy("doc_id").agg(F.collect_set("hash").alias("seeds"))
     )
+    # A left join, like the one that removes the repeats: both then read one shuffle of the texts.
     return (
-        docs.join(seeds, "doc_id").select("doc_id", "text", "seeds").mapInArrow(ask_windows, QUESTIONS)
+        docs.join(seeds, "doc_id", "left").mapInArrow(ask_windows, QUESTIONS)
         .withColumn("first", F.min("doc_id").over(same_hash))
-        .filter("known or (doc_id > first and place >= 0)")
-        .groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+        .filter("known or doc_id > first")
+        .groupBy("doc_id").agg(F.collect_list("hash").alias("windows"))
     )
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_words, n_removed and kept, the remaining words joined by spaces."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    repeats = repeated_windows(rows.filter("doc_id is not null"))
-    found = rows.join(repeats, "doc_id", "left").select("doc_id", without_repeats("text", "places").alias("found"))
+    found = rows.join(repeated_windows(rows), "doc_id", "left").select(
+        "doc_id", without_repeats("text", "windows").alias("found")
+    )
     return found.select("doc_id", "found.n_words", "found.n_removed", F.col("found.kept").cast("string").alias("kept"))
 
 
