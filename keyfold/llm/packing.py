@@ -36,7 +36,7 @@ from keyfold.llm.tables import keep, read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-BUCKET = 5000
+BUCKET = 1000
 #: Distinct words remembered by a task.
 REMEMBERED_WORDS = 1_000_000
 
@@ -158,8 +158,9 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
     ``pieces`` should be a written table, since it is read several times.
     """
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
-    buckets = 1 + max(counts.values(), default=0) // BUCKET
-    rows = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets)))
+    buckets = F.lit([1 + counts.get(length, 0) // BUCKET for length in range(1, SEQUENCE_TOKENS + 1)])
+    bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.element_at(buckets, F.col("length").cast("int")))
+    rows = pieces.withColumn("bucket", bucket)
     in_order = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = rows.groupBy("length", "bucket").count().select(
         "length", "bucket", F.coalesce(F.sum("count").over(in_order), F.lit(0)).alias("before")
