@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from keyfold.llm.tables import hash_remainder, read_table
 
@@ -73,10 +74,11 @@ def n_grams_of(text: str | None, places: np.ndarray) -> np.ndarray:
     return grams[places[grams] == order]
 
 
-@F.arrow_udf("array<int>")
+@F.arrow_udf(BinaryType())
 def n_gram_sets(texts: pa.Array) -> pa.Array:
+    """The n-grams of each text as 32-bit integers, which take far less room than a list."""
     places = np.empty(N_GRAMS, np.int32)
-    return pa.array([n_grams_of(text, places) for text in texts.to_pylist()], pa.list_(pa.int32()))
+    return pa.array([n_grams_of(text.as_py(), places).tobytes() for text in texts], pa.binary())
 
 
 def presence(sets: list[np.ndarray], vocabulary: np.ndarray) -> np.ndarray:
@@ -123,8 +125,8 @@ def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, SAMPLE / len(counts) / n)])
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     sample = rows.filter(place < share[F.col("lang")]).select("lang", n_gram_sets("text").alias("grams"))
-    found = sorted((row["lang"], row["grams"]) for row in sample.collect() if row["grams"])
-    return fit([np.array(grams, np.int32) for _, grams in found], [lang for lang, _ in found])
+    found = sorted((row["lang"], bytes(row["grams"])) for row in sample.collect() if row["grams"])
+    return fit([np.frombuffer(grams, np.int32) for _, grams in found], [lang for lang, _ in found])
 
 
 def classifier(spark: SparkSession, model: tuple[list[str], np.ndarray]) -> Callable[[Column], Column]:

@@ -128,10 +128,10 @@ def count_ngrams(training: DataFrame, numbers: dict[bytes, int], levels: list[np
 
 
 def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each value as a byte, and the 256 values that the bytes stand for."""
+    """Each value as a byte, and the 256 evenly spaced values that the bytes stand for."""
     if not len(values):
         return np.zeros(0, np.uint8), np.zeros(256)
-    table = np.quantile(values, np.linspace(0, 1, 256))
+    table = np.linspace(values.min(), values.max(), 256)
     upper = np.clip(np.searchsorted(table, values), 1, 255)
     nearer = values - table[upper - 1] < table[upper] - values
     return (upper - nearer).astype(np.uint8), table

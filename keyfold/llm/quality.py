@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from keyfold.llm.tables import hash_remainder, read_table
 
@@ -70,7 +71,7 @@ def features_of(text: bytes | None) -> list[float]:
     ]
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(ArrayType(DoubleType()))
 def text_features(texts: pa.Array) -> pa.Array:
     return pa.array([features_of(text.as_py()) for text in texts], pa.list_(pa.float64()))
 

@@ -33,6 +33,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from keyfold.llm.components import connected_components
 from keyfold.llm.tables import keep, read_table
@@ -62,7 +63,7 @@ def fingerprint_of(text: bytes | None) -> int:
     return int.from_bytes(np.packbits(counts * 2 > len(hashes)).tobytes(), "big", signed=True)
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def fingerprints(texts: pa.Array) -> pa.Array:
     return pa.array([fingerprint_of(text.as_py()) for text in texts], pa.int64())
 

@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from keyfold.llm.tables import read_table
 from keyfold.llm.word_hashes import WordHashes, run_hashes
@@ -40,6 +41,7 @@ SEED_BITS = 40
 AT_ONCE = 3_000_000
 
 QUESTIONS = "hash bigint, doc_id bigint, known boolean"
+REMAINDER = StructType().add("n_words", LongType()).add("n_removed", LongType()).add("kept", BinaryType())
 
 
 def seeds_of(hashes: np.ndarray) -> np.ndarray:
@@ -118,7 +120,7 @@ def covered(words: int, starts: np.ndarray) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-@F.arrow_udf("n_words bigint, n_removed bigint, kept binary")
+@F.arrow_udf(REMAINDER)
 def without_repeats(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     hashes, results = WordHashes(), []
     for text, repeated in zip(texts, repeats):

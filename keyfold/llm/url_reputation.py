@@ -37,6 +37,8 @@ RULES = {
 #: Standard deviations between the posterior's mean and its lower bound.
 BOUND_Z = 1.645
 BLOCK_OVER = 0.5
+#: A parent's rate counts like this many outcomes at least and at most: it is an estimate itself.
+LEAST_PRIOR, MOST_PRIOR = 2.0, 100.0
 LEVELS = ["suffix", "domain", "host"]
 
 
@@ -71,10 +73,11 @@ def prior_weight(members: DataFrame) -> float:
         F.sum(n).alias("n"),
     ).first()
     if not row["members"] or not row["within"]:
-        return 2.0
+        return LEAST_PRIOR
     expected, outcomes = row["within"] / row["n"], row["n"]
     between = (row["spread"] - expected * row["members"]) / outcomes
-    return float(min(1e6, max(2.0, expected / between - 1))) if between > 0 else 1e6
+    weight = expected / between - 1 if between > 0 else MOST_PRIOR
+    return float(min(MOST_PRIOR, max(LEAST_PRIOR, weight)))
 
 
 def host_reputation(pages: DataFrame) -> DataFrame:
