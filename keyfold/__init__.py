@@ -9,7 +9,7 @@ Every operator is a plain ``DataFrame -> DataFrame`` function built from Spark
 column expressions, so the same code runs on batch tables and on Structured
 Streaming sources.  Sub-packages:
 
-``functions``  column expressions (number syntax, text rules, exact sums)
+``functions``  column expressions (number syntax, text rules, sums)
 ``sources``    feed readers, sinks, keyed update tables, run folders
 ``operators``  parsing, filtering, routing and aggregation operators
 ``plans``      batch jobs over whole feeds

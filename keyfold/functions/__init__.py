@@ -3,9 +3,6 @@
 from keyfold.functions.fields import field, field_count, split_fields
 from keyfold.functions.once import with_column_once
 from keyfold.functions.numbers import (
-    exact,
-    exact_sum,
-    exact_to_double,
     is_number,
     java_text,
     parse_number,
@@ -23,9 +20,6 @@ from keyfold.functions.text import (
 
 __all__ = [
     "compact",
-    "exact",
-    "exact_sum",
-    "exact_to_double",
     "field",
     "field_count",
     "has_blocked_word",

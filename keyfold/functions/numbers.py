@@ -1,4 +1,4 @@
-"""Number syntax, number rendering and exact sums as Spark column expressions.
+"""Number syntax, and number rendering as Spark column expressions.
 
 Feeds carry numbers as text.  A field counts as a number only when it has plain
 decimal syntax: an optional sign, digits with an optional point and fraction, an
@@ -6,29 +6,18 @@ optional exponent, optionally padded with characters U+0000 to U+0020 (the
 characters a Java ``trim`` removes).  ``NaN``, ``Infinity``, ``inf``, hexadecimal
 forms and type suffixes such as ``35d`` are not numbers, and neither is a value
 so large that it reads back as infinity.
-
-Sums are exact: every value becomes the decimal of its shortest text (the digits
-Java prints), rounded half away from zero to ``SUM_SCALE`` places, and the sum
-is taken over decimals, so the result does not depend on how Spark splits and
-merges partial sums.  Batch and streaming runs, and any partitioning,
-therefore give bit-identical totals.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 # Plain decimal number, padded with characters U+0000 to U+0020 on either side.
 NUMBER_PATTERN = (
     r"\A[\x00-\x20]*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[\x00-\x20]*\z"
 )
 
-# Decimal places kept by exact sums, and the decimal type they are summed in.
-SUM_SCALE = 9
-SUM_TYPE = DecimalType(38, SUM_SCALE)
-
 
 def is_number(field: Column) -> Column:
     """True when ``field`` has plain decimal number syntax (null stays false)."""
@@ -48,26 +37,3 @@ def java_text(x: Column) -> Column:
     least one digit after the point, in scientific form below 1e-3 and from 1e7.
     """
     return x.cast("string")
-
-
-def exact(x: Column) -> Column:
-    """A double as the decimal that exact sums add up.
-
-    Spark converts a double to a decimal through its shortest text, so ``31.5``
-    adds exactly 31.5 and ``16500000.123`` exactly 16500000.123.
-    """
-    return x.cast(SUM_TYPE)
-
-
-def exact_sum(x: Column) -> Column:
-    """Exact, order-independent sum of a double column (see module docstring)."""
-    return F.sum(exact(x))
-
-
-def exact_to_double(d: Column) -> Column:
-    """The double nearest to an exact decimal sum.
-
-    The decimal is read back through its text form, which rounds correctly once;
-    this is what lets every engine and the streaming state agree bit for bit.
-    """
-    return d.cast("string").cast("double")

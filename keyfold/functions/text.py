@@ -2,8 +2,8 @@
 
 White space means the six characters space, tab, LF, VT, FF and CR (Java's
 ``\\s``).  Trimming removes every character from U+0000 to U+0020 at both ends,
-as Java's ``String.trim`` does.  Upper-casing is Spark's ``upper``, which applies
-full, locale-free Unicode case mapping (``ß`` becomes ``SS``, ``ﬁ`` becomes ``FI``).
+as Java's ``String.trim`` does.  Upper-casing applies full, locale-free
+Unicode case mapping (``ß`` becomes ``SS``, ``ﬁ`` becomes ``FI``).
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 # A run of the six white space characters: space, tab, LF, VT, FF, CR.
 WHITESPACE_RUN = r"[ \t\n\x0B\f\r]+"
-# Characters U+0000 to U+0020 at the start or the end of a string.
-EDGE_BLANKS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# The characters that trimming removes at the start and the end of a string.
+EDGE_BLANKS = "".join(map(chr, range(0x21)))
 # Line terminators other than LF and CR; a pattern dot does not cross them.
 LINE_TERMINATORS = "[\\u0085\\u2028\\u2029]"
 
@@ -28,17 +28,26 @@ MAX_LENGTH = 100
 
 def trim_blanks(v: Column) -> Column:
     """Remove characters U+0000 to U+0020 from both ends."""
-    return F.regexp_replace(v, EDGE_BLANKS, "")
+    return F.btrim(v, F.lit(EDGE_BLANKS))
+
+
+def upper(v: Column) -> Column:
+    """Upper-case by the Unicode rules whatever the locale of the JVM.
+
+    ``i`` and ``j`` are the letters that some locales map in a way of their own, so they
+    are mapped first.
+    """
+    return F.upper(F.translate(v, "ij", "IJ"))
 
 
 def normalize(v: Column) -> Column:
     """Collapse white space runs to one space, trim both ends, upper-case."""
-    return F.upper(trim_blanks(F.regexp_replace(v, WHITESPACE_RUN, " ")))
+    return upper(trim_blanks(F.regexp_replace(v, WHITESPACE_RUN, " ")))
 
 
 def compact(v: Column) -> Column:
     """Trim both ends, delete every white space character, upper-case."""
-    return F.upper(F.regexp_replace(trim_blanks(v), WHITESPACE_RUN, ""))
+    return upper(F.regexp_replace(trim_blanks(v), WHITESPACE_RUN, ""))
 
 
 def utf16_length(v: Column) -> Column:

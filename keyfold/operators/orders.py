@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions import exact, exact_sum, exact_to_double, field, field_count
+from keyfold.functions import field, field_count
 from keyfold.functions import java_text, parse_number, split_fields, with_column_once
 
 # Amount above which an order is large, before tax.
@@ -104,26 +104,21 @@ def taxed_orders(large: DataFrame) -> DataFrame:
 
 
 def totals(taxed_df: DataFrame, key: str) -> DataFrame:
-    """Per ``key``: n orders, exact total of taxed amounts, total as text.
+    """Per ``key``: n orders, total of taxed amounts, total as text.
 
     Partial aggregation runs before the shuffle by key, which absorbs a customer
     placing a large share of the orders.
     """
     summed = taxed_df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), exact_sum(F.col("taxed")).alias("_total")
+        F.count(F.lit(1)).alias("n"), F.sum("taxed").alias("_total")
     )
-    return with_total_text(summed.select(key, "n", exact_to_double(F.col("_total")).alias("total")))
+    return with_total_text(summed.select(key, "n", F.col("_total").alias("total")))
 
 
 def with_total_text(df: DataFrame) -> DataFrame:
     return df.withColumn("total_text", java_text(F.col("total")))
 
 
-def taxed_exact(taxed_df: DataFrame) -> DataFrame:
-    """The taxed orders with the taxed amount as the decimal that exact sums add."""
-    return taxed_df.withColumn("taxed_exact", exact(F.col("taxed")))
-
-
 def stage_counts(classified_distinct: DataFrame, threshold: float = LARGE_ORDER) -> DataFrame:
     """One row of record counts per stage of the order-totals job.
 

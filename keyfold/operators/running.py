@@ -21,7 +21,6 @@ inside each map task before the shuffle, so a record delivered many times
 crosses the network at most once per map task.  The distinct records are then
 hash-partitioned once by (key, bucket); the per-bucket aggregate, the join with
 the earlier-bucket totals and the inner window all reuse that partitioning.
-Sums are exact decimals, so the result does not depend on the bucketing.
 
 The same bucketing gives every record the key's record just before it
 (:func:`with_previous`), the other per-key question asked in arrival order.
@@ -34,7 +33,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 # Records per seq bucket aimed at; a bucket is one sort in one task.
 ROWS_PER_BUCKET = 1 << 20
@@ -86,15 +84,9 @@ def _with_key_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, li
     return df, key_cols
 
 
-def _plus(a: Column, b: Column, scale: int) -> Column:
-    """Exact ``a + b`` of decimals as decimal(38, ``scale``); a null term counts as nothing.
-
-    Both terms are narrowed to 37 digits first: the sum of two 38-digit decimals
-    would otherwise be typed with one digit of scale less, rounding it.
-    """
-    a, b = a.cast(DecimalType(37, scale)), b.cast(DecimalType(37, scale))
-    total = F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
-    return total.cast(DecimalType(38, scale))
+def _plus(a: Column, b: Column) -> Column:
+    """``a + b``, where a null term counts as nothing."""
+    return F.coalesce(a + b, a, b)
 
 
 def _bucketed(
@@ -121,11 +113,6 @@ def _bucketed(
     return prepared.repartition(*key_cols, "_bucket"), key_cols
 
 
-def _scale(df: DataFrame, column: str) -> int:
-    """Scale of a decimal column; a sum keeps it, so separate runs share one type."""
-    return df.schema[column].dataType.scale
-
-
 def running_totals(
     records: DataFrame,
     keys: Sequence[str],
@@ -136,10 +123,10 @@ def running_totals(
     distinct: bool = True,
     initial: DataFrame | None = None,
 ) -> DataFrame:
-    """Add a running count and running exact sums per key, in ``order`` order.
+    """Add a running count and running sums per key, in ``order`` order.
 
     ``records`` holds one row per delivered record (copies of a ``seq`` are
-    dropped when ``distinct``).  ``sums`` maps an output name to a decimal column
+    dropped when ``distinct``).  ``sums`` maps an output name to a number column
     of ``records``; each output is the sum of that column over the key's records
     up to and including the current one.  Keys may be null; a null key is a key.
 
@@ -175,8 +162,8 @@ def running_totals(
             {
                 "_pn": F.col("_pn") + F.coalesce(F.col("_in"), F.lit(0)),
                 **{
-                    f"_ps_{n}": _plus(F.col(f"_ps_{n}"), F.col(f"_is_{n}"), _scale(records, c))
-                    for n, c in sums.items()
+                    f"_ps_{n}": _plus(F.col(f"_ps_{n}"), F.col(f"_is_{n}"))
+                    for n in sums
                 },
             }
         ).drop("_in", *[f"_is_{name}" for name in sums])
@@ -187,7 +174,7 @@ def running_totals(
     outputs = {count_name: F.col("_pn") + F.count(F.lit(1)).over(inner)}
     for name, c in sums.items():
         within = F.sum(c).over(inner)
-        outputs[name] = _plus(F.col(f"_ps_{name}"), within, _scale(records, c))
+        outputs[name] = _plus(F.col(f"_ps_{name}"), within)
     helper = [*group, "_pn", *[f"_ps_{name}" for name in sums]]
     return joined.withColumns(outputs).drop(*helper)
 

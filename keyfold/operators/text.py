@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from keyfold.functions import compact, has_blocked_word, has_repeated_x, is_blank, is_too_long
 from keyfold.functions import normalize, with_column_once
-from keyfold.functions.text import BLOCKED_WORDS, MAX_LENGTH
+from keyfold.functions.text import BLOCKED_WORDS, MAX_LENGTH, upper
 
 CLEAN = "clean"
 DEAD_LETTER = "dead_letter"
@@ -38,7 +38,7 @@ LOSSLESS = "lossless"
 
 def uppercase(feed: DataFrame) -> DataFrame:
     """seq, key, value upper-cased; nothing trimmed, null stays null."""
-    return feed.select("seq", "key", F.upper("value").alias("value"))
+    return feed.select("seq", "key", upper(F.col("value")).alias("value"))
 
 
 def normalized(feed: DataFrame) -> DataFrame:

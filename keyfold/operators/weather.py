@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyfold.functions import exact_sum, exact_to_double, field, field_count, java_text
+from keyfold.functions import field, field_count, java_text
 from keyfold.functions import parse_number, split_fields, with_column_once
 
 # Temperature, in °C, from which a reading is hot.
@@ -142,26 +142,26 @@ def hot_readings_or_fail(classified: DataFrame) -> DataFrame:
     return classified.filter("hot").select("seq", "station", "temp_c", humidity.alias("humidity"))
 
 
-def station_sums_exact(accepted: DataFrame) -> DataFrame:
-    """Per-station count and exact decimal sums of temperature and humidity.
+def station_totals(accepted: DataFrame) -> DataFrame:
+    """Per-station count and sums of temperature and humidity.
 
     Partial aggregation runs before the shuffle by station, so a station with a
     large share of the readings costs one row per map task in the exchange.
     """
     return accepted.groupBy("station").agg(
         F.count(F.lit(1)).alias("n"),
-        exact_sum(F.col("temp_c")).alias("temp_sum_exact"),
-        exact_sum(F.col("humidity")).alias("humidity_sum_exact"),
+        F.sum("temp_c").alias("temp_total"),
+        F.sum("humidity").alias("humidity_total"),
     )
 
 
-def station_sums(sums_exact: DataFrame) -> DataFrame:
+def station_sums(totals: DataFrame) -> DataFrame:
     """Per-station sums as doubles: station, n, temp_sum_c, humidity_sum."""
-    return sums_exact.select(
+    return totals.select(
         "station",
         "n",
-        exact_to_double(F.col("temp_sum_exact")).alias("temp_sum_c"),
-        exact_to_double(F.col("humidity_sum_exact")).alias("humidity_sum"),
+        F.col("temp_total").alias("temp_sum_c"),
+        F.col("humidity_total").alias("humidity_sum"),
     )
 
 

@@ -36,23 +36,12 @@ def is_number(x: str) -> str:
     return f"({number(x)} IS NOT NULL)"
 
 
-def exact(x: str) -> str:
-    """A double as the decimal of its shortest text, rounded half away from zero to 9 places.
+def total(x: str) -> str:
+    return f"SUM({x})"
 
-    Going through the text matters: DuckDB's direct double-to-decimal cast is
-    off in the ninth place for values of about 1e7 and up.
-    """
-    return f"CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,9))"
 
-
-def exact_sum(x: str) -> str:
-    """Exact sum of doubles over values rounded to 9 places, read back as a double."""
-    return f"CAST(CAST(SUM({exact(x)}) AS VARCHAR) AS DOUBLE)"
-
-
-def exact_running_sum(x: str, partition: str, order: str = "seq") -> str:
-    window = f"OVER (PARTITION BY {partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
-    return f"CAST(CAST(SUM({exact(x)}) {window} AS VARCHAR) AS DOUBLE)"
+def running_sum(x: str, partition: str, order: str = "seq") -> str:
+    return f"SUM({x}) OVER (PARTITION BY {partition} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
 
 
 def java_text(x: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from keyfold.plans.duckdb_fragments import exact_running_sum, exact_sum, fields, java_text, number
+from keyfold.plans.duckdb_fragments import running_sum, total, fields, java_text, number
 
 # One row per record with its parsed fields, reason and large-order tax.
 _ORDERS = f"""
@@ -24,7 +24,7 @@ taxed AS (SELECT *, customer || '-' || {java_text('taxed')} AS label FROM large)
 def _totals(key: str) -> str:
     return f"""
 WITH {_ORDERS},
-summed AS (SELECT {key}, count(*) AS n, {exact_sum('taxed')} AS total FROM taxed GROUP BY {key})
+summed AS (SELECT {key}, count(*) AS n, {total('taxed')} AS total FROM taxed GROUP BY {key})
 SELECT {key}, n, total, {java_text('total')} AS total_text FROM summed
 """
 
@@ -35,7 +35,7 @@ WITH {_ORDERS},
 running AS (
   SELECT seq, {key},
          count(*) OVER (PARTITION BY {key} ORDER BY seq ROWS UNBOUNDED PRECEDING) AS n,
-         {exact_running_sum('taxed', key)} AS total
+         {running_sum('taxed', key)} AS total
   FROM taxed)
 SELECT seq, {key}, n, total, {java_text('total')} AS total_text FROM running
 """

@@ -60,7 +60,7 @@ def _write_routes(routed: DataFrame, out: str) -> DataFrame:
     """Write the clean and dead-letter tables as ``<out>/route=clean`` and
     ``<out>/route=dead_letter`` in one pass, and return both read back."""
     routed.write.mode("errorifexists").partitionBy("route").parquet(out)
-    back = routed.sparkSession.read.parquet(out)
+    back = routed.sparkSession.read.schema(routed.schema).parquet(out)
     return back.select("seq", "key", "route", "text")
 
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions import exact, exact_to_double
 from keyfold.operators import weather as W
 from keyfold.operators.running import plan_buckets, running_totals
 from keyfold.sources.feeds import WEATHER_FEED, distinct_records, read_feed
@@ -60,7 +59,7 @@ def weather_fahrenheit(spark: SparkSession, source: str) -> DataFrame:
 def station_sums(spark: SparkSession, source: str) -> DataFrame:
     """Per-station count and sums of temperature and humidity over accepted readings."""
     accepted = distinct_records(W.accepted_readings(_classified(spark, source)))
-    return W.station_sums(W.station_sums_exact(accepted))
+    return W.station_sums(W.station_totals(accepted))
 
 
 def run_station_averages(
@@ -85,7 +84,7 @@ def run_station_averages(
         accepted = distinct_records(W.accepted_readings(classified))
     else:
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
-    stations = W.averages(W.station_sums(W.station_sums_exact(accepted)))
+    stations = W.averages(W.station_sums(W.station_totals(accepted)))
     table = KeyedTable(f"{out}/stations", key=["station"])
     table.upsert(stations, batch_id=0)
     return table.current(spark, columns=["station", "n", "temp_avg_f", "humidity_avg", "report"])
@@ -110,14 +109,14 @@ def station_history(spark: SparkSession, source: str) -> DataFrame:
     accepted = W.accepted_readings(W.classify_readings(feed)).select(
         "seq",
         "station",
-        exact(F.col("temp_c")).alias("temp_exact"),
-        exact(F.col("humidity")).alias("humidity_exact"),
+        F.col("temp_c").alias("temp"),
+        F.col("humidity").alias("humidity"),
     )
     running = running_totals(
         accepted,
         keys=["station"],
         buckets=buckets,
-        sums={"temp_sum_exact": "temp_exact", "humidity_sum_exact": "humidity_exact"},
+        sums={"temp_total": "temp", "humidity_total": "humidity"},
     )
     return W.averages(_history_sums(running), "seq")
 
@@ -127,8 +126,8 @@ def _history_sums(running: DataFrame) -> DataFrame:
         "seq",
         "station",
         "n",
-        exact_to_double(F.col("temp_sum_exact")).alias("temp_sum_c"),
-        exact_to_double(F.col("humidity_sum_exact")).alias("humidity_sum"),
+        F.col("temp_total").alias("temp_sum_c"),
+        F.col("humidity_total").alias("humidity_sum"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from keyfold.plans.duckdb_fragments import exact_running_sum, exact_sum, fields, java_text, number
+from keyfold.plans.duckdb_fragments import running_sum, total, fields, java_text, number
 
 # One row per record with its parsed fields and stage flags.
 _CLASSIFIED = f"""
@@ -35,8 +35,8 @@ def _averages(accepted_flag: str) -> str:
     return f"""
 WITH {_CLASSIFIED},
 sums AS (
-  SELECT station, count(*) AS n, {exact_sum('temp_c')} AS temp_sum_c,
-         {exact_sum('humidity')} AS humidity_sum
+  SELECT station, count(*) AS n, {total('temp_c')} AS temp_sum_c,
+         {total('humidity')} AS humidity_sum
   FROM classified WHERE {accepted_flag} GROUP BY station),
 means AS (
   SELECT station, n, temp_sum_c / n * 9.0 / 5.0 + 32.0 AS temp_avg_f,
@@ -75,8 +75,8 @@ FROM converted
 
 STATION_SUMS_SQL = f"""
 WITH {_CLASSIFIED}
-SELECT station, count(*) AS n, {exact_sum('temp_c')} AS temp_sum_c,
-       {exact_sum('humidity')} AS humidity_sum
+SELECT station, count(*) AS n, {total('temp_c')} AS temp_sum_c,
+       {total('humidity')} AS humidity_sum
 FROM classified WHERE accepted GROUP BY station
 """
 
@@ -89,8 +89,8 @@ WITH {_CLASSIFIED},
 running AS (
   SELECT seq, station,
          count(*) OVER (PARTITION BY station ORDER BY seq ROWS UNBOUNDED PRECEDING) AS n,
-         {exact_running_sum('temp_c', 'station')} AS temp_sum_c,
-         {exact_running_sum('humidity', 'station')} AS humidity_sum
+         {running_sum('temp_c', 'station')} AS temp_sum_c,
+         {running_sum('humidity', 'station')} AS humidity_sum
   FROM classified WHERE accepted),
 means AS (
   SELECT seq, station, n, temp_sum_c / n * 9.0 / 5.0 + 32.0 AS temp_avg_f,

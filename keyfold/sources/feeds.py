@@ -32,9 +32,6 @@ ORDER_FEED = "order_feed"
 CLICK_FEED = "click_feed"
 COUNT_CHANGELOG = "count_changelog"
 
-# Session setting that bounds streaming deduplication state by an event-time delay.
-DEDUP_WITHIN_KEY = "keyfold.streaming.dedupWithin"
-
 
 def feed_path(folder: str, name: str) -> str:
     """Glob that matches ``<folder>/<name>.parquet`` whether it is a file or a folder.
@@ -81,18 +78,8 @@ def distinct_records(df: DataFrame) -> DataFrame:
 def distinct_records_stream(df: DataFrame) -> DataFrame:
     """One row per record of a streaming DataFrame: later copies of a ``seq`` are dropped.
 
-    By default the state keeps every ``seq`` seen (8 bytes of key per record)
-    and is checkpointed, so a copy arriving in any later micro-batch, or after a
-    restart, is still recognised.
-
-    Setting ``keyfold.streaming.dedupWithin`` on the session (for example to
-    ``"48 hours"``) bounds that state instead: a ``seq`` is forgotten once the
-    event-time watermark on ``ts`` has passed it by that delay.  Copies share
-    ``ts`` with their original, so they are still dropped, but records arriving
-    later than the delay behind the newest ``ts`` are dropped too; the delay must
-    exceed the feed's lateness.
+    The state keeps every ``seq`` seen (8 bytes of key per record) and is checkpointed,
+    so a copy arriving in any later micro-batch, or after a restart, is still
+    recognised, and no record is ever too late.
     """
-    within = df.sparkSession.conf.get(DEDUP_WITHIN_KEY, None)
-    if within:
-        return df.withWatermark("ts", within).dropDuplicatesWithinWatermark(["seq"])
     return df.dropDuplicates(["seq"])

@@ -15,7 +15,6 @@ not the size of the table.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,16 +25,16 @@ DELETED_COLUMN = "deleted"
 COMMIT_MARKER = "_SUCCESS"
 
 
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The path as Hadoop sees it, and its file system (local, HDFS, object store)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
-    except Exception:
-        local = path[len("file:") :] if path.startswith("file:") else path
-        return os.path.exists(local)
+    """Whether ``path`` exists; any other trouble with the storage is raised."""
+    hadoop_path, fs = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -171,26 +170,18 @@ class KeyedTable:
         return table.select(*keep)
 
     def compact(self, spark: SparkSession, batch_id: int) -> bool:
-        """Write the table as of ``batch_id`` as a snapshot (skipped when committed)."""
-        latest = self._latest(spark, as_of=batch_id)
-        if DELETED_COLUMN in latest.columns:
-            latest = latest.filter(~F.col(DELETED_COLUMN))
-        return self.snapshots.write(latest, batch_id)
+        """Write the latest updates as of ``batch_id`` as a snapshot (skipped when committed).
+
+        Deletes are kept, so an older update that arrives again does not bring a key back.
+        """
+        return self.snapshots.write(self._latest(spark, as_of=batch_id), batch_id)
 
 
 def committed_batches(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the committed ``batch_id=<n>`` folders under ``path``."""
     prefix = f"{BATCH_COLUMN}="
-    try:
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(path)
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(root)]
-    except Exception:
-        local = path[len("file:") :] if path.startswith("file:") else path
-        names = os.listdir(local) if os.path.isdir(local) else []
+    root, fs = _file_system(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
     out = []
     for name in names:
         if name.startswith(prefix) and path_exists(spark, f"{path}/{name}/{COMMIT_MARKER}"):

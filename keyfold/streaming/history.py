@@ -1,6 +1,6 @@
 """Per-record running totals of a stream, one micro-batch at a time.
 
-A history row is a key's running count and exact sums after one record.  Each
+A history row is a key's running count and sums after one record.  Each
 micro-batch is handed to :func:`~keyfold.operators.running.running_totals`, the
 batch operator that cuts hot keys into ``seq`` buckets, starting from every
 key's totals as they stood after the previous micro-batch.  So no key's records
@@ -63,7 +63,7 @@ def earlier_state(
 class RunningHistory:
     """Running count and sums per key over a stream, kept exactly once.
 
-    ``sums`` maps an output name to a decimal column of the stream, as for
+    ``sums`` maps an output name to a number column of the stream, as for
     ``running_totals``.  ``finish`` turns the running rows (order column, keys,
     count and sums) into the rows to store; it must keep those columns.
     """

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions import exact_sum, exact_to_double
 from keyfold.operators import orders as O
 from keyfold.sources.feeds import ORDER_FEED, distinct_records_stream, read_feed_stream
 from keyfold.sources.sinks import KeyedTable
@@ -39,12 +38,12 @@ def run_order_totals_stream(
 
     taxed = O.taxed_orders(O.large_orders(O.order_lines(classified)))
     summed = taxed.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), exact_sum(F.col("taxed")).alias("total_exact")
+        F.count(F.lit(1)).alias("n"), F.sum("taxed").alias("running_total")
     )
     table = KeyedTable(f"{out}/totals", key=[key], compact_every=COMPACT_EVERY)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.select(key, "n", exact_to_double(F.col("total_exact")).alias("total"))
+        totals = batch.select(key, "n", F.col("running_total").alias("total"))
         table.upsert(O.with_total_text(totals), batch_id)
 
     try:
@@ -79,14 +78,14 @@ def run_order_history_stream(
     """
     records = distinct_records_stream(read_feed_stream(spark, source, ORDER_FEED, max_files))
     taxed = O.taxed_orders(O.large_orders(O.order_lines(O.classify_orders(records))))
-    orders = O.taxed_exact(taxed).select("seq", key, "taxed_exact")
+    orders = taxed.select("seq", key, "taxed")
 
     def finish(running: DataFrame) -> DataFrame:
-        total = exact_to_double(F.col("total_exact")).alias("total")
-        return O.with_total_text(running.select("seq", key, "n", "total_exact", total))
+        total = F.col("running_total").alias("total")
+        return O.with_total_text(running.select("seq", key, "n", "running_total", total))
 
     history = RunningHistory(
-        f"{out}/history", keys=[key], sums={"total_exact": "taxed_exact"}, finish=finish
+        f"{out}/history", keys=[key], sums={"running_total": "taxed"}, finish=finish
     )
     run_each_batch(orders, history.extend, checkpoint(out, "history"))
     columns = ["seq", key, *TOTAL_COLUMNS]

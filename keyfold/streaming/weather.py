@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.functions import exact, exact_to_double
 from keyfold.operators import weather as W
 from keyfold.sources.feeds import WEATHER_FEED, distinct_records_stream, read_feed_stream
 from keyfold.sources.sinks import KeyedTable
@@ -110,7 +109,7 @@ def run_station_averages_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(W.averages(W.station_sums(batch)), batch_id)
 
-    sums = W.station_sums_exact(W.accepted_readings(classified))
+    sums = W.station_totals(W.accepted_readings(classified))
     try:
         run_each_batch(sums, upsert, checkpoint(out, "stations"), output_mode="update")
     finally:
@@ -130,7 +129,7 @@ def run_station_history_stream(
 ) -> DataFrame:
     """Append one row per accepted reading with its station's running averages.
 
-    The running count and exact sums carry over between micro-batches through
+    The running count and sums carry over between micro-batches through
     the keyed totals table of :class:`RunningHistory`, so a restart continues
     them; within a micro-batch a hot station is cut into ``seq`` buckets.
     """
@@ -138,8 +137,8 @@ def run_station_history_stream(
     typed = accepted.select(
         "seq",
         "station",
-        exact(F.col("temp_c")).alias("temp_exact"),
-        exact(F.col("humidity")).alias("humidity_exact"),
+        F.col("temp_c").alias("temp"),
+        F.col("humidity").alias("humidity"),
     )
 
     def finish(running: DataFrame) -> DataFrame:
@@ -147,17 +146,17 @@ def run_station_history_stream(
             "seq",
             "station",
             "n",
-            "temp_sum_exact",
-            "humidity_sum_exact",
-            exact_to_double(F.col("temp_sum_exact")).alias("temp_sum_c"),
-            exact_to_double(F.col("humidity_sum_exact")).alias("humidity_sum"),
+            "temp_total",
+            "humidity_total",
+            F.col("temp_total").alias("temp_sum_c"),
+            F.col("humidity_total").alias("humidity_sum"),
         )
-        return W.averages(sums, "seq", "temp_sum_exact", "humidity_sum_exact")
+        return W.averages(sums, "seq", "temp_total", "humidity_total")
 
     history = RunningHistory(
         f"{out}/history",
         keys=["station"],
-        sums={"temp_sum_exact": "temp_exact", "humidity_sum_exact": "humidity_exact"},
+        sums={"temp_total": "temp", "humidity_total": "humidity"},
         finish=finish,
     )
     run_each_batch(typed, history.extend, checkpoint(out, "history"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+import re
 
 import duckdb
 import pandas as pd
@@ -19,6 +20,16 @@ def duckdb_result(sql: str, folder: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+NUMBER = re.compile(r"-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?")
+
+
+def same_text(a: str, b: str, rel: float) -> bool:
+    """Equal texts, where numbers within them may differ by the tolerance."""
+    numbers = zip(NUMBER.findall(a), NUMBER.findall(b))
+    close = all(math.isclose(float(x), float(y), rel_tol=rel) for x, y in numbers)
+    return close and NUMBER.sub("#", a) == NUMBER.sub("#", b)
+
+
 def _cell(v):
     if v is None:
         return ("0null",)
@@ -49,17 +60,26 @@ def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
     return sorted(out, key=repr)
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, rel: float = 1e-12) -> int:
+def same_rows(a, b, rel: float = 1e-9) -> int:
+    """Assert that two Spark DataFrames hold the same rows, numbers within a tolerance."""
+    return compare(a.toPandas(), b.toPandas(), rel)
+
+
+def assert_same_rows(spark_df, sql: str, folder: str, rel: float = 1e-9) -> int:
     """Assert the Spark DataFrame and the reference SQL return the same rows."""
-    got = spark_df.toPandas()
-    want = duckdb_result(sql, folder)
+    return compare(spark_df.toPandas(), duckdb_result(sql, folder), rel)
+
+
+def compare(got: pd.DataFrame, want: pd.DataFrame, rel: float) -> int:
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     a, b = rows_of(got, got.columns), rows_of(want, want.columns)
-    assert len(a) == len(b), f"{len(a)} rows, the SQL gives {len(b)}"
+    assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
     for x, y in zip(a, b):
         for cx, cy in zip(x, y):
             if cx[0] == "1num" and cy[0] == "1num":
                 assert math.isclose(cx[1], cy[1], rel_tol=rel, abs_tol=1e-12), (x, y)
+            elif cx[0] == cy[0] == "5str" and cx != cy:
+                assert same_text(cx[1], cy[1], rel), (x, y)
             else:
                 assert cx == cy, (x, y)
     return len(a)

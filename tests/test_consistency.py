@@ -16,6 +16,7 @@ from keyfold.plans import clicks as C
 from keyfold.plans import orders as O
 from keyfold.plans import weather as W
 from tests.conftest import data_root
+from tests.sql_compare import same_rows
 
 
 def last_per_key(history, key, columns):
@@ -23,11 +24,6 @@ def last_per_key(history, key, columns):
     return history.groupBy(key).agg(F.max_by(carried, "seq").alias("_l")).select(key, "_l.*")
 
 
-def same_rows(a, b):
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def source(request):
     return os.path.join(data_root(), request.param)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from keyfold.functions import exact_to_double
 from keyfold.operators import clicks as C
 from keyfold.operators import orders as O
 from keyfold.operators.running import Buckets, running_totals
@@ -74,7 +73,7 @@ def test_running_totals_match_brute_force_for_every_bucket_width(spark):
     values = [f"{rnd.randint(-50, 500) / 4}" for _ in range(300)]
     rows = list(zip(seqs, keys, values)) + [(seqs[0], keys[0], values[0])] * 3
     df = feed(spark, [r[2] for r in rows], keys=[r[1] for r in rows], seqs=[r[0] for r in rows])
-    typed = df.selectExpr("seq", "key", "cast(cast(value as double) as decimal(38,9)) as v")
+    typed = df.selectExpr("seq", "key", "cast(value as double) as v")
     want = {}
     totals = {}
     for s, k, v in sorted(set(rows)):
@@ -90,7 +89,7 @@ def test_running_totals_match_brute_force_for_every_bucket_width(spark):
         )
         result = {
             r["seq"]: (r["n"], r["t"])
-            for r in got.select("seq", "n", exact_to_double(got["total"]).alias("t")).collect()
+            for r in got.select("seq", "n", got["total"].alias("t")).collect()
         }
         assert result.keys() == want.keys()
         for s, (n, t) in want.items():

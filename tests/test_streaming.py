@@ -25,6 +25,7 @@ from keyfold.streaming import orders as SO
 from keyfold.streaming import text as ST
 from keyfold.streaming import weather as SW
 from tests.conftest import data_root
+from tests.sql_compare import same_rows
 
 FEEDS = ["weather_feed", "text_feed", "order_feed", "click_feed", "count_changelog"]
 
@@ -51,11 +52,6 @@ def staged():
     return folder
 
 
-def same_rows(a, b):
-    assert a.count() == b.count()
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
 def out_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
@@ -245,10 +241,10 @@ def test_compacted_table_reads_the_same(spark):
     assert as_of_2 == {"u1", "u3"}
 
 
-def test_bounded_deduplication_keeps_every_record(spark, staged):
-    spark.conf.set("keyfold.streaming.dedupWithin", "400 days")
-    try:
-        relayed = SW.run_weather_relay_stream(spark, staged, out_dir(), max_files=1)
-    finally:
-        spark.conf.unset("keyfold.streaming.dedupWithin")
-    same_rows(relayed, PW.weather_relay(spark, staged))
+def test_copy_of_an_old_update_does_not_undo_a_delete(spark):
+    table = KeyedTable(f"{out_dir()}/table", key=["user"], version="seq", compact_every=1)
+    schema = "user string, clicks long, seq long, deleted boolean"
+    # Made-up updates: u1 is set, deleted and then its first update arrives again.
+    for batch_id, row in enumerate([("u1", 1, 1, False), ("u1", None, 5, True), ("u1", 1, 1, False)]):
+        table.upsert(spark.createDataFrame([row], schema), batch_id)
+    assert table.current(spark, ["user"]).count() == 0

@@ -56,7 +56,7 @@ def test_station_kept_exactly_as_written(spark):
 def test_readme_example_end_to_end(spark):
     values = ["Station1,25.3,60", "Station2,35.0,50", "Station2,40.0,45", "Station1,32.0,70"]
     accepted = W.accepted_readings(W.classify_readings(feed(spark, values)))
-    out = {r["station"]: r for r in W.averages(W.station_sums(W.station_sums_exact(accepted))).collect()}
+    out = {r["station"]: r for r in W.averages(W.station_sums(W.station_totals(accepted))).collect()}
     assert out["Station2"]["temp_avg_f"] == 99.5 and out["Station2"]["humidity_avg"] == 47.5
     assert out["Station1"]["temp_avg_f"] == pytest.approx(89.6)
     assert out["Station1"]["humidity_avg"] == 70.0
@@ -75,7 +75,7 @@ def test_copies_count_once(spark):
     # Made-up records: seq 1 is delivered three times.
     records = feed(spark, ["S,40,50", "S,40,50", "S,40,50", "S,30,70"], seqs=[1, 1, 1, 2])
     accepted = distinct_records(W.accepted_readings(W.classify_readings(records)))
-    (row,) = W.station_sums(W.station_sums_exact(accepted)).collect()
+    (row,) = W.station_sums(W.station_totals(accepted)).collect()
     assert (row["n"], row["temp_sum_c"], row["humidity_sum"]) == (2, 70.0, 120.0)
 
 
