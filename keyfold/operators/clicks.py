@@ -11,7 +11,7 @@ user once per update, so totals are taken over that table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyfold.functions import trim_blanks
@@ -19,6 +19,9 @@ from keyfold.functions import trim_blanks
 # A decimal integer, padded with characters U+0000 to U+0020 on either side.
 INTEGER_PATTERN = r"\A[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*\z"
 
+# Longest pause between two clicks of one visit.
+SESSION_GAP_MINUTES = 30
+
 
 def parse_count(value: Column) -> Column:
     """The integer a changelog value sets, or null for a delete."""
@@ -30,6 +33,29 @@ def clicks_per_user(records: DataFrame) -> DataFrame:
     return records.groupBy(F.col("key").alias("user")).agg(F.count(F.lit(1)).alias("clicks"))
 
 
+def click_sessions(records: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """user, started, ended, clicks of each visit, from one row per click (seq, ts, key).
+
+    A click more than ``gap_minutes`` after the user's click before it starts a new visit.
+    Clicks within one time slot of that length are always of one visit, so they are first
+    combined per user and slot.  Only the slots are put in order, and a user has at most
+    one for every ``gap_minutes`` of history, however many clicks the user makes.
+    """
+    gap = F.lit(gap_minutes * 60_000_000).cast("long")
+    at = F.unix_micros("ts")
+    slots = records.groupBy(F.col("key").alias("user"), (at - F.pmod(at, gap)).alias("slot")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("clicks")
+    )
+    in_time = Window.partitionBy("user").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_time))
+    visits = slots.withColumn("opens", (pause > gap).cast("int")).withColumn(
+        "visit", F.coalesce(F.sum("opens").over(in_time), F.lit(0))
+    )
+    return visits.groupBy("user", "visit").agg(
+        F.min("first").alias("started"), F.max("last").alias("ended"), F.sum("clicks").alias("clicks")
+    ).drop("visit")
+
+
 def clicks_total(records: DataFrame) -> DataFrame:
     """One row: the number of records (0 on empty input)."""
     return records.agg(F.count(F.lit(1)).alias("clicks"))

@@ -14,6 +14,8 @@ amount, never a number read back from the label.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,14 +92,14 @@ def large_orders(lines: DataFrame, threshold: float = LARGE_ORDER) -> DataFrame:
     return lines.filter(F.col("amount") > F.lit(threshold))
 
 
-def taxed(amount):
+def taxed(amount, rate: float = TAX_RATE):
     """Amount plus tax, the product computed first, in double precision."""
-    return amount + F.lit(TAX_RATE) * amount
+    return amount + F.lit(rate) * amount
 
 
-def taxed_orders(large: DataFrame) -> DataFrame:
+def taxed_orders(large: DataFrame, rate: float = TAX_RATE) -> DataFrame:
     """seq, customer, amount, taxed, label (``customer-taxed``)."""
-    with_tax = large.withColumn("taxed", taxed(F.col("amount")))
+    with_tax = large.withColumn("taxed", taxed(F.col("amount"), rate))
     return with_tax.withColumn(
         "label", F.concat(F.col("customer"), F.lit("-"), java_text(F.col("taxed")))
     ).select("seq", "customer", "amount", "taxed", "label")
@@ -119,6 +121,59 @@ def with_total_text(df: DataFrame) -> DataFrame:
     return df.withColumn("total_text", java_text(F.col("total")))
 
 
+def tax_scenarios(
+    lines: DataFrame, minimums: Sequence[float], tax_rates: Sequence[float]
+) -> DataFrame:
+    """Orders, customers, tax and total for each pair of minimum amount and tax rate.
+
+    ``lines`` holds one row per order.  Orders above each minimum are first summed per
+    customer, which also counts the customers without keeping a set of them; a pair that
+    no order meets has zeros.
+    """
+    spark = lines.sparkSession
+    minimum = F.explode(F.array(*[F.lit(float(m)) for m in minimums]))
+    above = lines.select("customer", "amount", minimum.alias("min_amount")).filter(
+        F.col("amount") > F.col("min_amount")
+    )
+    per_customer = above.groupBy("min_amount", "customer").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("amount")
+    )
+    sums = per_customer.groupBy("min_amount").agg(
+        F.sum("orders").alias("orders"),
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("amount").alias("amount"),
+    )
+    pairs = [(float(m), float(r)) for m in minimums for r in tax_rates]
+    scenarios = spark.createDataFrame(pairs, "min_amount double, tax_rate double")
+    amount = F.coalesce("amount", F.lit(0.0))
+    return scenarios.join(sums, "min_amount", "left").select(
+        "min_amount",
+        "tax_rate",
+        F.coalesce("orders", F.lit(0)).alias("orders"),
+        F.coalesce("customers", F.lit(0)).alias("customers"),
+        (F.col("tax_rate") * amount).alias("tax"),
+        (amount + F.col("tax_rate") * amount).alias("total"),
+    )
+
+
+def reconciled_totals(records: DataFrame) -> DataFrame:
+    """Totals per customer with orders that the producer sent twice set apart.
+
+    ``records`` holds one row per large order record: seq, ts, key, value, customer, taxed.
+    Records that agree in ts, key and value are one order; all but one are retries.  They
+    are counted per order, so no list of an order's copies is ever built.
+    """
+    orders = records.groupBy("ts", "key", "value", "customer", "taxed").agg(
+        (F.count(F.lit(1)) - 1).alias("again")
+    )
+    return orders.groupBy("customer").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("taxed").alias("total"),
+        F.sum("again").alias("retries"),
+        F.sum(F.col("again") * F.col("taxed")).alias("retried_total"),
+    )
+
+
 def stage_counts(classified_distinct: DataFrame, threshold: float = LARGE_ORDER) -> DataFrame:
     """One row of record counts per stage of the order-totals job.
 

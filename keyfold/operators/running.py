@@ -5,11 +5,13 @@ key ordered by ``seq``.  A window partitioned by the key alone would sort all of
 a key's records in one task, and one key may hold a third of all rows.  The
 prefix sum is therefore taken in two levels:
 
-1. Keys with more than ``rows_per_bucket`` records are *hot*.  There are at
-   most (records / ``rows_per_bucket``) of them, so their list is broadcast.
-   A hot key's ``seq`` range is cut into buckets of a fixed width, sized from
-   the data so that a bucket holds about ``rows_per_bucket`` records; every
-   other key is a single bucket, which is small by definition.
+1. Keys with more than ``hot_over`` records are *hot*.  That threshold rises with
+   the number of records, so there are at most ``MAX_HOT_KEYS`` hot keys and their
+   list can always be broadcast.  A hot key's records are cut into buckets of
+   ``width`` consecutive ``seq`` values.  ``seq`` is a position, so a bucket never
+   holds more than ``width`` records, whether the positions form one range or, as
+   with the partitions of a topic, several ranges far apart.  Every other key is a
+   single bucket, which is small by definition.
 2. Per (key, bucket) the counts and sums are aggregated; a window over this
    table, which has about one row per key, gives per (key, bucket) the totals
    of all earlier buckets.
@@ -34,43 +36,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Records per seq bucket aimed at; a bucket is one sort in one task.
+# Positions per bucket of a hot key; a bucket is one sort in one task.
 ROWS_PER_BUCKET = 1 << 20
-# Largest hot-key list that is broadcast; beyond it the list is joined by key.
-MAX_BROADCAST_HOT_KEYS = 2_000_000
+# Most hot keys there can be, since their list is broadcast.
+MAX_HOT_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
 class Buckets:
-    """Equal-width buckets of ``seq``: bucket = (seq - origin) div width.
+    """Cut keys with more than ``hot_over`` records into ``width`` positions each."""
 
-    Only keys with more than ``rows_per_bucket`` records are cut into buckets.
-    """
-
-    origin: int
-    width: int
-    rows_per_bucket: int = ROWS_PER_BUCKET
-    records: int = 0
-
-    def max_hot_keys(self) -> int:
-        """Upper bound on keys with more than ``rows_per_bucket`` records."""
-        return self.records // max(1, self.rows_per_bucket)
+    width: int = ROWS_PER_BUCKET
+    hot_over: int = ROWS_PER_BUCKET
 
     def of(self, seq: str) -> Column:
-        """Bucket number of the long column named ``seq``."""
-        return F.expr(f"(`{seq}` - {self.origin}L) div {self.width}L")
+        """First position of the bucket that holds the long column named ``seq``."""
+        return F.col(seq) - F.pmod(F.col(seq), F.lit(self.width).cast("long"))
 
 
-def plan_buckets(seqs: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Buckets:
-    """Bucket width from the range and number of ``seq`` values (one small scan)."""
-    stats = seqs.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("seq").alias("n"))
-    row = stats.first()
-    if row is None or row["n"] == 0:
-        return Buckets(0, 1, rows_per_bucket, 0)
-    lo, hi, n = int(row["lo"]), int(row["hi"]), int(row["n"])
-    n_buckets = max(1, -(-n // max(1, rows_per_bucket)))
-    width = max(1, -(-(hi - lo + 1) // n_buckets))
-    return Buckets(lo, width, rows_per_bucket, n)
+def plan_buckets(records: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Buckets:
+    """Buckets for ``records``, whose number alone decides from where on a key is hot."""
+    return Buckets(rows_per_bucket, max(rows_per_bucket, records.count() // MAX_HOT_KEYS))
 
 
 def _with_key_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -95,18 +81,15 @@ def _bucketed(
     """Distinct records with key columns and ``_bucket``, hash-partitioned by both.
 
     Copies are dropped before anything is shuffled by key, so they combine in
-    each map task.  Keys with more than ``rows_per_bucket`` records get a
-    bucket from ``order``; all other keys are bucket 0.
+    each map task.  Hot keys get a bucket from ``order``; all other keys are bucket 0.
     """
     prepared = records.distinct() if distinct else records
     prepared, key_cols = _with_key_columns(prepared, keys)
     counts = prepared.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_records"))
-    hot = counts.filter(F.col("_records") > F.lit(buckets.rows_per_bucket)).select(
+    hot = counts.filter(F.col("_records") > F.lit(buckets.hot_over)).select(
         *key_cols, F.lit(True).alias("_hot")
     )
-    if buckets.max_hot_keys() <= MAX_BROADCAST_HOT_KEYS:
-        hot = F.broadcast(hot)
-    prepared = prepared.join(hot, on=key_cols, how="left")
+    prepared = prepared.join(F.broadcast(hot), on=key_cols, how="left")
     prepared = prepared.withColumn(
         "_bucket", F.when(F.col("_hot"), buckets.of(order)).otherwise(F.lit(0).cast("long"))
     ).drop("_hot")

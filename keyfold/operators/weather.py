@@ -142,13 +142,13 @@ def hot_readings_or_fail(classified: DataFrame) -> DataFrame:
     return classified.filter("hot").select("seq", "station", "temp_c", humidity.alias("humidity"))
 
 
-def station_totals(accepted: DataFrame) -> DataFrame:
-    """Per-station count and sums of temperature and humidity.
+def station_totals(accepted: DataFrame, *also: str) -> DataFrame:
+    """Count and sums of temperature and humidity per station (and columns ``also``).
 
     Partial aggregation runs before the shuffle by station, so a station with a
     large share of the readings costs one row per map task in the exchange.
     """
-    return accepted.groupBy("station").agg(
+    return accepted.groupBy("station", *also).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("temp_c").alias("temp_total"),
         F.sum("humidity").alias("humidity_total"),

@@ -23,6 +23,12 @@ def clicks_per_user(spark: SparkSession, source: str) -> DataFrame:
     return C.clicks_per_user(records)
 
 
+def click_sessions(spark: SparkSession, source: str) -> DataFrame:
+    """Each user's visits: clicks with no pause of more than 30 minutes between them."""
+    records = distinct_records(read_feed(spark, source, CLICK_FEED).select("seq", "ts", "key"))
+    return C.click_sessions(records)
+
+
 def clicks_total(spark: SparkSession, source: str) -> DataFrame:
     """All clicks in the click feed, one row."""
     return C.clicks_total(distinct_records(read_feed(spark, source, CLICK_FEED).select("seq")))
@@ -50,7 +56,10 @@ def run_click_count_service(spark: SparkSession, source: str, out: str) -> DataF
     """
     updates = write_table(_history(read_feed(spark, source, CLICK_FEED)), f"{out}/click_counts")
     table = KeyedTable(f"{out}/counts", key=["user"], version="seq")
-    table.upsert(updates, batch_id=0)
+    latest = updates.groupBy("user").agg(
+        F.max("clicks").alias("clicks"), F.max("seq").alias("seq")
+    )
+    table.upsert(latest, batch_id=0)
     return C.total_of(table.current(spark, columns=["user", "clicks"]))
 
 

@@ -7,6 +7,19 @@ SELECT key AS "user", count(*) AS clicks
 FROM (SELECT DISTINCT seq, key FROM click_feed) GROUP BY key
 """
 
+CLICK_SESSIONS_SQL = """
+WITH clicks AS (SELECT DISTINCT seq, ts, key FROM click_feed),
+paused AS (
+  SELECT *, ts - lag(ts) OVER (PARTITION BY key ORDER BY ts, seq) > INTERVAL 30 MINUTE AS opens
+  FROM clicks),
+numbered AS (
+  SELECT *, sum(CASE WHEN opens THEN 1 ELSE 0 END)
+              OVER (PARTITION BY key ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS visit
+  FROM paused)
+SELECT key AS "user", min(ts) AS started, max(ts) AS ended, count(*) AS clicks
+FROM numbered GROUP BY key, visit
+"""
+
 CLICKS_TOTAL_SQL = "SELECT count(DISTINCT seq) AS clicks FROM click_feed"
 
 CLICK_HISTORY_SQL = """

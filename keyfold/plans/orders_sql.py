@@ -82,3 +82,28 @@ SELECT count(*) AS records,
        count(DISTINCT label) AS labels
 FROM labelled
 """
+
+ORDER_TAX_SCENARIOS_SQL = f"""
+WITH {_ORDERS},
+scenarios AS (
+  SELECT min_amount::DOUBLE AS min_amount, tax_rate::DOUBLE AS tax_rate
+  FROM (SELECT unnest([50, 100, 200]) AS min_amount), (SELECT unnest([0.05, 0.1, 0.2]) AS tax_rate))
+SELECT min_amount, tax_rate, count(seq) AS orders, count(DISTINCT customer) AS customers,
+       coalesce(sum(tax_rate * amount), 0) AS tax,
+       coalesce(sum(amount + tax_rate * amount), 0) AS total
+FROM scenarios
+LEFT JOIN (SELECT * FROM classified WHERE reason IS NULL) ON amount > min_amount
+GROUP BY min_amount, tax_rate
+"""
+
+ORDER_TOTALS_RECONCILED_SQL = f"""
+WITH {_ORDERS},
+numbered AS (
+  SELECT seq, row_number() OVER (PARTITION BY ts, key, value ORDER BY seq) > 1 AS retry
+  FROM (SELECT DISTINCT seq, ts, key, value FROM order_feed))
+SELECT customer, count(*) FILTER (WHERE NOT retry) AS n,
+       sum(taxed) FILTER (WHERE NOT retry) AS total,
+       count(*) FILTER (WHERE retry) AS retries,
+       coalesce(sum(taxed) FILTER (WHERE retry), 0) AS retried_total
+FROM taxed JOIN numbered USING (seq) GROUP BY customer
+"""

@@ -8,7 +8,10 @@ two route partitions of one Parquet dataset.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyfold.operators import text as T
 from keyfold.sources.feeds import TEXT_FEED, distinct_records, read_feed
@@ -85,12 +88,33 @@ def text_moderation_lossless(spark: SparkSession, source: str) -> DataFrame:
     return run_text_moderation_lossless(spark, source, run_dir(spark, "text_moderation_lossless"))
 
 
+def run_dead_letter_replay(
+    spark: SparkSession, source: str, out: str, words: Sequence[str], limit: int
+) -> DataFrame:
+    """Moderate the dead letters of the lossless routing again with other settings.
+
+    Messages that are now valid go, normalised, to the clean table of ``<out>/replayed``;
+    the others stay dead letters, unchanged.
+    """
+    routed = run_text_moderation_lossless(spark, source, out)
+    letters = routed.filter(F.col("route") == F.lit(T.DEAD_LETTER))
+    again = T.rule_flags(letters.withColumnRenamed("text", "value"), words, limit)
+    return _write_routes(T.moderate_lossless(again), f"{out}/replayed")
+
+
+def dead_letter_replay(spark: SparkSession, source: str) -> DataFrame:
+    """Dead letters after ``XXX`` left the word list and the limit rose to 280."""
+    out = run_dir(spark, "dead_letter_replay")
+    return run_dead_letter_replay(spark, source, out, ("HACK", "SPAM"), 280)
+
+
 def text_route_counts(spark: SparkSession, source: str) -> DataFrame:
     """Messages per route under both routings, five rows."""
     return T.route_counts(distinct_records(T.routes(_flags(spark, source))))
 
 
 __all__ = [
+    "dead_letter_replay",
     "text_clean",
     "text_compact",
     "text_dead_letter",

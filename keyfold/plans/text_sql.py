@@ -77,3 +77,15 @@ counted AS (
 SELECT e.mode, e.route, CAST(coalesce(c.records, 0) AS BIGINT) AS records
 FROM expected e LEFT JOIN counted c ON e.mode = c.mode AND e.route = c.route
 """
+
+DEAD_LETTER_REPLAY_SQL = f"""
+WITH {_FLAGS},
+replayed AS (
+  SELECT seq, key, value, text,
+         blank OR list_has_any(string_split(text, ' '), ['HACK', 'SPAM'])
+           OR {utf16_length('text')} > 280 AS invalid
+  FROM flags WHERE blank OR blocked OR too_long)
+SELECT seq, key, CASE WHEN invalid THEN 'dead_letter' ELSE 'clean' END AS route,
+       CASE WHEN invalid THEN value ELSE text END AS text
+FROM replayed
+"""

@@ -100,6 +100,18 @@ SELECT seq, station, n, temp_avg_f, humidity_avg,
 FROM means
 """
 
+STATION_DAILY_SQL = f"""
+WITH {_CLASSIFIED},
+sums AS (
+  SELECT station, CAST(epoch_ms(epoch_ms(ts)) AS DATE) AS day, count(*) AS n,
+         {total('temp_c')} AS temp_sum_c, {total('humidity')} AS humidity_sum
+  FROM classified JOIN (SELECT DISTINCT seq, ts FROM weather_feed) USING (seq)
+  WHERE accepted GROUP BY ALL)
+SELECT station, day, n, temp_sum_c / n * 9.0 / 5.0 + 32.0 AS temp_avg_f,
+       humidity_sum / n AS humidity_avg
+FROM sums
+"""
+
 WEATHER_STAGE_COUNTS_SQL = f"""
 WITH {_CLASSIFIED}
 SELECT count(*) AS records,

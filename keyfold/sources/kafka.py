@@ -4,8 +4,9 @@ A topic read with Spark's Kafka source has binary ``key`` and ``value`` columns
 plus ``partition``, ``offset`` and ``timestamp``.  :func:`records` turns it into
 the feed layout (seq, ts, key, value).  Offsets order records within one
 partition only, so ``seq`` packs the partition above the offset: it identifies a
-record and orders it within its partition, which is what the latest-value table
-of a changelog keyed by partition needs.
+record of the topic and orders it within its partition, which is what the
+latest-value table of a changelog keyed by partition needs.  A feed is one topic:
+two topics would share ids, so each is read as a feed of its own.
 
 Writing goes the other way: :func:`kafka_records` casts a key and a value column
 to the string pair the Kafka sink expects.  Reading and writing need the Spark
@@ -18,13 +19,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-# Bits of seq that hold the offset; the partition number sits above them.
-OFFSET_BITS = 40
+# Bits of seq that hold the offset; the partition number takes the 16 bits above them.
+OFFSET_BITS = 47
+PARTITION_BITS = 16
 
 
 def seq_of(partition: Column, offset: Column) -> Column:
-    """A record id that orders records within a partition: partition << 40 | offset."""
-    return F.shiftleft(partition.cast("long"), OFFSET_BITS).bitwiseOR(offset.cast("long"))
+    """A record id that orders records within a partition: partition << 47 | offset.
+
+    A partition or offset that does not fit its bits stops the job, since its id could be
+    that of another record.
+    """
+    fits = (partition < F.lit(1 << PARTITION_BITS)) & (offset < F.lit(1 << OFFSET_BITS))
+    packed = F.shiftleft(partition.cast("long"), OFFSET_BITS).bitwiseOR(offset.cast("long"))
+    message = F.lit("partition or offset too large for a record id")
+    return F.when(fits, packed).otherwise(F.raise_error(message).cast("long"))
 
 
 def records(kafka_rows: DataFrame) -> DataFrame:
@@ -40,7 +49,9 @@ def records(kafka_rows: DataFrame) -> DataFrame:
 def read_topic(
     spark: SparkSession, bootstrap_servers: str, topic: str, **options: str
 ) -> DataFrame:
-    """A topic as a streaming feed, from the earliest offset unless told otherwise."""
+    """One topic as a streaming feed, from the earliest offset unless told otherwise."""
+    if "," in topic:
+        raise ValueError(f"one topic makes a feed, not several: {topic!r}")
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)

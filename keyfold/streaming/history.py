@@ -34,10 +34,6 @@ from keyfold.sources.sinks import BatchLog, KeyedTable
 from keyfold.streaming.runner import COMPACT_EVERY
 
 
-# Most distinct keys of one micro-batch that are broadcast to prune the totals read.
-MAX_BROADCAST_KEYS = 1_000_000
-
-
 def earlier_state(
     table: KeyedTable,
     batch: DataFrame,
@@ -45,21 +41,50 @@ def earlier_state(
     columns: Sequence[str],
     batch_id: int,
 ) -> DataFrame | None:
-    """``table`` after the batch before ``batch_id``, for the batch's keys when they are few.
+    """``table`` after the batch before ``batch_id``, for the keys of ``batch``.
 
-    The batch's distinct keys are counted; up to ``MAX_BROADCAST_KEYS`` of them
-    are broadcast and semi-joined to the table before its per-key aggregate, so
-    that shuffle carries only those keys.  Beyond the bound the whole table is
-    aggregated and joined by key instead.  None before the first batch.
+    The batch's keys are semi-joined to the table before its per-key aggregate, so
+    that shuffle carries only those keys.  None before the first batch.
     """
     spark = batch.sparkSession
     if batch_id == 0 or not table.log.exists(spark):
         return None
-    present = batch.select(*keys).distinct()
-    only = F.broadcast(present) if present.count() <= MAX_BROADCAST_KEYS else None
+    only = batch.select(*keys).distinct()
     return table.current(spark, columns=list(columns), as_of=batch_id - 1, only=only)
 
 
+class RunningSums:
+    """Sums per key over a stream, one row per key, kept exactly once.
+
+    Each micro-batch adds its own totals to those of the batches before, read as of the
+    previous batch, so a retried batch adds nothing twice.  ``finish`` turns the totals
+    (keys and ``sums``) into the rows to store; it must keep those columns.
+    """
+
+    def __init__(
+        self,
+        path: str,
+        keys: Sequence[str],
+        sums: Sequence[str],
+        finish: Callable[[DataFrame], DataFrame],
+    ):
+        self.keys = list(keys)
+        self.sums = list(sums)
+        self.finish = finish
+        self.table = KeyedTable(path, key=self.keys, compact_every=COMPACT_EVERY)
+
+    def add(self, totals: DataFrame, batch_id: int) -> None:
+        """Add the totals of one micro-batch, one row per key."""
+        columns = [*self.keys, *self.sums]
+        before = earlier_state(self.table, totals, self.keys, columns, batch_id)
+        if before is not None:
+            both = totals.select(*columns).unionByName(before)
+            totals = both.groupBy(*self.keys).agg(
+                *[F.sum(c).alias(c) for c in self.sums]
+            )
+        self.table.upsert(self.finish(totals), batch_id)
+
+
 class RunningHistory:
     """Running count and sums per key over a stream, kept exactly once.
 

@@ -1,60 +1,80 @@
 """Streaming jobs over a growing ``order_feed``.
 
-Rejected records are appended to a quarantine sink.  Totals per label or per
-customer are a streaming aggregate in update mode; each micro-batch's changed
-keys are upserted into a keyed totals table.  The per-order history of running
-totals, the finest grain of that update stream, is appended one row per taxed
+Each micro-batch appends its rejected records to a quarantine log and adds its
+totals per label or per customer to a keyed totals table, so the feed is read once
+and can be any stream with its columns.  The per-order history of running totals,
+the finest grain of those updates, is appended one row per taxed
 large order.  Started again with the same output folder, a job resumes from its
 checkpoints: totals continue and no order is added twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from keyfold.operators import orders as O
 from keyfold.sources.feeds import ORDER_FEED, distinct_records_stream, read_feed_stream
-from keyfold.sources.sinks import KeyedTable
+from keyfold.sources.sinks import BatchLog, KeyedTable
 from keyfold.sources.workspace import run_dir
-from keyfold.streaming.history import RunningHistory
-from keyfold.streaming.runner import COMPACT_EVERY
-from keyfold.streaming.runner import await_done, checkpoint, run_each_batch, start_to_files
+from keyfold.streaming.history import RunningHistory, RunningSums
+from keyfold.streaming.runner import AVAILABLE_NOW, await_done, checkpoint, run_each_batch
+from keyfold.streaming.runner import start_each_batch
 
 TOTAL_COLUMNS = ["n", "total", "total_text"]
 
 
-def run_order_totals_stream(
-    spark: SparkSession, source: str, out: str, key: str, max_files: int | None = None
-) -> DataFrame:
-    """Quarantine to ``<out>/rejects`` and upsert totals per ``key`` into ``<out>/totals``.
+def start_order_totals(
+    records: DataFrame,
+    out: str,
+    key: str,
+    trigger: Mapping | None = None,
+    threshold: float = O.LARGE_ORDER,
+    tax_rate: float = O.TAX_RATE,
+) -> StreamingQuery:
+    """Start keeping totals per ``key`` from any stream with the feed's columns.
 
-    The quarantine and the totals are two queries over the same source, run side
-    by side; the function returns when both have consumed the available input.
+    Every micro-batch appends its rejected records to ``<out>/rejects`` and adds its taxed
+    large orders to the keyed table ``<out>/totals``, which :func:`totals_table` reads at
+    any time.  The query runs until stopped unless ``trigger`` says otherwise.
     """
-    records = distinct_records_stream(read_feed_stream(spark, source, ORDER_FEED, max_files))
-    classified = O.classify_orders(records)
-    quarantine = start_to_files(O.rejects(classified), f"{out}/rejects", checkpoint(out, "rejects"))
-
-    taxed = O.taxed_orders(O.large_orders(O.order_lines(classified)))
-    summed = taxed.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("taxed").alias("running_total")
-    )
-    table = KeyedTable(f"{out}/totals", key=[key], compact_every=COMPACT_EVERY)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.select(key, "n", F.col("running_total").alias("total"))
-        table.upsert(O.with_total_text(totals), batch_id)
-
-    try:
-        run_each_batch(summed, upsert, checkpoint(out, "totals"), output_mode="update")
-    finally:
-        await_done(quarantine)
+    classified = O.classify_orders(distinct_records_stream(records)).drop("ts", "key")
+    rejected = BatchLog(f"{out}/rejects")
+    sums = RunningSums(f"{out}/totals", [key], ["n", "total"], O.with_total_text)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rejected.write(O.rejects(batch), batch_id)
+            large = O.large_orders(O.order_lines(batch), threshold)
+            taxed = O.taxed_orders(large, tax_rate)
+            sums.add(O.totals(taxed, key).select(key, "n", "total"), batch_id)
+        finally:
+            batch.unpersist()
+
+    return start_each_batch(classified, handle, checkpoint(out, "totals"), trigger)
+
+
+def totals_table(spark: SparkSession, out: str, key: str) -> DataFrame:
+    """The totals table of a job that writes to ``out``, as it stands."""
+    table = KeyedTable(f"{out}/totals", key=[key])
     if not table.log.exists(spark):
         return spark.createDataFrame([], f"{key} string, n bigint, total double, total_text string")
     return table.current(spark, columns=[key, *TOTAL_COLUMNS])
 
 
+def run_order_totals_stream(
+    spark: SparkSession, source: str, out: str, key: str, max_files: int | None = None
+) -> DataFrame:
+    """Take all available input into the totals table and return the table."""
+    records = read_feed_stream(spark, source, ORDER_FEED, max_files)
+    await_done(start_order_totals(records, out, key, AVAILABLE_NOW))
+    return totals_table(spark, out, key)
+
+
 def stream_order_totals_by_label(spark: SparkSession, source: str) -> DataFrame:
     """Streaming per-label totals of taxed large orders."""
     out = run_dir(spark, "stream_order_totals_by_label")

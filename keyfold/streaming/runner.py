@@ -12,16 +12,15 @@ land exactly once.  Keyed update outputs go through ``foreachBatch`` into a
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery
 
 # Micro-batches between snapshots of a keyed output table.
 COMPACT_EVERY = 50
-# Longest wait for the progress event of a finished query's last micro-batch.
-LISTENER_WAIT_SECONDS = 10.0
+# Trigger of a job that ends when it has taken all input there is.
+AVAILABLE_NOW = {"availableNow": True}
 
 
 def checkpoint(out: str, name: str) -> str:
@@ -37,92 +36,32 @@ def await_done(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def start_to_files(df: DataFrame, sink: str, ck: str, available_now: bool = True) -> StreamingQuery:
-    """Start appending ``df`` to the Parquet file sink at ``sink``, exactly once per batch."""
-    writer = (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink)
-        .option("checkpointLocation", ck)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
 def run_to_files(df: DataFrame, sink: str, ck: str) -> StreamingQuery:
-    """Append all available input of ``df`` to the file sink at ``sink`` and wait."""
-    return await_done(start_to_files(df, sink, ck))
+    """Append all available input of ``df`` to the Parquet sink at ``sink``, exactly once."""
+    writer = df.writeStream.format("parquet").outputMode("append").option("path", sink)
+    return await_done(writer.option("checkpointLocation", ck).trigger(**AVAILABLE_NOW).start())
 
 
-def run_each_batch(
+def start_each_batch(
     df: DataFrame,
     handle: Callable[[DataFrame, int], None],
     ck: str,
+    trigger: Mapping | None = None,
     output_mode: str = "append",
-    available_now: bool = True,
 ) -> StreamingQuery:
-    """Hand every micro-batch of ``df`` to ``handle(batch, batch_id)``."""
-    writer = (
-        df.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
-        .option("checkpointLocation", ck)
-    )
-    if available_now:
-        return await_done(writer.trigger(availableNow=True).start())
-    return writer.start()
-
-
-class ObservedMetrics(StreamingQueryListener):
-    """Collects one named ``observe`` metric of every micro-batch as it completes.
-
-    ``query.recentProgress`` keeps only the last few batches; a listener sees
-    them all, however long the run.
+    """Start handing every micro-batch of ``df`` to ``handle(batch, batch_id)``.
+
+    ``trigger`` holds the arguments of Spark's ``trigger``, such as
+    ``{"processingTime": "10 seconds"}``; without it the query runs until stopped, one
+    micro-batch after another.
     """
+    writer = df.writeStream.outputMode(output_mode).foreachBatch(handle)
+    writer = writer.option("checkpointLocation", ck)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def __init__(self, name: str):
-        self.name = name
-        self.rows: list[tuple[str, int, dict]] = []
-
-    def onQueryStarted(self, event) -> None:
-        pass
-
-    def onQueryProgress(self, event) -> None:
-        progress = event.progress
-        metrics = progress.observedMetrics or {}
-        if self.name in metrics:
-            row = metrics[self.name]
-            values = row.asDict() if hasattr(row, "asDict") else dict(row)
-            self.rows.append((str(progress.id), int(progress.batchId), values))
-
-    def onQueryIdle(self, event) -> None:
-        pass
-
-    def onQueryTerminated(self, event) -> None:
-        pass
-
-
-def run_observed(spark, name: str, start: Callable[[], StreamingQuery]) -> list[tuple[int, dict]]:
-    """Run the query ``start()`` starts to completion; (batch_id, metrics) per batch."""
-    listener = ObservedMetrics(name)
-    spark.streams.addListener(listener)
-    try:
-        query = await_done(start())
-        qid = str(query.id)
-        last = query.lastProgress["batchId"] if query.lastProgress else None
-        deadline = time.monotonic() + LISTENER_WAIT_SECONDS
-        while last is not None and time.monotonic() < deadline:
-            if any(q == qid and b >= last for q, b, _ in listener.rows):
-                break
-            time.sleep(0.05)
-    finally:
-        spark.streams.removeListener(listener)
-    # Listener events arrive asynchronously; the query's own recent progress
-    # covers the latest batches, so the union holds every batch exactly once.
-    seen = {b: m for q, b, m in listener.rows if q == qid}
-    for progress in query.recentProgress:
-        metrics = progress["observedMetrics"] or {}
-        if name in metrics:
-            row = metrics[name]
-            seen[int(progress["batchId"])] = row.asDict() if hasattr(row, "asDict") else row
-    return sorted((b, tuple(sorted(m.items()))) for b, m in seen.items())
+
+def run_each_batch(
+    df: DataFrame, handle: Callable[[DataFrame, int], None], ck: str, output_mode: str = "append"
+) -> StreamingQuery:
+    """Hand all available input of ``df`` to ``handle`` in micro-batches and wait."""
+    return await_done(start_each_batch(df, handle, ck, AVAILABLE_NOW, output_mode))

@@ -2,8 +2,8 @@
 
 Records are deduplicated on ``seq`` in checkpointed state before anything else,
 so a copy arriving in a later micro-batch, or after a restart, counts once.
-Station averages are a streaming aggregate in update mode: each micro-batch
-emits the stations it changed, which are upserted into a keyed station table.
+Each micro-batch writes its rejected records and adds its totals to the keyed
+station table, so the feed is read once and can be any stream with its columns.
 The per-reading history runs the bucketed running-totals operator on every
 micro-batch, starting from each station's totals after the batch before, and
 appends one row per accepted reading.
@@ -11,21 +11,26 @@ appends one row per accepted reading.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from keyfold.operators import weather as W
-from keyfold.sources.feeds import WEATHER_FEED, distinct_records_stream, read_feed_stream
-from keyfold.sources.sinks import KeyedTable
+from keyfold.sources.feeds import FEED_SCHEMA, WEATHER_FEED, distinct_records_stream
+from keyfold.sources.feeds import read_feed_stream
+from keyfold.sources.sinks import BatchLog, KeyedTable
 from keyfold.sources.workspace import run_dir
-from keyfold.streaming.history import RunningHistory
-from keyfold.streaming.runner import COMPACT_EVERY
-from keyfold.streaming.runner import await_done, checkpoint, run_each_batch, run_observed
-from keyfold.streaming.runner import run_to_files, start_to_files
+from keyfold.streaming.history import RunningHistory, RunningSums
+from keyfold.streaming.runner import AVAILABLE_NOW, await_done, checkpoint, run_each_batch
+from keyfold.streaming.runner import run_to_files, start_each_batch
 
 STATION_COLUMNS = ["station", "n", "temp_avg_f", "humidity_avg", "report"]
 HISTORY_COLUMNS = ["seq", "station", "n", "temp_avg_f", "humidity_avg", "report"]
 STATION_SCHEMA = "station string, n bigint, temp_avg_f double, humidity_avg double, report string"
+DAILY_COLUMNS = ["station", "day", "n", "temp_avg_f", "humidity_avg"]
+DAILY_SCHEMA = "station string, day date, n bigint, temp_avg_f double, humidity_avg double"
 
 
 def _records(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
@@ -37,21 +42,20 @@ def run_weather_relay_stream(
 ) -> DataFrame:
     """Relay every record once to ``<out>/relay`` and log records per micro-batch.
 
-    The per-batch counts are taken with ``observe`` and appended to
-    ``<out>/batch_counts`` (batch_id, records).
+    ``<out>/batch_counts`` has one row per micro-batch (batch_id, records), counted from
+    what that batch wrote, so the counts are complete whenever the job stops.
     """
-    records = _records(spark, source, max_files).observe(
-        "relayed", F.count(F.lit(1)).alias("records")
-    )
-    observed = run_observed(
-        spark, "relayed", lambda: start_to_files(records, f"{out}/relay", checkpoint(out, "relay"))
-    )
-    counts = [(b, int(dict(m)["records"])) for b, m in observed]
-    if counts:
-        spark.createDataFrame(counts, "batch_id long, records long").write.mode("append").parquet(
-            f"{out}/batch_counts"
-        )
-    return spark.read.parquet(f"{out}/relay").select("seq", "ts", "key", "value")
+    relay, counts = BatchLog(f"{out}/relay"), BatchLog(f"{out}/batch_counts")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        relay.write(batch, batch_id)
+        written = batch.sparkSession.read.parquet(relay.batch_path(batch_id))
+        counts.write(written.agg(F.count_distinct("seq").alias("records")), batch_id)
+
+    run_each_batch(_records(spark, source, max_files), handle, checkpoint(out, "relay"))
+    if not relay.exists(spark):
+        return spark.createDataFrame([], FEED_SCHEMA)
+    return relay.read(spark).select("seq", "ts", "key", "value")
 
 
 def stream_weather_relay(spark: SparkSession, source: str) -> DataFrame:
@@ -87,6 +91,66 @@ def stream_weather_fahrenheit(spark: SparkSession, source: str) -> DataFrame:
     return run_weather_fahrenheit_stream(spark, source, run_dir(spark, "stream_weather_fahrenheit"))
 
 
+def _start_averages(
+    records: DataFrame,
+    out: str,
+    name: str,
+    keys: list[str],
+    trigger: Mapping | None,
+    threshold: float,
+    inclusive: bool,
+) -> StreamingQuery:
+    """Keep averages per ``keys`` in ``<out>/<name>`` and rejected records in ``<out>/rejects``."""
+    classified = W.classify_readings(distinct_records_stream(records), threshold, inclusive)
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+    rejected = BatchLog(f"{out}/rejects")
+
+    def finish(totals: DataFrame) -> DataFrame:
+        sums = totals.withColumns(
+            {"temp_sum_c": F.col("temp_total"), "humidity_sum": F.col("humidity_total")}
+        )
+        return W.averages(sums, *keys[1:], "temp_total", "humidity_total")
+
+    sums = RunningSums(f"{out}/{name}", keys, ["n", "temp_total", "humidity_total"], finish)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rejected.write(W.rejects(batch), batch_id)
+            sums.add(W.station_totals(batch.filter("accepted"), *keys[1:]), batch_id)
+        finally:
+            batch.unpersist()
+
+    typed = classified.withColumn("day", day).select(
+        "seq", "value", "station", "day", "temp_c", "humidity", "accepted", "reason"
+    )
+    return start_each_batch(typed, handle, checkpoint(out, name), trigger)
+
+
+def start_station_averages(
+    records: DataFrame,
+    out: str,
+    trigger: Mapping | None = None,
+    threshold: float = W.HOT_THRESHOLD_C,
+    inclusive: bool = True,
+) -> StreamingQuery:
+    """Start keeping the station table current from any stream with the feed's columns.
+
+    Every micro-batch appends its rejected records to ``<out>/rejects`` and adds its
+    accepted readings to the keyed table ``<out>/stations``, which :func:`station_table`
+    reads at any time.  The query runs until stopped unless ``trigger`` says otherwise.
+    """
+    return _start_averages(records, out, "stations", ["station"], trigger, threshold, inclusive)
+
+
+def station_table(spark: SparkSession, out: str) -> DataFrame:
+    """The station table of a job that writes to ``out``, as it stands."""
+    table = KeyedTable(f"{out}/stations", key=["station"])
+    if not table.log.exists(spark):
+        return spark.createDataFrame([], STATION_SCHEMA)
+    return table.current(spark, columns=STATION_COLUMNS)
+
+
 def run_station_averages_stream(
     spark: SparkSession,
     source: str,
@@ -94,29 +158,32 @@ def run_station_averages_stream(
     max_files: int | None = None,
     inclusive: bool = True,
 ) -> DataFrame:
-    """Quarantine rejects and keep the station table current, micro-batch by micro-batch.
+    """Take all available input into the station table and return the table."""
+    records = read_feed_stream(spark, source, WEATHER_FEED, max_files)
+    await_done(start_station_averages(records, out, AVAILABLE_NOW, inclusive=inclusive))
+    return station_table(spark, out)
 
-    Two queries share the source and run side by side: one appends rejected records to
-    ``<out>/rejects``; the other aggregates accepted readings per station in
-    update mode and upserts each micro-batch's changed stations into the keyed
-    table ``<out>/stations``.  Returns the station table as it stands.
-    """
-    classified = W.classify_readings(_records(spark, source, max_files), inclusive=inclusive)
-    quarantine = start_to_files(W.rejects(classified), f"{out}/rejects", checkpoint(out, "rejects"))
 
-    table = KeyedTable(f"{out}/stations", key=["station"], compact_every=COMPACT_EVERY)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(W.averages(W.station_sums(batch)), batch_id)
+def run_station_daily_stream(
+    spark: SparkSession, source: str, out: str, max_files: int | None = None
+) -> DataFrame:
+    """Take all available input into the table of averages per station and UTC day.
 
-    sums = W.station_totals(W.accepted_readings(classified))
-    try:
-        run_each_batch(sums, upsert, checkpoint(out, "stations"), output_mode="update")
-    finally:
-        await_done(quarantine)
+    A reading counts for the day of its own time, however late it arrives; the day's row
+    in ``<out>/days`` is then corrected.
+    """
+    records = read_feed_stream(spark, source, WEATHER_FEED, max_files)
+    keys = ["station", "day"]
+    await_done(_start_averages(records, out, "days", keys, AVAILABLE_NOW, W.HOT_THRESHOLD_C, True))
+    table = KeyedTable(f"{out}/days", key=keys)
     if not table.log.exists(spark):
-        return spark.createDataFrame([], STATION_SCHEMA)
-    return table.current(spark, columns=STATION_COLUMNS)
+        return spark.createDataFrame([], DAILY_SCHEMA)
+    return table.current(spark, columns=DAILY_COLUMNS)
+
+
+def stream_station_daily(spark: SparkSession, source: str) -> DataFrame:
+    """Streaming averages per station and calendar day, late readings included."""
+    return run_station_daily_stream(spark, source, run_dir(spark, "stream_station_daily"))
 
 
 def stream_station_averages(spark: SparkSession, source: str) -> DataFrame:

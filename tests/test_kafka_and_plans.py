@@ -21,7 +21,7 @@ def test_kafka_rows_decode_to_a_feed(spark):
     got = kafka.records(raw).orderBy("seq").collect()
     assert [(r["seq"], r["key"], r["value"]) for r in got] == [
         (5, "u1", "café"),
-        ((3 << 40) | 7, None, "click"),
+        ((3 << 47) | 7, None, "click"),
     ]
     out = kafka.kafka_records(spark.createDataFrame([("u1", 3)], "user string, n long"), "user", "n")
     assert out.collect()[0].asDict() == {"key": "u1", "value": "3"}

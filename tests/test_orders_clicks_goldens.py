@@ -80,12 +80,9 @@ def test_running_totals_match_brute_force_for_every_bucket_width(spark):
         n, t = totals.get(k, (0, 0.0))
         totals[k] = (n + 1, t + float(v))
         want[s] = totals[k]
-    # The last case claims more records than any broadcast allows, so the hot
-    # keys are joined by a shuffle instead.
-    cases = ((1, 10, 0), (37, 10, 0), (500, 60, 0), (20_000, 10, 0), (37, 1000, 0), (37, 10, 10**15))
-    for width, rows_per_bucket, records in cases:
+    for width, rows_per_bucket in ((1, 10), (37, 10), (500, 60), (20_000, 10), (37, 1000)):
         got = running_totals(
-            typed, ["key"], Buckets(0, width, rows_per_bucket, records), sums={"total": "v"}
+            typed, ["key"], Buckets(width, rows_per_bucket), sums={"total": "v"}
         )
         result = {
             r["seq"]: (r["n"], r["t"])

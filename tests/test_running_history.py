@@ -5,11 +5,10 @@ from __future__ import annotations
 import random
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
-from keyfold.operators.running import Buckets, running_totals
-from keyfold.streaming import history as history_module
+from keyfold.operators.running import Buckets, _bucketed, plan_buckets, running_totals
+from keyfold.sources.kafka import seq_of
 from keyfold.streaming.history import RunningHistory
 
 
@@ -48,7 +47,7 @@ def test_initial_totals_continue_a_split_run(spark):
     first = [r for r in rows if r[0] < cut]
     second = [r for r in rows if r[0] >= cut]
     for width, per_bucket in ((1, 10), (700, 20), (100_000, 10**6)):
-        buckets = Buckets(0, width, per_bucket, 0)
+        buckets = Buckets(width, per_bucket)
         head = running_totals(as_df(spark, first), ["key"], buckets, sums={"total": "v"})
         start = head.groupBy("key").agg(
             F.max_by(F.struct("n", "total"), "seq").alias("t")
@@ -60,11 +59,7 @@ def test_initial_totals_continue_a_split_run(spark):
         assert got == want
 
 
-@pytest.mark.parametrize("key_bound", [0, 1_000_000], ids=["whole_table", "batch_keys"])
-def test_history_handler_ignores_a_retried_batch(spark, monkeypatch, key_bound):
-    # Both ways of reading the earlier totals: the whole table, and only the
-    # batch's keys when they are few enough to broadcast.
-    monkeypatch.setattr(history_module, "MAX_BROADCAST_KEYS", key_bound)
+def test_history_handler_ignores_a_retried_batch(spark):
     rows = made_up_records(5, 300)
     want = brute_force(rows)
     seqs = sorted({s for s, _, _ in rows})
@@ -89,6 +84,15 @@ def test_history_handler_ignores_a_retried_batch(spark, monkeypatch, key_bound):
     assert collected(got) == want
 
 
+def test_hot_key_over_topic_partitions_is_cut_evenly(spark):
+    partition, offset = F.col("id") % 10, F.floor(F.col("id") / 10)
+    records = spark.range(10_000).select(seq_of(partition, offset).alias("seq"), F.lit("hot").alias("key"))
+    cut, keys = _bucketed(records, ["key"], plan_buckets(records, 100), "seq", distinct=True)
+    sizes = [r["count"] for r in cut.groupBy(*keys, "_bucket").count().collect()]
+    assert sum(sizes) == 10_000
+    assert max(sizes) <= 100 and len(sizes) <= 110
+
+
 def test_previous_record_matches_brute_force_for_every_bucket_width(spark):
     from keyfold.operators.running import with_previous
 
@@ -103,7 +107,7 @@ def test_previous_record_matches_brute_force_for_every_bucket_width(spark):
         last[k] = v
     df = spark.createDataFrame(rows, "seq long, key string, v long")
     for width, per_bucket in ((1, 5), (333, 10), (50_000, 10**6)):
-        got = with_previous(df, ["key"], Buckets(0, width, per_bucket, 0), ["v"])
+        got = with_previous(df, ["key"], Buckets(width, per_bucket), ["v"])
         result = {r["seq"]: (r["previous_exists"], r["previous_v"]) for r in got.collect()}
         assert result == want
         # The same records in two runs, the second starting from each key's last value.
@@ -111,7 +115,7 @@ def test_previous_record_matches_brute_force_for_every_bucket_width(spark):
         head = df.filter(F.col("seq") < cut)
         last = head.groupBy("key").agg(F.max_by(F.struct("v"), "seq").alias("l")).select("key", "l.*")
         tail = with_previous(
-            df.filter(F.col("seq") >= cut), ["key"], Buckets(0, width, per_bucket, 0), ["v"], initial=last
+            df.filter(F.col("seq") >= cut), ["key"], Buckets(width, per_bucket), ["v"], initial=last
         )
         result = {r["seq"]: r["previous_v"] for r in tail.collect()}
         assert result == {s: v for s, (_, v) in want.items() if s >= cut}

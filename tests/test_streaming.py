@@ -19,13 +19,16 @@ from keyfold.plans import clicks as PC
 from keyfold.plans import orders as PO
 from keyfold.plans import text as PT
 from keyfold.plans import weather as PW
+from keyfold.plans.weather_sql import STATION_DAILY_SQL
+from keyfold.sources.feeds import read_feed_stream
 from keyfold.sources.sinks import BatchLog, KeyedTable
 from keyfold.streaming import clicks as SC
 from keyfold.streaming import orders as SO
 from keyfold.streaming import text as ST
 from keyfold.streaming import weather as SW
 from tests.conftest import data_root
-from tests.sql_compare import same_rows
+from tests.helpers import feed
+from tests.sql_compare import assert_same_rows, same_rows
 
 FEEDS = ["weather_feed", "text_feed", "order_feed", "click_feed", "count_changelog"]
 
@@ -125,6 +128,38 @@ def test_order_totals_stream(spark, staged):
         same_rows(SO.run_order_totals_stream(spark, staged, out_dir(), key, 1), batch(spark, staged))
 
 
+def test_station_table_follows_a_running_job(spark):
+    source = os.path.join(data_root(), "sf0.001")
+    folder, out = out_dir(), out_dir()
+    stage(folder, "weather_feed", range(1), source)
+    query = SW.start_station_averages(read_feed_stream(spark, folder, "weather_feed"), out)
+    try:
+        for parts in (range(0), range(1, 3), range(3, 5)):
+            stage(folder, "weather_feed", parts, source)
+            query.processAllAvailable()
+            same_rows(SW.station_table(spark, out), PW.station_averages(spark, folder))
+    finally:
+        query.stop()
+
+
+def test_order_settings_reach_the_stream(spark):
+    folder, out = out_dir(), out_dir()
+    feed(spark, ["Ann,60", "Ann,40", "Bob,80"]).write.parquet(f"{folder}/order_feed.parquet")
+    records = read_feed_stream(spark, folder, "order_feed")
+    SO.start_order_totals(
+        records, out, "customer", {"availableNow": True}, threshold=50, tax_rate=0.5
+    ).awaitTermination()
+    got = {r["customer"]: r["total"] for r in SO.totals_table(spark, out, "customer").collect()}
+    assert got == {"Ann": 90.0, "Bob": 120.0}
+
+
+def test_daily_averages_over_micro_batches(spark, staged):
+    got = SW.run_station_daily_stream(spark, staged, out_dir(), max_files=1)
+    whole = SW.run_station_daily_stream(spark, os.path.join(data_root(), "sf0.001"), out_dir())
+    same_rows(got, whole)
+    assert_same_rows(whole, STATION_DAILY_SQL, os.path.join(data_root(), "sf0.001"))
+
+
 def test_order_history_stream(spark, staged):
     for key, batch in (
         ("label", PO.order_history_by_label),

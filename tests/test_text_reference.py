@@ -17,6 +17,7 @@ CASES = [
     (P.text_dead_letter, S.TEXT_DEAD_LETTER_SQL),
     (P.text_moderation, S.TEXT_MODERATION_SQL),
     (P.text_moderation_lossless, S.TEXT_MODERATION_LOSSLESS_SQL),
+    (P.dead_letter_replay, S.DEAD_LETTER_REPLAY_SQL),
     (P.text_route_counts, S.TEXT_ROUTE_COUNTS_SQL),
 ]
 
