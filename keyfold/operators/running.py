@@ -8,10 +8,10 @@ prefix sum is therefore taken in two levels:
 1. Keys with more than ``hot_over`` records are *hot*.  That threshold rises with
    the number of records, so there are at most ``MAX_HOT_KEYS`` hot keys and their
    list can always be broadcast.  A hot key's records are cut into buckets of
-   ``width`` consecutive ``seq`` values.  ``seq`` is a position, so a bucket never
-   holds more than ``width`` records, whether the positions form one range or, as
-   with the partitions of a topic, several ranges far apart.  Every other key is a
-   single bucket, which is small by definition.
+   ``width`` consecutive ``seq`` values.  The width follows from how densely ``seq``
+   is used inside its ranges; gaps between ranges, as between the partitions of a
+   topic, do not widen it.  Every other key is a single bucket, which is small by
+   definition.
 2. Per (key, bucket) the counts and sums are aggregated; a window over this
    table, which has about one row per key, gives per (key, bucket) the totals
    of all earlier buckets.
@@ -36,10 +36,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Positions per bucket of a hot key; a bucket is one sort in one task.
+# Records per bucket aimed at; a bucket is one sort in one task.
 ROWS_PER_BUCKET = 1 << 20
 # Most hot keys there can be, since their list is broadcast.
 MAX_HOT_KEYS = 1_000_000
+# Values of seq that differ above these bits are of different ranges (topic partitions).
+RANGE_BITS = 47
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,16 @@ class Buckets:
 
 
 def plan_buckets(records: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Buckets:
-    """Buckets for ``records``, whose number alone decides from where on a key is hot."""
-    return Buckets(rows_per_bucket, max(rows_per_bucket, records.count() // MAX_HOT_KEYS))
+    """Buckets for ``records`` from the number and the spacing of their ``seq`` values."""
+    lo, hi = F.min("seq").cast("double"), F.max("seq").cast("double")
+    ranges = records.groupBy(F.shiftright("seq", RANGE_BITS)).agg(
+        (hi - lo + 1).alias("span"), F.count("seq").alias("n")
+    )
+    span, n = ranges.agg(F.sum("span"), F.sum("n")).first()
+    if not n:
+        return Buckets(rows_per_bucket, rows_per_bucket)
+    width = min(max(1, int(span / n * rows_per_bucket)), (1 << 62))
+    return Buckets(width, max(rows_per_bucket, n // MAX_HOT_KEYS))
 
 
 def _with_key_columns(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
