@@ -72,22 +72,40 @@ def run_station_averages(
     """The station-average job: quarantine rejects, then upsert the station table.
 
     Writes ``<out>/rejects`` and the keyed station table ``<out>/stations``, and
-    returns the station table as it stands after the run.  With
-    ``on_error="fail"`` nothing is quarantined and a hot reading with a bad
+    returns the station table as it stands after the run.  The feed is read and parsed
+    once for both.  With ``on_error="fail"`` nothing is quarantined and a hot reading with a bad
     humidity stops the job instead.
     """
     classified = _classified(spark, source, inclusive)
     if on_error == "fail":
-        accepted = distinct_records(W.hot_readings_or_fail(classified))
-    elif on_error == "quarantine":
-        write_table(distinct_records(W.rejects(classified)), f"{out}/rejects")
-        accepted = distinct_records(W.accepted_readings(classified))
-    else:
+        return _upsert_stations(distinct_records(W.hot_readings_or_fail(classified)), out)
+    if on_error != "quarantine":
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
-    stations = W.averages(W.station_sums(W.station_totals(accepted)))
+    rejected = F.col("reason").isNotNull()
+    records = distinct_records(
+        classified.filter(rejected | F.col("accepted")).select(
+            "seq",
+            F.when(rejected, F.col("value")).alias("value"),
+            "station",
+            "temp_c",
+            "humidity",
+            "accepted",
+            "reason",
+        )
+    ).persist()
+    try:
+        write_table(W.rejects(records), f"{out}/rejects")
+        return _upsert_stations(W.accepted_readings(records), out)
+    finally:
+        records.unpersist()
+
+
+def _upsert_stations(accepted: DataFrame, out: str) -> DataFrame:
     table = KeyedTable(f"{out}/stations", key=["station"])
-    table.upsert(stations, batch_id=0)
-    return table.current(spark, columns=["station", "n", "temp_avg_f", "humidity_avg", "report"])
+    table.upsert(W.averages(W.station_sums(W.station_totals(accepted))), batch_id=0)
+    return table.current(
+        accepted.sparkSession, columns=["station", "n", "temp_avg_f", "humidity_avg", "report"]
+    )
 
 
 def station_averages(spark: SparkSession, source: str) -> DataFrame:
