@@ -1,19 +1,20 @@
 """Scoring texts with an n-gram model of the whole corpus.
 
-Counts come from all training documents.  Words and longer n-grams that make up at least
-a fixed share of all tokens (``FREQUENT_WORDS``, ``FREQUENT_NGRAMS``) form the model that is
-sent to the tasks, so its size has a bound that does not depend on the corpus: there cannot
-be more than one n-gram per share.  All other words keep their exact counts in a table, and
-the documents' rare words are joined with it.
-
-The model is a trie.  Level n holds for every context of n - 1 words the words that follow
-it; ``pointers`` says where a context's successors start.  Both are monotone and stored in
-Elias-Fano form, with each probability as one byte that points into a table of 256 values.
-An n-gram is looked up by a search among the successors of its context only.
-
-Probabilities are smoothed by absolute discounting: each n-gram gives up ``DISCOUNT`` of a
-count, and its context hands that mass to the next shorter context.  The shortest level
-adds ``ADDED`` to every count, with one more place for all unseen words.
+Every word, pair and triple of words in the training documents is counted, however rare it
+is and however large the corpus.  Such a table outgrows any single machine, so it is dealt
+over shards by the n-grams' hashes; no shard is larger for a frequent word or context.
+
+Documents are first gathered in blocks of about ``BLOCK_TOKENS``.  A block sends each
+distinct n-gram once to its shard, with its number of occurrences if the block belongs to
+the training documents.  The shard adds these up and answers every block with the totals,
+from which the block works out its documents' scores.  n-grams are told apart by
+``CODE_BITS`` bits of their hashes: among ten billion, one in some millions shares the count
+of another.  They travel sorted, as differences whose bytes of equal weight stand together,
+which compresses well.
+
+Probabilities are smoothed with a Dirichlet prior: each context counts ``PRIOR`` occurrences
+more, dealt out as the next shorter context predicts.  The shortest level adds ``ADDED`` to
+every count, with one more place for all unseen words.
 
 Words are split at ASCII white space, A-Z in lower case, and every document ends with an end
 token, which is also the context of its first word.  Defined results: null and empty
@@ -23,286 +24,205 @@ without training documents every token is unseen; other columns are not looked a
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from keyfold.llm import elias_fano
-from keyfold.llm.blocks import blocks
 from keyfold.llm.tables import hash_remainder, keep, read_table
+from keyfold.llm.word_hashes import WordHashes, run_hashes
 
-ORDER = 3
-FREQUENT_WORDS = 5e-7
-FREQUENT_NGRAMS = 1e-5
 ADDED = 0.1
-DISCOUNT = 0.5
+PRIOR = 2.0
 END = b"\n"
-#: Distinct words or n-grams that a task counts before it hands them on.
-COUNTED_AT_ONCE = 600_000
-#: Text scored at a time.
-SCORED_BYTES = 6_000_000
-#: An n-gram is its context's number times this, plus the number of its last word.
-WORDS = 1 << 24
-
-SUMMARY = "n_tokens bigint, n_known bigint, base double, score double, rare array<binary>"
-ARROW_SUMMARY = pa.struct(
-    [
-        ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
-        ("rare", pa.list_(pa.binary())),
-    ]
-)
-
-
-def words_of(text: bytes | None) -> list[bytes]:
-    return text.lower().split() if text else []
-
+#: Tokens that are asked about and scored together.
+BLOCK_TOKENS = 500_000
+#: Tokens of the corpus for each shard of the table of counts.
+SHARD_TOKENS = 1_000_000
+CODE_BITS = 56
+
+QUESTIONS = "shard int, block bigint, codes binary, n binary"
+ANSWERS = "block bigint, shard int, totals binary, words bigint"
+SCORES = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+
+
+def to_planes(values: np.ndarray) -> bytes:
+    """Integers in compressed form: their first bytes side by side, then their second bytes, and so on."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    """The integers that ``to_planes`` compressed."""
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
+    rows = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(rows.T).view(kind).reshape(-1)
+
+
+def gather(others: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that puts documents in blocks, those for training apart from the rest."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        held: dict[bool, list] = {True: [], False: []}
+        sizes = {True: 0, False: 0}
+
+        def block(training: bool) -> pa.RecordBatch:
+            numbers, rows, words = zip(*held[training])
+            stream = np.concatenate([hashes.of_words([END]), *words])
+            vocabulary, places, n = np.unique(stream, return_inverse=True, return_counts=True)
+            frequent = np.argsort(-n)  # small numbers for frequent words compress better
+            rank = np.empty(len(n), np.uint32)
+            rank[frequent] = np.arange(len(n))
+            held[training], sizes[training] = [], 0
+            columns = {
+                "block": pa.array([numbers[0]], pa.int64()),
+                "training": pa.array([training]),
+                "n_tokens": pa.array([len(stream) - 1], pa.int64()),
+                "vocabulary": pa.array([vocabulary[frequent].tobytes()], pa.binary()),
+                "words": pa.array([to_planes(rank[places])], pa.binary()),
+                "rows": pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), pa.concat_arrays(rows)),
+            }
+            return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with their numbers of occurrences in a task's documents."""
-    counts: Counter[bytes] = Counter()
+        for batch in batches:
+            rows = pa.StructArray.from_arrays([batch[name] for name in others], others)
+            for i, (number, training, text) in enumerate(zip(batch["row"], batch["training"], batch["text"])):
+                words, training = hashes.of_words([*(text.as_py() or b"").lower().split(), END]), training.as_py()
+                held[training].append((number.as_py(), rows.slice(i, 1), words))
+                sizes[training] += len(words)
+                if sizes[training] >= BLOCK_TOKENS:
+                    yield block(training)
+        for training, documents in held.items():
+            if documents:
+                yield block(training)
 
-    def counted() -> pa.RecordBatch:
-        columns = [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["word", "n"])
+    return blocks
 
-    for batch in batches:
-        for text in batch["text"]:
-            counts.update(words_of(text.as_py()))
-            counts[END] += 1
-            if len(counts) > COUNTED_AT_ONCE:
-                yield counted()
-                counts.clear()
-    yield counted()
 
+def stream_of(vocabulary: bytes, words: bytes) -> np.ndarray:
+    """The word hashes of a block: an end token, then every document with its own."""
+    return np.frombuffer(vocabulary, np.uint64)[from_planes(words, np.uint32)]
 
-def numbered(text: bytes | None, numbers: dict[bytes, int]) -> np.ndarray:
-    """Word numbers of a text between two end tokens, -1 for words without a number."""
-    words = [END, *words_of(text), END]
-    number = numbers.get
-    return np.fromiter((number(word, -1) for word in words), np.int64, len(words))
 
+def codes_of(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words, pairs and triples that end after the first token, and which places have triples.
 
-def following(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The codes of contexts followed by words; -1 where either is missing."""
-    return np.where((contexts >= 0) & (words >= 0), contexts * WORDS + words, -1)
+    No triple reaches over the end of a document.  Codes of single words are odd, others even.
+    """
+    inner = np.flatnonzero(stream[1:-1] != stream[0])
+    codes = np.concatenate([run_hashes(stream[1:], 1), run_hashes(stream, 2), run_hashes(stream, 3)[inner]])
+    codes >>= np.uint64(64 - CODE_BITS)
+    codes &= ~np.uint64(1)
+    codes[: len(stream) - 1] |= np.uint64(1)
+    return codes, inner + 1
 
 
-def places_in(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where sorted codes hold the wanted ones; -1 where they don't."""
-    at = np.minimum(np.searchsorted(codes, wanted), max(0, len(codes) - 1))
-    return np.where(codes[at] == wanted, at, -1) if len(codes) else np.full(len(wanted), -1)
+def ask(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from blocks to their questions, one for each shard."""
+    edges = np.array([(i << CODE_BITS) // shards for i in range(1, shards)], np.uint64)
 
+    def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, training, vocabulary, words in zip(*[batch[i] for i in range(4)]):
+                codes, n = np.unique(codes_of(stream_of(vocabulary.as_py(), words.as_py()))[0], return_counts=True)
+                cuts = np.searchsorted(codes, edges)
+                steps = [to_planes(np.diff(part, prepend=np.uint64(0))) for part in np.split(codes, cuts)]
+                counts = [to_planes(part) if training.as_py() else None for part in np.split(n.astype(np.uint64), cuts)]
+                columns = [
+                    pa.array(range(shards), pa.int32()), pa.array([number.as_py()] * shards, pa.int64()),
+                    pa.array(steps, pa.binary()), pa.array(counts, pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "block", "codes", "n"])
+
+    return questions
+
+
+def answer(questions: pa.Table) -> pa.Table:
+    """How often the training documents hold each n-gram that the blocks ask a shard about."""
+    asked = [np.cumsum(from_planes(codes.as_py(), np.uint64), dtype=np.uint64) for codes in questions["codes"]]
+    counts = [
+        from_planes(n.as_py(), np.uint64) if n.is_valid else np.zeros(len(codes), np.uint64)
+        for n, codes in zip(questions["n"], asked)
+    ]
+    codes, places = np.unique(np.concatenate(asked), return_inverse=True)
+    totals = np.bincount(places, np.concatenate(counts), len(codes)).astype(np.uint64)
+    words = int(np.count_nonzero(totals[(codes & np.uint64(1)) == 1]))
+    parts = np.split(totals[places], np.cumsum([len(part) for part in asked])[:-1])
+    return pa.table(
+        {
+            "block": questions["block"],
+            "shard": questions["shard"],
+            "totals": pa.array([to_planes(part) for part in parts], pa.binary()),
+            "words": pa.array([words] * len(parts), pa.int64()),
+        }
+    )
+
+
+def chances(stream: np.ndarray, totals: np.ndarray, room: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per token after the first: its word's count, its probability alone, and the one in its context."""
+    codes, inner = codes_of(stream)
+    n = totals[np.unique(codes, return_inverse=True)[1]].astype(np.float64)
+    size = len(stream) - 1
+    words, pairs, triples = n[:size], n[size : 2 * size], n[2 * size :]
+    alone = (words + ADDED) / room
+    # The first context is an end token, and so is the last word.
+    found = (pairs + PRIOR * alone) / (np.append(words[-1], words[:-1]) + PRIOR)
+    found[inner] = (triples + PRIOR * found[inner]) / (pairs[inner - 1] + PRIOR)
+    return words, alone, found
+
+
+def score_blocks(tokens: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function from a block and the answers of all shards to the scores of its documents."""
+
+    def scores(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("shard")
+        totals = np.concatenate([from_planes(part.as_py(), np.uint64) for part in answers["totals"]])
+        room = tokens + ADDED * (sum(answers["words"].to_pylist()) + 1)
+        stream = stream_of(blocks["vocabulary"][0].as_py(), blocks["words"][0].as_py())
+        words, alone, found = chances(stream, totals, room)
+        ends = np.flatnonzero(stream == stream[0])
+        per_document = lambda values: pa.array(np.add.reduceat(values, ends[:-1]))
+        rows = blocks["rows"][0].values
+        columns = {field.name: rows.field(i) for i, field in enumerate(rows.type)}
+        return pa.table(
+            columns
+            | {
+                "n_tokens": pa.array(np.diff(ends)),
+                "n_known": per_document((words > 0).astype(np.int64)),
+                "train_tokens": pa.array(np.full(len(rows), tokens, np.int64)),
+                "base_score": per_document(np.log10(alone)),
+                "score": per_document(np.log10(found)),
+            }
+        )
 
-def count_ngrams(training: DataFrame, numbers: dict[bytes, int], levels: list[np.ndarray]) -> DataFrame:
-    """Counts of the n-grams one longer than the last level whose parts are all in the levels."""
-    shared = training.sparkSession.sparkContext.broadcast((numbers, levels))
+    return scores
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, levels = shared.value
-        held, size = [], 0
 
-        def counted() -> pa.RecordBatch:
-            codes, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
+def score(docs: DataFrame, training: Column) -> DataFrame:
+    """``docs`` (text, ...) without text, scored by a model of those for which ``training`` holds.
 
-        for batch in batches:
-            for text in batch["text"]:
-                words = numbered(text.as_py(), numbers)
-                nodes = words
-                for n, codes in enumerate(levels, 1):
-                    nodes = places_in(codes, following(nodes[:-1], words[n:]))
-                codes = following(np.where(nodes[1:] >= 0, nodes[:-1], -1), words[len(levels) + 1 :])
-                held.append(codes[codes >= 0])
-                size += len(held[-1])
-                if size > 4 * COUNTED_AT_ONCE:
-                    yield counted()
-                    held, size = [], 0
-        if held:
-            yield counted()
-
-    return training.mapInArrow(count, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each value as a byte, and the 256 evenly spaced values that the bytes stand for."""
-    if not len(values):
-        return np.zeros(0, np.uint8), np.zeros(256)
-    table = np.linspace(values.min(), values.max(), 256)
-    upper = np.clip(np.searchsorted(table, values), 1, 255)
-    nearer = values - table[upper - 1] < table[upper] - values
-    return (upper - nearer).astype(np.uint8), table
-
-
-def smoothed(levels: list[np.ndarray], counts: list[np.ndarray], unigrams: np.ndarray) -> tuple[list, list]:
-    """Log probabilities of each level's n-grams, and what each level's nodes as contexts hand down.
-
-    A level's n-grams are sorted codes; the first word's level is implied by the word numbers.
+    Added are n_tokens, n_known, train_tokens, base_score (words alone) and score (in context).
     """
-    chances, handed = [unigrams], []
-    suffixes = np.full(len(unigrams), 0)
-    for n, (codes, count) in enumerate(zip(levels, counts[1:])):
-        context, word = codes // WORDS, codes % WORDS
-        chance = (count - DISCOUNT) / counts[n][context]
-        # An n-gram without its first word, which is in the model whenever the n-gram is.
-        suffixes = places_in(levels[n - 1], suffixes[context] * WORDS + word) if n else word
-        left = 1 - np.bincount(context, chance, len(counts[n]))
-        below = 1 - np.bincount(context, chances[n][suffixes], len(counts[n]))
-        handed.append(np.log10(np.maximum(left, 1e-9) / np.maximum(below, 1e-9)))
-        chances.append(chance)
-    return [np.log10(chance) for chance in chances], handed
-
-
-def trie_level(codes: np.ndarray, contexts: int, chances: np.ndarray, handed: np.ndarray) -> dict:
-    """A level in compact form: successors by context, where each context's start, and their values."""
-    starts = np.searchsorted(codes, np.arange(contexts + 1) * WORDS)
-    # A context's successors are stored above the previous context's largest, which keeps them monotone.
-    word, context = codes % WORDS, codes // WORDS
-    largest = np.zeros(contexts, np.int64)
-    np.maximum.at(largest, context, word + 1)
-    base = np.append(0, np.cumsum(largest))
-    level = {"successors": elias_fano.encode(word + base[context]), "pointers": elias_fano.encode(starts)}
-    level["bases"] = elias_fano.encode(base)
-    level["chances"], level["chance_values"] = quantised(chances)
-    level["handed"], level["handed_values"] = quantised(handed)
-    return level
-
-
-def successor(level: dict, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The node of each word among the successors of its context; -1 where there is none."""
-    found = np.full(len(contexts), -1)
-    asked = np.flatnonzero((contexts >= 0) & (words >= 0))
-    codes, place = np.unique(contexts[asked] * WORDS + words[asked], return_inverse=True)
-    context, word = codes // WORDS, codes % WORDS
-    low, end = (elias_fano.values_at(level["pointers"], context + i) for i in (0, 1))
-    base, top = (elias_fano.values_at(level["bases"], context + i) for i in (0, 1))
-    wanted = np.where(base + word < top, word + base, -1)
-    node = np.full(len(codes), -1)
-    open_rows = np.flatnonzero((low < end) & (wanted >= 0))
-    low, high, wanted = low[open_rows], end[open_rows] - 1, wanted[open_rows]
-    while (low < high).any():
-        middle = (low + high) // 2
-        below = elias_fano.values_at(level["successors"], middle) < wanted
-        low, high = np.where(below, np.minimum(middle + 1, high), low), np.where(below, high, middle)
-    same = elias_fano.values_at(level["successors"], low) == wanted
-    node[open_rows[same]] = low[same]
-    found[asked] = node[place]
-    return found
-
-
-def log_chances(levels: list[dict], words: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
-    """Log probability of every word after the first, where rare words lack their own part."""
-    total = np.zeros(len(words) - 1)
-    open_places = np.ones(len(total), bool)
-    nodes = [words]
-    for n, level in enumerate(levels, 1):
-        nodes.append(successor(level, nodes[-1][:-1], words[n:]))
-    for n in range(len(levels), 0, -1):
-        level, node, context = levels[n - 1], nodes[n], nodes[n - 1][:-1]
-        places = np.arange(n - 1, len(total))
-        known = open_places[places] & (node >= 0)
-        total[places[known]] += level["chance_values"][level["chances"][node[known]]]
-        open_places[places[known]] = False
-        missed = open_places[places] & (context >= 0)
-        total[places[missed]] += level["handed_values"][level["handed"][context[missed]]]
-    frequent = open_places & (words[1:] >= 0)
-    total[frequent] += unigrams[words[1:][frequent]]
-    return total
-
-
-class Model:
-    """Counts of a training corpus and the trie of its frequent n-grams."""
-
-    def __init__(self, training: DataFrame):
-        spark = training.sparkSession
-        training = training.select(F.col("text").cast("binary").alias("text"))
-        words = training.mapInArrow(count_words, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-        self.counts = keep(words, "word-counts")
-        row = self.counts.agg(F.sum("n"), F.count(F.lit(1))).first()
-        self.tokens, distinct = row[0] or 0, row[1]
-        self.room = self.tokens + ADDED * (distinct + 1)
-        frequent = (F.col("n") >= self.tokens * FREQUENT_WORDS) | (F.col("word") == F.lit(END))
-        self.rare = self.counts.filter(~frequent)
-        table = sorted((-n, bytes(word)) for word, n in self.counts.filter(frequent).collect())
-        numbers = {word: i for i, (_, word) in enumerate(table)}
-        counts = [np.array([-n for n, _ in table], np.float64)]
-        enough = int((counts[0] >= self.tokens * FREQUENT_NGRAMS).sum())
-        common = {word: i for word, i in numbers.items() if i < enough or word == END}
-        levels: list[np.ndarray] = []
-        for _ in range(ORDER - 1):
-            ngrams = count_ngrams(training, common, levels).filter(F.col("n") >= self.tokens * FREQUENT_NGRAMS)
-            found = np.array(sorted(tuple(x) for x in ngrams.collect()), np.int64).reshape(-1, 2)
-            levels.append(found[:, 0])
-            counts.append(found[:, 1].astype(np.float64))
-        unigrams = (counts[0] + ADDED) / self.room
-        chances, handed = smoothed(levels, counts, unigrams)
-        trie = [
-            trie_level(codes, len(counts[n]), chances[n + 1], handed[n]) for n, codes in enumerate(levels)
-        ]
-        self.shared = spark.sparkContext.broadcast((numbers, np.log10(unigrams), trie))
-
-    def summaries(self) -> Callable[[Column], Column]:
-        """A column function from a text to its sums over frequent words, and its rare words."""
-        shared = self.shared
-
-        @F.arrow_udf(SUMMARY)
-        def summarise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            numbers, unigrams, trie = shared.value
-            trie = [{k: elias_fano.mapped(v) if isinstance(v, dict) else v for k, v in level.items()} for level in trie]
-            for texts in batches:
-                texts = texts.to_pylist()
-                parts = [texts[part] for part in blocks(texts, SCORED_BYTES)]
-                found = [x for part in parts for x in summaries_of(part, numbers, unigrams, trie)]
-                yield pa.array(found, ARROW_SUMMARY)
-
-        return summarise
-
-    def score(self, docs: DataFrame) -> DataFrame:
-        """``docs`` (doc_id, text, ...) without text, with n_tokens, n_known, base_score and score."""
-        others = [c for c in docs.columns if c != "text"]
-        summary = self.summaries()(F.col("text").cast("binary")).alias("sums")
-        rows = keep(docs.select(*others, F.monotonically_increasing_id().alias("row"), summary), "text-scores")
-        unseen = float(np.log10(ADDED / self.room))
-        more = F.log10((F.col("n") + ADDED) / F.lit(self.room)) - unseen
-        rare = (
-            rows.select("row", F.explode("sums.rare").alias("word")).join(self.rare, "word")
-            .groupBy("row").agg(F.count(F.lit(1)).alias("seen"), F.sum(more).alias("more"))
-        )
-        floor = F.size("sums.rare") * unseen + F.coalesce("more", F.lit(0.0))
-        return rows.join(rare, "row", "left").select(
-            *others,
-            "sums.n_tokens",
-            (F.col("sums.n_known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-            F.lit(self.tokens).cast("long").alias("train_tokens"),
-            (F.col("sums.base") + floor).alias("base_score"),
-            (F.col("sums.score") + floor).alias("score"),
-        )
-
-
-def summaries_of(texts: list, numbers: dict, unigrams: np.ndarray, trie: list[dict]) -> list[dict]:
-    """The summary of each text; n-grams are looked up for all texts at once."""
-    ids = [numbered(text, numbers) for text in texts]
-    # -1 between texts keeps n-grams from running over their borders.
-    joined = np.concatenate([np.append(x, -1) for x in ids])
-    chances = log_chances(trie, joined, unigrams)
-    results, at = [], 0
-    for text, x in zip(texts, ids):
-        known = x[1:][x[1:] >= 0]
-        words = words_of(text)
-        results.append(
-            {
-                "n_tokens": len(x) - 1,
-                "n_known": len(known),
-                "base": float(unigrams[known].sum()),
-                "score": float(chances[at : at + len(x) - 1].sum()),
-                "rare": [words[i] for i in np.flatnonzero(x[1:-1] < 0)],
-            }
-        )
-        at += len(x) + 1
-    return results
+    others = docs.drop("text").schema
+    block = StructType().add("block", "long").add("training", "boolean").add("n_tokens", "long")
+    block = block.add("vocabulary", "binary").add("words", "binary").add("rows", ArrayType(others))
+    texts = docs.select(
+        *others.names,
+        F.col("text").cast("binary").alias("text"),
+        F.coalesce(training, F.lit(False)).alias("training"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    blocks = keep(texts.mapInArrow(gather(others.names), block), "word-blocks")
+    size = blocks.agg(F.sum("n_tokens"), F.sum(F.when(F.col("training"), F.col("n_tokens")))).first()
+    shards = 1 + (size[0] or 0) // SHARD_TOKENS
+    questions = blocks.select("block", "training", "vocabulary", "words").mapInArrow(ask(shards), QUESTIONS)
+    answers = questions.groupBy("shard").applyInArrow(answer, ANSWERS)
+    result = StructType([*others, *StructType.fromDDL(SCORES)])
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_blocks(size[1] or 0), result)
 
 
 def held_out() -> Column:
@@ -313,4 +233,4 @@ def held_out() -> Column:
 def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of every document under a model of the documents not held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", held_out().alias("held_out"), "text")
-    return Model(docs.filter("not held_out")).score(docs)
+    return score(docs, ~F.col("held_out"))
