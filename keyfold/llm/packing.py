@@ -173,14 +173,16 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Every piece of every document with a checksum of its ids and its place in a sequence."""
+    """Every piece of every document: its ids (little-endian 32-bit) and its place in a sequence."""
     with open(tokenizer_file, encoding="utf-8") as file:
         pieces = document_pieces(docs, file.read())
-    checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(keep(checked, "packing"))
+    return pack_pieces(keep(pieces, "packing"))
 
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The whole documents table packed with the tokenizer that TOKENIZER_DIR offers."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packed_documents(read_table(spark, folder, "documents"), tokenizer_file)
+    packed = packed_documents(read_table(spark, folder, "documents"), tokenizer_file)
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

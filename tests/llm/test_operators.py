@@ -238,9 +238,11 @@ def test_packing(docs, empty, spark):
     for doc_id, text in enumerate(TEXTS):
         own = {p["piece"]: np.frombuffer(p["ids"], "<u4").tolist() for p in pieces if p["doc_id"] == doc_id}
         assert sum((own[i] for i in sorted(own)), []) == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
-    sequences = {}
+    sequences, packed = {}, {}
     for row in packing.packed_documents(docs, path).collect():
         sequences.setdefault(row["sequence_id"], []).append((row["offset"], row["length"]))
+        packed[row["doc_id"], row["piece"]] = bytes(row["ids"])
+    assert packed == {(p["doc_id"], p["piece"]): bytes(p["ids"]) for p in pieces}
     for places in sequences.values():
         places.sort()
         assert [at for at, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]

@@ -16,3 +16,4 @@ def test_stages_pass_on_documents(spark, sf0001):
     assert sizes == sorted(sizes, reverse=True) and 0 < sizes[-1] < sizes[0]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert packed.select("doc_id").distinct().count() == sizes[-1]
+    assert packed.filter("length(ids) = 4 * length").count() == packed.count()
