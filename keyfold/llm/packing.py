@@ -11,7 +11,8 @@ The tokenizer must be one that lower-cases text, drops white space, splits words
 pattern and spells them in byte letters.  Words are then independent of each other, and
 each distinct word of a partition is tokenised once.  Words of Latin letters, digits and
 ASCII signs go straight to the tokenizer's vocabulary model; all others take its
-whole pipeline.
+whole pipeline.  So does a whole text that spells out one of the tokenizer's added tokens,
+such as ``<|endoftext|>``, which stands for a single id wherever it occurs.
 
 Defined results: a null or empty text is a document of ``END_ID`` alone; repeated rows are
 packed as often as they occur; very long texts give as many pieces as they need; an empty
@@ -61,8 +62,9 @@ class WordIds(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        splitter = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        settings = json.loads(tokenizer_json)
+        self.added = [token["content"] for token in settings.get("added_tokens") or []]
+        splitter = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         latin = splitter.replace(r"[\p{L}]", "[a-zß-öø-ÿ]").replace(r"[\p{N}]", "[0-9]")
         self.parts_of = re.compile(latin.replace(r"[^\s\p{L}\p{N}]", "[^a-zß-öø-ÿ0-9]")).findall
         self.letters = byte_letters()
@@ -73,10 +75,13 @@ class WordIds(dict):
         if PLAIN_WORD.fullmatch(word):
             ids = b"".join([self.part(part) for part in self.parts_of(word.lower())])
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = self.encoded(word)
         self[word] = ids
         return ids
 
+    def encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def part(self, part: str) -> bytes:
         if (ids := self.parts.get(part)) is None:
             letters = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
@@ -87,6 +92,8 @@ class WordIds(dict):
         if len(self) > REMEMBERED_WORDS:
             self.clear()
             self.parts.clear()
+        if text and any(token in text for token in self.added):
+            return self.encoded(text)
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
 
 

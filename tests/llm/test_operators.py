@@ -233,9 +233,12 @@ def test_packing(docs, empty, spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
+    texts = [*TEXTS, "one<|endoftext|>Two <|startoftext|>\n it's", "<|endoftext|>", "<|ENDOFTEXT|> é<|endoftext|>"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     with open(path, encoding="utf-8") as file:
         pieces = packing.document_pieces(docs, file.read()).collect()
-    for doc_id, text in enumerate(TEXTS):
+    assert [np.frombuffer(p["ids"], "<u4").tolist() for p in pieces if p["doc_id"] == len(TEXTS) + 1] == [[49407, 0]]
+    for doc_id, text in enumerate(texts):
         own = {p["piece"]: np.frombuffer(p["ids"], "<u4").tolist() for p in pieces if p["doc_id"] == doc_id}
         assert sum((own[i] for i in sorted(own)), []) == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
     sequences, packed = {}, {}
