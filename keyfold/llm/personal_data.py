@@ -7,12 +7,12 @@ Kinds and their validators:
 ``ip``                four numbers of at most 255
 ``card``              12 to 19 digits that pass the Luhn check
 ``phone``             a leading ``+`` and 9 to 15 digits
-``iban``              15 to 34 letters and digits that pass the mod-97 check
+``iban``              as long as its country's accounts are, and passing the mod-97 check
 ``local_phone``       three groups of digits without a ``+``; only context confirms these
 ====================  ====================================================================
 
 Every span gets a score: a start value for its kind plus ``CONTEXT_GAIN`` if one of
-the kind's context words stands just before it.  The first four kinds are reported
+the kind's context words stands in the ``CONTEXT_CHARS`` before it.  The first four kinds are reported
 whenever their validator agrees; the last two need ``MIN_SCORE`` as well.
 
 Everything is a DataFrame expression.  The patterns are possessive and start only at
@@ -38,6 +38,19 @@ CONTEXT_GAIN = 0.3
 MIN_SCORE = 0.6
 
 
+#: Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+IBAN = "|".join(
+    f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}+" for length, countries in IBAN_COUNTRIES.items()
+)
+
+
 class Kind(NamedTuple):
     name: str
     pattern: str
@@ -69,7 +82,7 @@ KINDS = [
     ),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{IBAN})(?![A-Za-z0-9])",
         0.6, r"iban|account|bank|transfer", False,
     ),
     Kind(
@@ -122,8 +135,13 @@ def spans_of(kind: Kind, order: int, text: Column, found: Column) -> Column:
     """The confirmed spans of one kind as structs, from the strings its pattern found.
 
     Cutting the text at the matches gives the pieces between them; adding up the
-    lengths of pieces and matches gives the positions in one walk over the text.
+    lengths of pieces and matches gives the positions in one walk over the text, which also
+    carries along the last characters before each match.
     """
+
+    def ending(part: Column) -> Column:
+        return F.substring(part, -CONTEXT_CHARS, CONTEXT_CHARS)
+
     pieces = F.split(text, kind.pattern, -1)
     around = F.transform(
         F.arrays_zip(found.alias("value"), F.slice(pieces, F.lit(1), F.size(found)).alias("piece")),
@@ -131,29 +149,45 @@ def spans_of(kind: Kind, order: int, text: Column, found: Column) -> Column:
             x["value"].alias("value"),
             F.length(x["piece"]).alias("gap"),
             F.length(x["value"]).alias("size"),
-            F.lower(F.substring(x["piece"], -CONTEXT_CHARS, CONTEXT_CHARS)).alias("before"),
+            ending(x["piece"]).alias("piece_end"),
+            ending(x["value"]).alias("value_end"),
         ),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    start = F.struct(
+        F.lit(0).alias("at"),
+        F.lit("").alias("passed"),
+        F.array().cast("array<struct<at:int,before:string>>").alias("starts"),
+    )
     starts = F.aggregate(
         around,
         start,
         lambda acc, x: F.struct(
             (acc["at"] + x["gap"] + x["size"]).alias("at"),
-            F.concat(acc["starts"], F.array(acc["at"] + x["gap"])).alias("starts"),
+            ending(F.concat(acc["passed"], x["piece_end"], x["value_end"])).alias("passed"),
+            F.concat(
+                acc["starts"],
+                F.array(
+                    F.struct(
+                        (acc["at"] + x["gap"]).alias("at"),
+                        ending(F.concat(acc["passed"], x["piece_end"])).alias("before"),
+                    )
+                ),
+            ).alias("starts"),
         ),
         lambda acc: acc["starts"],
     )
     spans = F.zip_with(
         around,
         starts,
-        lambda x, at: F.struct(
-            at.alias("start"),
+        lambda x, start: F.struct(
+            start["at"].alias("start"),
             F.lit(order).alias("kind_order"),
-            (at + x["size"]).alias("end"),
+            (start["at"] + x["size"]).alias("end"),
             F.lit(kind.name).alias("kind"),
             x["value"].alias("value"),
-            (F.lit(kind.score) + F.when(x["before"].rlike(kind.context), CONTEXT_GAIN).otherwise(0.0)).alias("score"),
+            (
+                F.lit(kind.score) + F.when(F.lower(start["before"]).rlike(kind.context), CONTEXT_GAIN).otherwise(0.0)
+            ).alias("score"),
         ),
     )
     return F.filter(

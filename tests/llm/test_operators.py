@@ -78,6 +78,8 @@ def test_personal_data(spark, empty):
         "card 4111 1111 1111 1111, 4111-1111-1111-1112", "call +49 (30) 1234-567 or +1 2",
         "iban DE89 3704 0044 0532 0130 00 and DE88 3704 0044 0532 0130 00", "phone 555 123 4567, or 555 123 4567",
         None, "@" * 3000 + "a." * 3000, "a@" + "b." * 20000 + "c",
+        "iban DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "account DE89 3704 0044 0532 0130 00 EUR 50",
+        "phone 555 123 4567" + " " * 40 + "555 123 4567",
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {k: [(s["kind"], texts[k][s["start"] : s["end"]]) for s in row["spans"]] for k, row in by_id(personal_data.find_personal_data(docs)).items()}
@@ -86,7 +88,9 @@ def test_personal_data(spark, empty):
     assert found[2] == [("card", "4111 1111 1111 1111")]
     assert found[3] == [("phone", "+49 (30) 1234-567")]
     assert [x for x in found[4] if x[0] == "iban"] == [("iban", "DE89 3704 0044 0532 0130 00")]
-    assert found[5] == [("local_phone", "555 123 4567")]
+    assert found[5] == [("local_phone", "555 123 4567")] * 2 and found[11] == [("local_phone", "555 123 4567")]
+    for k in (9, 10):
+        assert [x for x in found[k] if x[0] == "iban"] == [("iban", "DE89 3704 0044 0532 0130 00")]
     assert found[6] == found[7] == [] and found[8] == [("email", texts[8])]
     assert personal_data.find_personal_data(empty).count() == 0
 
