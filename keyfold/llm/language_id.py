@@ -11,8 +11,9 @@ of documents is then scored by the product of its presence matrix with that tabl
 Before comparison letters are lower-cased, and whatever is no letter becomes one
 space.  n-grams are numbered by a hash into ``N_GRAMS`` places.
 
-The model is fitted on a sample of labelled texts: about ``SAMPLE`` documents, shared
-evenly among languages and chosen by a hash of their ids.
+The model is fitted on a sample of labelled texts: at most ``SAMPLE`` documents, shared
+evenly among languages and chosen by a hash of their ids and texts, whatever ids are
+missing or repeated.  Of equal documents the sample has one.
 
 Defined results: a text that is null or without letters is ``und`` with score 0, and so
 is every text if there was nothing to learn from.  Of equal scores the language first in
@@ -26,7 +27,7 @@ from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -116,15 +117,29 @@ def fit(sets: list[np.ndarray], labels: list[str]) -> tuple[list[str], np.ndarra
     return languages, table
 
 
+def training_sample(rows: DataFrame, counts: dict[str, int]) -> DataFrame:
+    """lang and text of equally many rows of each language, whose numbers of rows are ``counts``."""
+    most = max(1, SAMPLE // len(counts))
+    # Twice the rows needed, so that hardly any language falls short of its part.
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 2 * most / n)])
+    place = F.xxhash64("doc_id", "text")
+    drawn = rows.select("lang", "text", place.alias("place")).filter(
+        F.pmod("place", F.lit(1 << 30)) / (1 << 30) < share[F.col("lang")]
+    )
+    in_order = Window.partitionBy("lang").orderBy("place")
+    return (
+        drawn.dropDuplicates(["lang", "place"]).withColumn("turn", F.row_number().over(in_order))
+        .filter(F.col("turn") <= most).select("lang", "text")
+    )
+
+
 def train(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """A model from documents with text and lang; rows without either teach nothing."""
     rows = labelled.filter("text is not null and lang is not null")
     counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
     if not counts:
         return fit([], [])
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, SAMPLE / len(counts) / n)])
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    sample = rows.filter(place < share[F.col("lang")]).select("lang", n_gram_sets("text").alias("grams"))
+    sample = training_sample(rows, counts).select("lang", n_gram_sets("text").alias("grams"))
     found = sorted((row["lang"], bytes(row["grams"])) for row in sample.collect() if row["grams"])
     return fit([np.frombuffer(grams, np.int32) for _, grams in found], [lang for lang, _ in found])
 

@@ -268,6 +268,17 @@ def test_bin_completion_beats_first_choice():
     assert packed == counts and pack({}, 10) == []
 
 
+def test_language_sample_is_bounded_without_ids(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE", 40)
+    rows = [(None, f"text {i}", "en") for i in range(500)] + [(7, f"texte {i}", "fr") for i in range(500)]
+    rows += [(8, "same", "de")] * 500
+    sample = language_id.training_sample(
+        spark.createDataFrame(rows, "doc_id long, text string, lang string"), {"en": 500, "fr": 500, "de": 500}
+    )
+    found = Counter(row["lang"] for row in sample.collect())
+    assert 5 <= found["en"] <= 13 and 5 <= found["fr"] <= 13 and found["de"] <= 1
+
+
 def test_classifiers_on_held_out_documents(spark, sf001, docs, empty):
     known = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang")
     language = language_id.language_id(spark, sf001).join(known, "doc_id").filter("held_out")
