@@ -168,7 +168,12 @@ def classifier(spark: SparkSession, model: tuple[list[str], np.ndarray]) -> Call
 
 
 def drop_unidentified(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """``docs`` without texts in no known language; all columns stay as they are."""
+    """``docs`` without texts in no known language; all columns stay as they are.
+
+    If no language is known, only texts without letters go.
+    """
+    if not model[0]:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     found = classifier(docs.sparkSession, model)(F.col("row.text"))
     return docs.select(row.alias("row")).select("row", found.alias("found")).filter(

@@ -293,5 +293,8 @@ def test_classifiers_on_held_out_documents(spark, sf001, docs, empty):
     assert found[0] == found[1] == found[2] == "und" and found[5] in ("en", "fr")
     nothing = language_id.train(empty)
     assert docs.select(language_id.classifier(spark, nothing)("text").alias("r")).filter("r.lang_pred <> 'und'").count() == 0
+    with_letters = {i for i, text in enumerate(TEXTS) if any(map(str.isalpha, text or ""))}
+    kept = language_id.drop_unidentified(docs, nothing)
+    assert kept.columns == docs.columns and {row["doc_id"] for row in kept.collect()} == with_letters
     unlabelled = quality.scorer(spark, quality.train(docs, labels.limit(0)))
     assert docs.select(unlabelled(F.col("text")).alias("s")).filter("s <> 0.5").count() == 0
