@@ -5,10 +5,10 @@ smaller doc_id is a repeat, and every word that a repeat covers is removed.  Win
 judged on the texts as they came, not on what is left of them.
 
 Seeds: from every window the smallest hash of its runs of ``SEED`` words is chosen, so equal
-windows choose equal seeds, and neighbouring windows mostly share theirs.  Documents that
-share a seed are joined on it.  Extension: from a shared seed on, the document's windows
-that chose it are compared in both directions by the hash of all their words; windows
-that follow each other merge into maximal repeats, which are never shorter than a window.
+windows choose equal seeds, and neighbouring windows mostly share theirs.  A seed that only one
+document has rules out all windows that chose it.  The remaining windows are compared across
+all documents by a 64-bit hash of their words; repeats that overlap or touch are removed
+as one passage, which is never shorter than a window.
 
 Each task first compares its own documents.  What it can tell by itself it does not ask
 about, so for one seed or window it sends a single question, however many of its documents
@@ -35,7 +35,7 @@ from keyfold.llm.word_hashes import WordHashes, run_hashes
 
 WINDOW = 13
 SEED = 5
-#: Seeds need only be told apart roughly, since windows are compared in full afterwards.
+#: Seeds need only be told apart roughly, since windows are compared by longer hashes afterwards.
 SEED_BITS = 40
 #: Seeds or windows that a task compares at a time.
 AT_ONCE = 3_000_000
@@ -98,7 +98,7 @@ def ask_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def ask_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The windows around shared seeds; one that an earlier document of the task has is settled."""
+    """The windows that chose shared seeds; one that an earlier document of the task has is settled."""
 
     def rows():
         words = WordHashes()
