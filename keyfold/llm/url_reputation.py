@@ -50,7 +50,7 @@ def url_host(url: Column) -> Column:
 
 def url_path(url: Column) -> Column:
     """The path of an address, with its first slash; empty if there is none."""
-    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(/[^?#]*)", 1), F.lit(""))
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(/[^?#]*)?", 1), F.lit(""))
 
 
 def longest_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:

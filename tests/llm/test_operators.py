@@ -101,6 +101,7 @@ def test_url_rules_and_reputation(spark):
         (6, "x://notexample.org/es/"), (7, "x://s.com/de/1"),
         *[(100 + i, f"x://bad.com/de/{i}") for i in range(60)], *[(200 + i, f"x://good{i}.com/fr/") for i in range(60)],
         (8, "x://bad.com/other"), (9, "x://good1.com/other"), (9, "x://good1.com/other"),
+        (10, "http://b.com?u=http://x.com/de/"), (11, "http://b.com#http://x.com/de/"),
     ]
     found = url_reputation.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), url_reputation.RULES)
     rows = {row["page_id"]: (row["host"], row["path"], row["rule"], row["verdict"]) for row in found.collect()}
@@ -108,6 +109,7 @@ def test_url_rules_and_reputation(spark):
     assert rows[1] == ("a.example.org", "/es/1", "example.org/es/", "block")
     assert rows[2][2:] == ("example.org/en/1", "block") and rows[3] == ("b.org", "", None, "allow")
     assert rows[4] == rows[5] == ("", "", None, "allow") and rows[6][2:] == ("org/", "allow")
+    assert rows[10] == rows[11] == ("b.com", "", None, "allow")
     assert rows[8][2:] == (None, "block") and rows[9][2:] == (None, "allow")
 
 
