@@ -1,16 +1,19 @@
 """Scoring texts with an n-gram model of the whole corpus.
 
 Every word, pair and triple of words in the training documents is counted, however rare it
-is and however large the corpus.  Such a table outgrows any single machine, so it is dealt
-over shards by the n-grams' hashes; no shard is larger for a frequent word or context.
+is and however large the corpus.  Such a model outgrows any single machine, so it is a trie
+in shards: n-grams are dealt over them by hash, which splits the successors of a frequent
+context evenly.
 
-Documents are first gathered in blocks of about ``BLOCK_TOKENS``.  A block sends each
-distinct n-gram once to its shard, with its number of occurrences if the block belongs to
-the training documents.  The shard adds these up and answers every block with the totals,
-from which the block works out its documents' scores.  n-grams are told apart by
-``CODE_BITS`` bits of their hashes: among ten billion, one in some millions shares the count
-of another.  They travel sorted, as differences whose bytes of equal weight stand together,
-which compresses well.
+Documents are first gathered in blocks.  A block sends each distinct n-gram once to its
+shard, with its number of occurrences in training documents.  The shard adds these up in a
+compact trie (:class:`Trie`), finds each n-gram there by its context and then among the
+successors of that context, and answers the blocks, which work out their documents' scores.
+A block never sends more messages than it has n-grams, so they grow with the corpus.
+
+n-grams are told apart by ``CODE_BITS`` bits of hashes: among ten billion, one in some
+millions shares the count of another.  Counts of words are exact.  Those of longer n-grams
+are quantised to ``STEPS`` steps for each doubling, an error below 0.2 %.
 
 Probabilities are smoothed with a Dirichlet prior: each context counts ``PRIOR`` occurrences
 more, dealt out as the next shorter context predicts.  The shortest level adds ``ADDED`` to
@@ -19,7 +22,8 @@ every count, with one more place for all unseen words.
 Words are split at ASCII white space, A-Z in lower case, and every document ends with an end
 token, which is also the context of its first word.  Defined results: null and empty
 texts consist of the end token; repeated rows count and are scored as often as they occur;
-without training documents every token is unseen; other columns are not looked at.
+without training documents every token is unseen; other columns are passed on in a struct
+of their own, whatever their names.
 """
 
 from __future__ import annotations
@@ -30,82 +34,68 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
+from keyfold.llm.blocks import blocks as cut_blocks
+from keyfold.llm.elias_fano import EliasFano, search_within
+from keyfold.llm.packed_integers import from_planes, from_steps, to_planes, to_steps
 from keyfold.llm.tables import hash_remainder, keep, read_table
-from keyfold.llm.word_hashes import WordHashes, run_hashes
+from keyfold.llm.word_hashes import FACTOR, WordHashes, run_hashes
 
 ADDED = 0.1
 PRIOR = 2.0
-END = b"\n"
-#: Tokens that are asked about and scored together.
-BLOCK_TOKENS = 500_000
-#: Tokens of the corpus for each shard of the table of counts.
+#: The end token; no UTF-8 text holds this byte.
+END = b"\xff"
+#: Text that is asked about and scored together.
+BLOCK_BYTES = 5_000_000
+#: Tokens of the corpus for each shard of the trie.
 SHARD_TOKENS = 1_000_000
 CODE_BITS = 56
+#: Bits of a code that name the context of a pair or triple; the others name the successor.
+CONTEXT_BITS = 28
+STEPS = 256
 
 QUESTIONS = "shard int, block bigint, codes binary, n binary"
-ANSWERS = "block bigint, shard int, totals binary, words bigint"
-SCORES = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-
-
-def to_planes(values: np.ndarray) -> bytes:
-    """Integers in compressed form: their first bytes side by side, then their second bytes, and so on."""
-    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
-
-
-def from_planes(data: bytes, kind: type) -> np.ndarray:
-    """The integers that ``to_planes`` compressed."""
-    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd")
-    rows = np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(rows.T).view(kind).reshape(-1)
-
-
-def gather(others: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function that puts documents in blocks, those for training apart from the rest."""
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        held: dict[bool, list] = {True: [], False: []}
-        sizes = {True: 0, False: 0}
-
-        def block(training: bool) -> pa.RecordBatch:
-            numbers, rows, words = zip(*held[training])
-            stream = np.concatenate([hashes.of_words([END]), *words])
-            vocabulary, places, n = np.unique(stream, return_inverse=True, return_counts=True)
-            frequent = np.argsort(-n)  # small numbers for frequent words compress better
-            rank = np.empty(len(n), np.uint32)
-            rank[frequent] = np.arange(len(n))
-            held[training], sizes[training] = [], 0
-            columns = {
-                "block": pa.array([numbers[0]], pa.int64()),
-                "training": pa.array([training]),
-                "n_tokens": pa.array([len(stream) - 1], pa.int64()),
-                "vocabulary": pa.array([vocabulary[frequent].tobytes()], pa.binary()),
-                "words": pa.array([to_planes(rank[places])], pa.binary()),
-                "rows": pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), pa.concat_arrays(rows)),
-            }
-            return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
-
-        for batch in batches:
-            rows = pa.StructArray.from_arrays([batch[name] for name in others], others)
-            for i, (number, training, text) in enumerate(zip(batch["row"], batch["training"], batch["text"])):
-                words, training = hashes.of_words([*(text.as_py() or b"").lower().split(), END]), training.as_py()
-                held[training].append((number.as_py(), rows.slice(i, 1), words))
-                sizes[training] += len(words)
-                if sizes[training] >= BLOCK_TOKENS:
-                    yield block(training)
-        for training, documents in held.items():
-            if documents:
-                yield block(training)
+ANSWERS = "block bigint, shard int, found binary, words bigint"
+FOUND = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+
+
+def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents (number, row, training, text) in blocks, with their texts as one compressed text."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+
+    def block() -> pa.RecordBatch:
+        texts = [(text or b"").lower() for batch in held for text in batch["text"].to_pylist()]
+        training = [known for batch in held for known in batch["training"].to_pylist()]
+        words = np.array([len(text.split()) for text in texts]) + 1
+        text = b" ".join([END, *[part for text in texts for part in (text, END)]])
+        columns = {
+            "block": held[0]["number"][:1],
+            "n_tokens": pa.array([words.sum()], pa.int64()),
+            "train_tokens": pa.array([words[training].sum()], pa.int64()),
+            "size": pa.array([len(text)], pa.int64()),
+            "text": pa.array([pa.compress(text, "zstd", asbytes=True)], pa.binary()),
+            "training": pa.array([training]),
+            "rows": pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), pa.concat_arrays([batch["row"] for batch in held])),
+        }
+        return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return blocks
+    for batch in batches:
+        texts = batch["text"].to_pylist()
+        for part in cut_blocks(texts, BLOCK_BYTES):
+            held.append(batch.slice(part.start, part.stop - part.start))
+            size += sum(len(text or b"") for text in texts[part])
+            if size >= BLOCK_BYTES:
+                yield block()
+                held, size = [], 0
+    if held:
+        yield block()
 
 
-def stream_of(vocabulary: bytes, words: bytes) -> np.ndarray:
+def stream_of(hashes: WordHashes, text: bytes, size: int) -> np.ndarray:
     """The word hashes of a block: an end token, then every document with its own."""
-    return np.frombuffer(vocabulary, np.uint64)[from_planes(words, np.uint32)]
+    return hashes.of_words(pa.decompress(text, size, "zstd", asbytes=True).split())
 
 
 def codes_of(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,58 +104,108 @@ def codes_of(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     No triple reaches over the end of a document.  Codes of single words are odd, others even.
     """
     inner = np.flatnonzero(stream[1:-1] != stream[0])
-    codes = np.concatenate([run_hashes(stream[1:], 1), run_hashes(stream, 2), run_hashes(stream, 3)[inner]])
-    codes >>= np.uint64(64 - CODE_BITS)
-    codes &= ~np.uint64(1)
-    codes[: len(stream) - 1] |= np.uint64(1)
-    return codes, inner + 1
+    words, pairs, triples = [run_hashes(stream, size) for size in (1, 2, 3)]
+    unused = np.uint64(64 - CODE_BITS)
+    successor_bits = np.uint64(CODE_BITS - CONTEXT_BITS)
+
+    def in_context(contexts: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        return (contexts >> np.uint64(64 - CONTEXT_BITS) << successor_bits) | (grams >> np.uint64(64) - successor_bits)
+
+    longer = np.concatenate([in_context(words[:-1], pairs), in_context(pairs[:-1], triples)[inner]])
+    return np.concatenate([words[1:] >> unused | np.uint64(1), longer & ~np.uint64(1)]), inner + 1
+
+
+def by_shard(codes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts codes by shard, and where each shard's codes end."""
+    shard = (codes * FACTOR >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    return np.argsort(shard, kind="stable"), np.cumsum(np.bincount(shard.astype(np.int64), minlength=shards))
 
 
 def ask(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function from blocks to their questions, one for each shard."""
-    edges = np.array([(i << CODE_BITS) // shards for i in range(1, shards)], np.uint64)
+    """A function from blocks to their questions, one for each shard that has any of their n-grams."""
 
     def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in batches:
-            for number, training, vocabulary, words in zip(*[batch[i] for i in range(4)]):
-                codes, n = np.unique(codes_of(stream_of(vocabulary.as_py(), words.as_py()))[0], return_counts=True)
-                cuts = np.searchsorted(codes, edges)
-                steps = [to_planes(np.diff(part, prepend=np.uint64(0))) for part in np.split(codes, cuts)]
-                counts = [to_planes(part) if training.as_py() else None for part in np.split(n.astype(np.uint64), cuts)]
+            for number, size, text, training in zip(*[batch[name] for name in ("block", "size", "text", "training")]):
+                stream = stream_of(hashes, text.as_py(), size.as_py())
+                codes, inner = codes_of(stream)
+                document = np.cumsum(stream[:-1] == stream[0]) - 1
+                counts = np.array(training.as_py(), np.float64)[document]
+                codes, places = np.unique(codes, return_inverse=True)
+                n = np.bincount(places, np.concatenate([counts, counts, counts[inner]])).astype(np.uint32)
+                order, ends = by_shard(codes, shards)
+                parts = [
+                    (shard, codes[part], n[part]) for shard, part in enumerate(np.split(order, ends[:-1])) if len(part)
+                ]
                 columns = [
-                    pa.array(range(shards), pa.int32()), pa.array([number.as_py()] * shards, pa.int64()),
-                    pa.array(steps, pa.binary()), pa.array(counts, pa.binary()),
+                    pa.array([shard for shard, _, _ in parts], pa.int32()),
+                    pa.array([number.as_py()] * len(parts), pa.int64()),
+                    pa.array([to_steps(part) for _, part, _ in parts], pa.binary()),
+                    pa.array([to_planes(part) for _, _, part in parts], pa.binary()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["shard", "block", "codes", "n"])
 
     return questions
 
 
+class Trie:
+    """The n-grams of a shard in two levels: words with their counts, and contexts with their successors.
+
+    Sorted words, sorted contexts and the pointers from contexts to their successors are monotone
+    sequences in Elias-Fano form.  The successors of a context stand together in ascending order, with
+    quantised counts.
+    """
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+        single = (codes & np.uint64(1)) == 1
+        self.words, self.word_counts = EliasFano(codes[single]), counts[single]
+        contexts, successors = self.split(codes[~single])
+        contexts, begins = np.unique(contexts, return_index=True)
+        self.contexts, self.pointers = EliasFano(contexts), EliasFano(np.append(begins, len(successors)))
+        self.successors = successors.astype(np.uint32)
+        self.quantised = (1 + np.round(STEPS * np.log2(counts[~single]))).astype(np.uint16)
+
+    @staticmethod
+    def split(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        bits = np.uint64(CODE_BITS - CONTEXT_BITS)
+        return (codes >> bits).astype(np.int64), (codes & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+
+    def look_up(self, codes: np.ndarray) -> np.ndarray:
+        """Counts of words, quantised counts of longer n-grams, and 0 for what the trie does not have."""
+        result = np.zeros(len(codes), np.uint64)
+        single = (codes & np.uint64(1)) == 1
+        places = self.words.find(codes[single])
+        result[np.flatnonzero(single)[places >= 0]] = self.word_counts[places[places >= 0]]
+        contexts, successors = self.split(codes[~single])
+        known = self.contexts.find(contexts)
+        inside = np.flatnonzero(known >= 0)
+        begins, ends = self.pointers.at(known[inside]), self.pointers.at(known[inside] + 1)
+        places = search_within(self.successors, begins, ends, successors[inside])
+        longer = np.flatnonzero(~single)[inside[places >= 0]]
+        result[longer] = self.quantised[places[places >= 0]]
+        return result
+
+
 def answer(questions: pa.Table) -> pa.Table:
-    """How often the training documents hold each n-gram that the blocks ask a shard about."""
-    asked = [np.cumsum(from_planes(codes.as_py(), np.uint64), dtype=np.uint64) for codes in questions["codes"]]
-    counts = [
-        from_planes(n.as_py(), np.uint64) if n.is_valid else np.zeros(len(codes), np.uint64)
-        for n, codes in zip(questions["n"], asked)
-    ]
-    codes, places = np.unique(np.concatenate(asked), return_inverse=True)
-    totals = np.bincount(places, np.concatenate(counts), len(codes)).astype(np.uint64)
-    words = int(np.count_nonzero(totals[(codes & np.uint64(1)) == 1]))
-    parts = np.split(totals[places], np.cumsum([len(part) for part in asked])[:-1])
+    """What the training documents hold of the n-grams that the blocks ask a shard about."""
+    asked = [from_steps(codes.as_py()) for codes in questions["codes"]]
+    counts = np.concatenate([from_planes(n.as_py(), np.uint32) for n in questions["n"]])
+    used = counts > 0
+    codes, places = np.unique(np.concatenate(asked)[used], return_inverse=True)
+    trie = Trie(codes, np.bincount(places, counts[used], len(codes)).astype(np.uint64))
     return pa.table(
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            "totals": pa.array([to_planes(part) for part in parts], pa.binary()),
-            "words": pa.array([words] * len(parts), pa.int64()),
+            "found": pa.array([to_planes(trie.look_up(part)) for part in asked], pa.binary()),
+            "words": pa.array([len(trie.words)] * len(asked), pa.int64()),
         }
     )
 
 
-def chances(stream: np.ndarray, totals: np.ndarray, room: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def chances(stream: np.ndarray, n: np.ndarray, inner: np.ndarray, room: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per token after the first: its word's count, its probability alone, and the one in its context."""
-    codes, inner = codes_of(stream)
-    n = totals[np.unique(codes, return_inverse=True)[1]].astype(np.float64)
     size = len(stream) - 1
     words, pairs, triples = n[:size], n[size : 2 * size], n[2 * size :]
     alone = (words + ADDED) / room
@@ -175,54 +215,58 @@ def chances(stream: np.ndarray, totals: np.ndarray, room: float) -> tuple[np.nda
     return words, alone, found
 
 
-def score_blocks(tokens: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A function from a block and the answers of all shards to the scores of its documents."""
+def score_blocks(shards: int, tokens: int, distinct: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function from a block and its answers to the scores of its documents."""
+    room = tokens + ADDED * (distinct + 1)
 
     def scores(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard")
-        totals = np.concatenate([from_planes(part.as_py(), np.uint64) for part in answers["totals"]])
-        room = tokens + ADDED * (sum(answers["words"].to_pylist()) + 1)
-        stream = stream_of(blocks["vocabulary"][0].as_py(), blocks["words"][0].as_py())
-        words, alone, found = chances(stream, totals, room)
+        stream = stream_of(WordHashes(), blocks["text"][0].as_py(), blocks["size"][0].as_py())
+        codes, inner = codes_of(stream)
+        codes, places = np.unique(codes, return_inverse=True)
+        found = np.empty(len(codes), np.uint64)
+        found[by_shard(codes, shards)[0]] = np.concatenate([from_planes(x.as_py(), np.uint64) for x in answers["found"]])
+        n = found.astype(np.float64)
+        longer = ((codes & np.uint64(1)) == 0) & (found > 0)
+        n[longer] = np.exp2((n[longer] - 1) / STEPS)
+        words, alone, likely = chances(stream, n[places], inner, room)
         ends = np.flatnonzero(stream == stream[0])
-        per_document = lambda values: pa.array(np.add.reduceat(values, ends[:-1]))
+        per_document = lambda values: np.add.reduceat(values, ends[:-1])
         rows = blocks["rows"][0].values
-        columns = {field.name: rows.field(i) for i, field in enumerate(rows.type)}
-        return pa.table(
-            columns
-            | {
-                "n_tokens": pa.array(np.diff(ends)),
-                "n_known": per_document((words > 0).astype(np.int64)),
-                "train_tokens": pa.array(np.full(len(rows), tokens, np.int64)),
-                "base_score": per_document(np.log10(alone)),
-                "score": per_document(np.log10(found)),
-            }
-        )
+        columns = [
+            np.diff(ends), per_document((words > 0).astype(np.int64)), np.full(len(rows), tokens, np.int64),
+            per_document(np.log10(alone)), per_document(np.log10(likely)),
+        ]
+        names = [field.split()[0] for field in FOUND.split(", ")]
+        return pa.table({"row": rows, "found": pa.StructArray.from_arrays([pa.array(x) for x in columns], names)})
 
     return scores
 
 
 def score(docs: DataFrame, training: Column) -> DataFrame:
-    """``docs`` (text, ...) without text, scored by a model of those for which ``training`` holds.
+    """``docs`` without text as struct column ``row``, and ``found`` with its scores by a model of the corpus.
 
-    Added are n_tokens, n_known, train_tokens, base_score (words alone) and score (in context).
+    The model learns from the documents for which ``training`` holds.  ``found`` has n_tokens, n_known,
+    train_tokens, base_score (words alone) and score (in context).
     """
     others = docs.drop("text").schema
-    block = StructType().add("block", "long").add("training", "boolean").add("n_tokens", "long")
-    block = block.add("vocabulary", "binary").add("words", "binary").add("rows", ArrayType(others))
+    block = StructType().add("block", "long").add("n_tokens", "long").add("train_tokens", "long").add("size", "long")
+    block = block.add("text", "binary").add("training", ArrayType(BooleanType())).add("rows", ArrayType(others))
     texts = docs.select(
-        *others.names,
-        F.col("text").cast("binary").alias("text"),
+        F.monotonically_increasing_id().alias("number"),
+        F.struct(*[F.col(f"`{name}`") for name in others.names]).alias("row"),
         F.coalesce(training, F.lit(False)).alias("training"),
-        F.monotonically_increasing_id().alias("row"),
+        F.col("text").cast("binary").alias("text"),
     )
-    blocks = keep(texts.mapInArrow(gather(others.names), block), "word-blocks")
-    size = blocks.agg(F.sum("n_tokens"), F.sum(F.when(F.col("training"), F.col("n_tokens")))).first()
+    blocks = keep(texts.mapInArrow(gather, block), "word-blocks")
+    size = blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first()
     shards = 1 + (size[0] or 0) // SHARD_TOKENS
-    questions = blocks.select("block", "training", "vocabulary", "words").mapInArrow(ask(shards), QUESTIONS)
-    answers = questions.groupBy("shard").applyInArrow(answer, ANSWERS)
-    result = StructType([*others, *StructType.fromDDL(SCORES)])
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_blocks(size[1] or 0), result)
+    questions = blocks.select("block", "size", "text", "training").mapInArrow(ask(shards), QUESTIONS)
+    answers = keep(questions.groupBy("shard").applyInArrow(answer, ANSWERS), "n-gram-counts")
+    distinct = answers.groupBy("shard").agg(F.max("words").alias("words")).agg(F.sum("words")).first()[0] or 0
+    scores = score_blocks(shards, size[1] or 0, distinct)
+    result = StructType().add("row", blocks.schema["rows"].dataType.elementType).add("found", StructType.fromDDL(FOUND))
+    return blocks.select("block", "size", "text", "rows").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scores, result)
 
 
 def held_out() -> Column:
@@ -233,4 +277,4 @@ def held_out() -> Column:
 def lm_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of every document under a model of the documents not held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", held_out().alias("held_out"), "text")
-    return score(docs, ~F.col("held_out"))
+    return score(docs, ~F.col("held_out")).select("row.doc_id", "row.held_out", "found.*")

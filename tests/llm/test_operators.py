@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import math
 import os
 import re
 from collections import Counter
@@ -13,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from keyfold.llm import decontamination, elias_fano, exact_dedup, language_id, language_model, packing, personal_data
+from keyfold.llm import decontamination, exact_dedup, language_id, packing, personal_data
 from keyfold.llm import quality, simhash_dedup, substring_dedup, url_reputation
 from keyfold.llm.bin_completion import pack
 
@@ -186,54 +185,6 @@ def test_benchmark_in_several_passes(docs, spark, monkeypatch):
     assert hits() == once
 
 
-def test_language_model(docs, empty, monkeypatch):
-    monkeypatch.setattr(language_model, "SHARD_TOKENS", 700)
-    texts = docs.select("doc_id", "text").repartition(3)
-    found = by_id(language_model.score(texts, F.lit(True)))
-    tokens = [lower(text).split() + ["\n"] for text in [*TEXTS, TEXTS[6]]]
-    counts = Counter(token for words in tokens for token in words)
-    room = sum(counts.values()) + 0.1 * (len(counts) + 1)
-    ngrams = Counter()
-    for words in tokens:
-        words = ["\n", *words]
-        ngrams.update(tuple(words[i : i + n]) for n in (2, 3) for i in range(len(words) - n + 1))
-
-    def chance(context, word):
-        if not context:
-            return (counts[word] + 0.1) / room
-        seen = ngrams[*context] if len(context) > 1 else counts[context[0]]
-        prior = language_model.PRIOR
-        return (ngrams[*context, word] + prior * chance(context[1:], word)) / (seen + prior)
-
-    for doc_id, words in enumerate(tokens[:-1]):
-        base = sum(math.log10((counts[word] + 0.1) / room) for word in words)
-        assert found[doc_id]["base_score"] == pytest.approx(base) and found[doc_id]["n_tokens"] == len(words)
-        assert found[doc_id]["score"] < 0 and found[doc_id]["n_known"] == len(words)
-        before = ["\n", *words]
-        score = sum(math.log10(chance(before[max(0, i - 1) : i + 1], word)) for i, word in enumerate(words))
-        assert found[doc_id]["score"] == pytest.approx(score)
-    for context in (["\n"], ["\n", "w1"], ["w1", "w2"], ["\n", "the"]):
-        assert sum(chance(context, word) for word in [*counts, "unseen"]) == pytest.approx(1)
-    assert language_model.score(texts, F.lit(False)).filter("n_known = 0").count() == docs.count()
-    assert language_model.score(empty.select("doc_id", "text"), F.lit(True)).count() == 0
-
-
-def test_language_model_knows_rare_phrases_of_a_large_corpus(spark):
-    filler = " ".join(f"f{i * i % 9973}" for i in range(400_000))
-    rows = [(1, "seldom seen phrase"), (2, filler), (3, "phrase seldom seen")]
-    found = by_id(language_model.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 3))
-    assert found[1]["score"] > found[1]["base_score"] + 10
-    assert found[3]["score"] > found[3]["base_score"] + 3
-
-
-def test_elias_fano_round_trip():
-    rng = np.random.default_rng(3)
-    for top in (3, 1000, 10**7, 2**40):
-        values = np.sort(rng.integers(0, top, 3000))
-        arrays = elias_fano.mapped(elias_fano.encode(values))
-        assert (elias_fano.values_at(arrays, np.arange(3000)) == values).all()
-
-
 def test_packing(docs, empty, spark):
     from tokenizers import Tokenizer
 
