@@ -16,7 +16,8 @@ the kind's context words stands in the ``CONTEXT_CHARS`` before it.  The first f
 whenever their validator agrees; the last two need ``MIN_SCORE`` as well.
 
 Everything is a DataFrame expression.  The patterns are possessive and start only at
-the beginning of a run of their characters, so time stays linear in the text's length
+the beginning of a run of their characters or look at few characters from each start, and
+positions are worked out in groups of ``GROUP`` matches.  So time grows with the text's length
 whatever it holds, and no match recurses deeply.
 
 Defined results: a null or empty text has no spans, repeated rows are judged alike,
@@ -26,17 +27,20 @@ different kinds may overlap; spans of one kind never do.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.llm.spans import span_report
 from keyfold.llm.tables import read_table
 
 CONTEXT_CHARS = 40
 CONTEXT_GAIN = 0.3
 MIN_SCORE = 0.6
-
+#: Matches whose positions are worked out together; an array that grows by one element at a time is copied each time.
+GROUP = 200
 
 #: Countries by the length of their IBANs.
 IBAN_COUNTRIES = {
@@ -72,7 +76,7 @@ KINDS = [
     ),
     Kind(
         "card",
-        r"[0-9](?:[ -]?[0-9])++",
+        r"[0-9](?:[ -]?[0-9]){11,}+",
         0.7, r"card|visa|credit|pay", True,
     ),
     Kind(
@@ -131,6 +135,11 @@ def confirmed(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with the value worked out once however often ``then`` uses it."""
+    return F.transform(F.array(value), then)[0]
+
+
 def spans_of(kind: Kind, order: int, text: Column, found: Column) -> Column:
     """The confirmed spans of one kind as structs, from the strings its pattern found.
 
@@ -153,29 +162,28 @@ def spans_of(kind: Kind, order: int, text: Column, found: Column) -> Column:
             ending(x["value"]).alias("value_end"),
         ),
     )
-    start = F.struct(
-        F.lit(0).alias("at"),
-        F.lit("").alias("passed"),
-        F.array().cast("array<struct<at:int,before:string>>").alias("starts"),
-    )
-    starts = F.aggregate(
-        around,
-        start,
-        lambda acc, x: F.struct(
+    none = F.array().cast("array<struct<at:int,before:string>>")
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("passed"), F.array().cast("array<array<struct<at:int,before:string>>>").alias("starts"))
+
+    def step(acc: Column, x: Column) -> Column:
+        here = F.struct((acc["at"] + x["gap"]).alias("at"), ending(F.concat(acc["passed"], x["piece_end"])).alias("before"))
+        return F.struct(
             (acc["at"] + x["gap"] + x["size"]).alias("at"),
             ending(F.concat(acc["passed"], x["piece_end"], x["value_end"])).alias("passed"),
-            F.concat(
-                acc["starts"],
-                F.array(
-                    F.struct(
-                        (acc["at"] + x["gap"]).alias("at"),
-                        ending(F.concat(acc["passed"], x["piece_end"])).alias("before"),
-                    )
-                ),
-            ).alias("starts"),
-        ),
-        lambda acc: acc["starts"],
-    )
+            F.concat(acc["starts"], F.array(here)).alias("starts"),
+        )
+
+    def add_group(acc: Column, group: Column) -> Column:
+        walked = F.aggregate(group, F.struct(acc["at"].alias("at"), acc["passed"].alias("passed"), none.alias("starts")), step)
+        return let(
+            walked, lambda w: F.struct(w["at"].alias("at"), w["passed"].alias("passed"), F.concat(acc["starts"], F.array(w["starts"])).alias("starts"))
+        )
+
+    def groups(matches: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(GROUP))
+        return F.transform(firsts, lambda first: F.slice(matches, first, GROUP))
+
+    starts = F.flatten(F.aggregate(let(around, groups), start, add_group, lambda acc: acc["starts"]))
     spans = F.zip_with(
         around,
         starts,
@@ -218,15 +226,4 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of personal data in every document."""
     found = find_personal_data(read_table(spark, folder, "documents"))
-
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-
-    counts = [count(kind) for kind in BASE_KINDS]
-    base = F.filter("spans", lambda s: s["kind"].isin(BASE_KINDS))
-    return found.select(
-        "doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
-    )
+    return found.select("doc_id", *span_report(BASE_KINDS))
