@@ -2,10 +2,10 @@
 
 Streaming writes must survive retries: Spark re-runs a micro-batch with the same
 ``batch_id`` after a failure.  A :class:`BatchLog` therefore stores each
-micro-batch in its own folder ``batch_id=<n>`` and skips a batch whose folder
-was already committed, so a retry adds nothing.  Readers of a log also drop
-repeated rows, which makes a retry harmless even when a crash hit between the
-data commit and its marker.
+micro-batch in its own folder ``batch_id=<n>``.  The folder is written elsewhere and
+gets its name when it is complete, so what an interrupted attempt left is never read,
+and a retry of a committed batch adds nothing.  This needs storage that renames a folder
+in one step, as HDFS does.
 
 A :class:`KeyedTable` is a ``BatchLog`` of updates read as a table: for each key
 the update with the highest version wins, and an update flagged as a delete
@@ -15,6 +15,7 @@ not the size of the table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
 DELETED_COLUMN = "deleted"
-COMMIT_MARKER = "_SUCCESS"
+#: Holds folders that are being written; readers skip names that begin with an underscore.
+ATTEMPTS = "_attempts"
 
 
 def _file_system(spark: SparkSession, path: str) -> tuple:
@@ -54,18 +56,39 @@ class BatchLog:
 
     def write(self, df: DataFrame, batch_id: int) -> bool:
         """Write one batch; returns False when that batch was already committed."""
-        target = self.batch_path(batch_id)
-        if path_exists(df.sparkSession, f"{target}/{COMMIT_MARKER}"):
+        spark, target = df.sparkSession, self.batch_path(batch_id)
+        if path_exists(spark, target):
             return False
-        df.write.mode("append").parquet(target)
+        attempt = f"{self.path}/{ATTEMPTS}/{uuid.uuid4().hex}"
+        df.write.parquet(attempt)
+        source, fs = _file_system(spark, attempt)
+        if not fs.rename(source, _file_system(spark, target)[0]):
+            raise RuntimeError(f"batch {batch_id} could not be committed to {target}")
         return True
 
     def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path)
+        """Whether any batch was committed."""
+        root, fs = _file_system(spark, f"{self.path}/{BATCH_COLUMN}=*")
+        return bool(fs.globStatus(root))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All committed rows once each, with ``batch_id`` as a column."""
-        return spark.read.parquet(self.path).distinct()
+        """All committed rows, with ``batch_id`` as a column."""
+        return spark.read.parquet(self.path)
+
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The committed rows of one batch."""
+        return spark.read.parquet(self.batch_path(batch_id))
+
+    def read_after(self, spark: SparkSession, batch_id: int, last: int | None = None) -> DataFrame | None:
+        """The rows of the batches that follow ``batch_id`` without a gap, up to ``last``.
+
+        Only these batches' folders are looked at, however many there are before them.
+        """
+        paths, number = [], batch_id + 1
+        while (last is None or number <= last) and path_exists(spark, self.batch_path(number)):
+            paths.append(self.batch_path(number))
+            number += 1
+        return spark.read.option("basePath", self.path).parquet(*paths) if paths else None
 
 
 class KeyedTable:
@@ -76,9 +99,9 @@ class KeyedTable:
 
     A long-running stream would make the log, and so every read, grow without
     end.  :meth:`compact` writes the table as of a batch into
-    ``<path>.snapshots/batch_id=<n>``; reads then start from the newest committed
-    snapshot and only look at the updates after it, which partition pruning on
-    ``batch_id`` keeps from being read at all.
+    ``<path>.snapshots/batch_id=<n>``; reads then start from the newest snapshot and
+    only look at the folders of the updates after it.  Batch numbers must follow each
+    other without a gap, as those of a streaming query do.
     """
 
     def __init__(
@@ -110,9 +133,6 @@ class KeyedTable:
             self.compact(updates.sparkSession, batch_id)
         return written
 
-    def updates(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
-
     def _snapshot_id(self, spark: SparkSession, as_of: int | None) -> int | None:
         ids = [
             b for b in committed_batches(spark, self.snapshots.path) if as_of is None or b <= as_of
@@ -128,14 +148,16 @@ class KeyedTable:
         matches a null key); it is joined before the aggregate, so the shuffle
         carries only their updates.
         """
-        updates = self.updates(spark)
-        if as_of is not None:
-            updates = updates.filter(F.col(BATCH_COLUMN) <= F.lit(as_of))
         snap = self._snapshot_id(spark, as_of)
-        if snap is not None:
-            base = spark.read.parquet(self.snapshots.batch_path(snap))
-            recent = updates.filter(F.col(BATCH_COLUMN) > F.lit(snap))
-            updates = base.unionByName(recent, allowMissingColumns=True)
+        if snap is None:
+            updates = self.log.read(spark)
+            if as_of is not None:
+                updates = updates.filter(F.col(BATCH_COLUMN) <= F.lit(as_of))
+        else:
+            updates = self.snapshots.read_batch(spark, snap)
+            recent = self.log.read_after(spark, snap, as_of)
+            if recent is not None:
+                updates = updates.unionByName(recent, allowMissingColumns=True)
         if only is not None:
             wanted = only.select(*[F.col(k).alias(f"_only_{k}") for k in self.key])
             match = [updates[k].eqNullSafe(wanted[f"_only_{k}"]) for k in self.key]
@@ -182,11 +204,7 @@ def committed_batches(spark: SparkSession, path: str) -> list[int]:
     prefix = f"{BATCH_COLUMN}="
     root, fs = _file_system(spark, path)
     names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
-    out = []
-    for name in names:
-        if name.startswith(prefix) and path_exists(spark, f"{path}/{name}/{COMMIT_MARKER}"):
-            out.append(int(name[len(prefix) :]))
-    return sorted(out)
+    return sorted(int(name[len(prefix) :]) for name in names if name.startswith(prefix))
 
 
 def _order(updates: DataFrame, version: str) -> Column:

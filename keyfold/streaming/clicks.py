@@ -152,7 +152,7 @@ def run_click_count_service_stream(
         f"{out}/counts", key=["user"], version="version", compact_every=COMPACT_EVERY
     )
     if log.exists(spark):
-        updates = spark.readStream.schema(COUNT_UPDATE_SCHEMA).parquet(f"{log.path}/*")
+        updates = spark.readStream.schema(COUNT_UPDATE_SCHEMA).parquet(f"{log.path}/batch_id=*")
         run_each_batch(updates, table.upsert, checkpoint(out, "counts"))
     if not table.log.exists(spark):
         return spark.createDataFrame([(0,)], "clicks bigint")

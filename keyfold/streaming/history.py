@@ -132,7 +132,7 @@ class RunningHistory:
             self.rows.write(self.finish(running), batch_id)
         finally:
             batch.unpersist()
-        committed = spark.read.parquet(self.rows.batch_path(batch_id))
+        committed = self.rows.read_batch(spark, batch_id)
         carried = F.struct(F.col(self.count_name), *[F.col(name) for name in self.sums])
         latest = committed.groupBy(*self.keys).agg(
             F.max_by(carried, F.col(self.order)).alias("_latest")

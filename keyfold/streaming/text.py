@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keyfold.operators import text as T
 from keyfold.sources.feeds import TEXT_FEED, distinct_records_stream, read_feed_stream
-from keyfold.sources.sinks import BatchLog, path_exists
+from keyfold.sources.sinks import BatchLog
 from keyfold.sources.workspace import run_dir
 from keyfold.streaming.runner import checkpoint, run_each_batch, run_to_files
 
@@ -91,7 +91,7 @@ def run_text_routing_stream(
     parts = [
         log.read(spark).select("seq", "key", F.lit(route).alias("route"), "text")
         for route, log in sinks.items()
-        if path_exists(spark, log.path)
+        if log.exists(spark)
     ]
     if not parts:
         return spark.createDataFrame([], ROUTED_SCHEMA)

@@ -49,7 +49,7 @@ def run_weather_relay_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         relay.write(batch, batch_id)
-        written = batch.sparkSession.read.parquet(relay.batch_path(batch_id))
+        written = relay.read_batch(batch.sparkSession, batch_id)
         counts.write(written.agg(F.count_distinct("seq").alias("records")), batch_id)
 
     run_each_batch(_records(spark, source, max_files), handle, checkpoint(out, "relay"))

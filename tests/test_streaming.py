@@ -283,3 +283,37 @@ def test_copy_of_an_old_update_does_not_undo_a_delete(spark):
     for batch_id, row in enumerate([("u1", 1, 1, False), ("u1", None, 5, True), ("u1", 1, 1, False)]):
         table.upsert(spark.createDataFrame([row], schema), batch_id)
     assert table.current(spark, ["user"]).count() == 0
+
+
+class Interrupted(Exception):
+    """Stands for a crash in this test."""
+
+
+def test_interrupted_batch_leaves_one_row_per_record(spark, monkeypatch):
+    """A batch is written but not committed, and its retry sums a hot key in another order."""
+    log = BatchLog(f"{out_dir()}/rows")
+    rows = [(seq, "hub", 0.1 * seq) for seq in range(50)]
+    attempt = spark.createDataFrame(rows, "seq long, station string, total double")
+    retry = attempt.withColumn("total", attempt["total"] + 1e-16 + attempt["seq"] * 1e-15)
+    with monkeypatch.context() as patch:
+        def crash(*_):
+            raise Interrupted
+        patch.setattr("keyfold.sources.sinks._file_system", crash)
+        patch.setattr("keyfold.sources.sinks.path_exists", lambda *_: False)
+        with pytest.raises(Interrupted):
+            log.write(attempt, 0)
+    assert not log.exists(spark)
+    assert log.write(retry, 0)
+    assert log.read(spark).count() == 50 and log.read(spark).select("seq").distinct().count() == 50
+
+
+def test_reads_after_a_snapshot_look_at_later_batches_only(spark, monkeypatch):
+    table = KeyedTable(f"{out_dir()}/table", key=["user"], compact_every=4)
+    for batch_id in range(7):
+        table.upsert(spark.createDataFrame([(f"u{batch_id % 3}", batch_id)], "user string, clicks long"), batch_id)
+    looked_at = []
+    batch_path = BatchLog.batch_path
+    monkeypatch.setattr(BatchLog, "batch_path", lambda log, n: looked_at.append(n) or batch_path(log, n))
+    monkeypatch.setattr(BatchLog, "read", None)
+    got = {r["user"]: r["clicks"] for r in table.current(spark, ["user", "clicks"]).collect()}
+    assert got == {"u0": 6, "u1": 4, "u2": 5} and set(looked_at) == {4, 5, 6, 7}
