@@ -85,7 +85,7 @@ def _plus(a: Column, b: Column) -> Column:
     return F.coalesce(a + b, a, b)
 
 
-def _bucketed(
+def bucketed(
     records: DataFrame, keys: Sequence[str], buckets: Buckets, order: str, distinct: bool
 ) -> tuple[DataFrame, list[str]]:
     """Distinct records with key columns and ``_bucket``, hash-partitioned by both.
@@ -129,7 +129,7 @@ def running_totals(
     the records themselves.
     """
     sums = dict(sums or {})
-    prepared, key_cols = _bucketed(records, keys, buckets, order, distinct)
+    prepared, key_cols = bucketed(records, keys, buckets, order, distinct)
     group = key_cols + ["_bucket"]
 
     per_bucket = prepared.groupBy(*group).agg(
@@ -194,7 +194,7 @@ def with_previous(
     ``initial``, when given, holds each key's last record before these records
     (the key columns and ``columns``); a key's first record takes it.
     """
-    prepared, key_cols = _bucketed(records, keys, buckets, order, distinct)
+    prepared, key_cols = bucketed(records, keys, buckets, order, distinct)
     group = key_cols + ["_bucket"]
     carried = F.struct(*[F.col(c).alias(c) for c in columns])
     last = prepared.groupBy(*group).agg(F.max_by(carried, F.col(order)).alias("_last"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.operators import clicks as C
+from keyfold.operators.arrivals import counts_as_of
 from keyfold.operators.running import plan_buckets, running_totals, with_previous
 from keyfold.sources.feeds import CLICK_FEED, COUNT_CHANGELOG, distinct_records, read_feed
 from keyfold.sources.sinks import KeyedTable, write_table
@@ -29,6 +30,15 @@ def click_sessions(spark: SparkSession, source: str) -> DataFrame:
     return C.click_sessions(records)
 
 
+def click_counts_as_of(spark: SparkSession, source: str) -> DataFrame:
+    """Every click with the count that the published count table held for its user at that moment."""
+    clicks = read_feed(spark, source, CLICK_FEED).select("seq", "ts", F.col("key").alias("user"))
+    updates = read_feed(spark, source, COUNT_CHANGELOG).select(
+        "seq", "ts", F.col("key").alias("user"), C.parse_count(F.col("value")).alias("count")
+    )
+    return counts_as_of(clicks, updates)
+
+
 def clicks_total(spark: SparkSession, source: str) -> DataFrame:
     """All clicks in the click feed, one row."""
     return C.clicks_total(distinct_records(read_feed(spark, source, CLICK_FEED).select("seq")))

@@ -67,3 +67,18 @@ paired AS (
   FROM updates)
 SELECT seq, "user", previous, count FROM paired WHERE count < previous
 """
+
+CLICK_COUNTS_AS_OF_SQL = r"""
+WITH clicks AS (SELECT DISTINCT seq, ts, key FROM click_feed),
+updates AS (
+  SELECT seq, ts, key,
+         CASE WHEN regexp_full_match(value, '[\x00-\x20]*[+-]?[0-9]+[\x00-\x20]*')
+              THEN TRY_CAST(regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS BIGINT)
+         END AS count
+  FROM (SELECT DISTINCT seq, ts, key, value FROM count_changelog)),
+known AS (
+  SELECT c.seq, max(u.seq) AS update_seq
+  FROM clicks c JOIN updates u ON u.key = c.key AND u.ts <= c.ts GROUP BY c.seq)
+SELECT c.seq, c.ts, c.key AS "user", u.count AS known_clicks, k.update_seq
+FROM clicks c LEFT JOIN known k USING (seq) LEFT JOIN updates u ON u.seq = k.update_seq
+"""

@@ -15,6 +15,8 @@ Kafka connector (``spark-sql-kafka-0-10``) on the classpath.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -63,6 +65,22 @@ def read_topic(
     return records(reader.load())
 
 
+def read_topics(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str], **options: str) -> DataFrame:
+    """Several topics as one stream of raw records: topic, partition, offset, timestamp, key, value."""
+    options = {"startingOffsets": "earliest"} | options
+    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    return reader.option("subscribe", ",".join(topics)).options(**options).load()
+
+
+def publisher(bootstrap_servers: str) -> Callable[[DataFrame], None]:
+    """A function that sends rows of topic, key and value to their topics."""
+
+    def publish(rows: DataFrame) -> None:
+        rows.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
+
+    return publish
+
+
 def kafka_records(df: DataFrame, key: str, value: str) -> DataFrame:
     """The string key and value pair a Kafka sink writes, from two columns of ``df``."""
     return df.select(

@@ -84,6 +84,10 @@ class RunningSums:
             )
         self.table.upsert(self.finish(totals), batch_id)
 
+    def changed(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that a micro-batch stored: its keys with their totals after it."""
+        return self.table.log.read_batch(spark, batch_id)
+
 
 class RunningHistory:
     """Running count and sums per key over a stream, kept exactly once.

@@ -91,6 +91,18 @@ def stream_weather_fahrenheit(spark: SparkSession, source: str) -> DataFrame:
     return run_weather_fahrenheit_stream(spark, source, run_dir(spark, "stream_weather_fahrenheit"))
 
 
+def running_averages(path: str, keys: list[str]) -> RunningSums:
+    """Averages per ``keys``, the station first, kept in the keyed table at ``path``."""
+
+    def finish(totals: DataFrame) -> DataFrame:
+        sums = totals.withColumns(
+            {"temp_sum_c": F.col("temp_total"), "humidity_sum": F.col("humidity_total")}
+        )
+        return W.averages(sums, *keys[1:], "temp_total", "humidity_total")
+
+    return RunningSums(path, keys, ["n", "temp_total", "humidity_total"], finish)
+
+
 def _start_averages(
     records: DataFrame,
     out: str,
@@ -104,14 +116,7 @@ def _start_averages(
     classified = W.classify_readings(distinct_records_stream(records), threshold, inclusive)
     day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
     rejected = BatchLog(f"{out}/rejects")
-
-    def finish(totals: DataFrame) -> DataFrame:
-        sums = totals.withColumns(
-            {"temp_sum_c": F.col("temp_total"), "humidity_sum": F.col("humidity_total")}
-        )
-        return W.averages(sums, *keys[1:], "temp_total", "humidity_total")
-
-    sums = RunningSums(f"{out}/{name}", keys, ["n", "temp_total", "humidity_total"], finish)
+    sums = running_averages(f"{out}/{name}", keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

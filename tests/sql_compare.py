@@ -63,14 +63,19 @@ def rows_of(df: pd.DataFrame, columns) -> list[tuple]:
     return sorted(out, key=repr)
 
 
+def spark_result(df) -> pd.DataFrame:
+    """The rows of a Spark DataFrame; integers stay integers in columns with nulls."""
+    return df.toArrow().to_pandas(integer_object_nulls=True)
+
+
 def same_rows(a, b, rel: float = 1e-9) -> int:
     """Assert that two Spark DataFrames hold the same rows, numbers within a tolerance."""
-    return compare(a.toPandas(), b.toPandas(), rel)
+    return compare(spark_result(a), spark_result(b), rel)
 
 
 def assert_same_rows(spark_df, sql: str, folder: str, rel: float = 1e-9) -> int:
     """Assert the Spark DataFrame and the reference SQL return the same rows."""
-    return compare(spark_df.toPandas(), duckdb_result(sql, folder), rel)
+    return compare(spark_result(spark_df), duckdb_result(sql, folder), rel)
 
 
 def compare(got: pd.DataFrame, want: pd.DataFrame, rel: float) -> int:
