@@ -46,7 +46,7 @@ ABSORBED_SHARE = 50
 BEST = 2000
 #: Parts that make up more than one in this many words are looked up without a shuffle.
 COMMON_PARTS = 100_000
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 4_000_000
 #: Words of the corpus for each range of hashes.
 RANGE_WORDS = 1_000_000
 UNKNOWN_LANGUAGE = "und"
@@ -97,29 +97,20 @@ def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block(last)
 
 
-class PhraseCodes:
-    """64-bit codes of all phrases of a block's texts."""
-
-    def __init__(self):
-        self.hashes = WordHashes()
-
-    def of_part(self, lang: str, text: bytes) -> tuple[list[bytes], list[tuple[np.ndarray, np.ndarray]]]:
-        """The words of a text, and for each length the first places and the codes of its phrases."""
-        words = text.split()
-        hashes = self.hashes.of_words(words)
-        breaks = np.concatenate([[0], np.cumsum(hashes == self.hashes[BREAK])])
-        own = np.uint64(xxhash.xxh64_intdigest(lang))
+def codes_of(parts: list[dict]) -> list[tuple[str, list[bytes], list[tuple[np.ndarray, np.ndarray]]]]:
+    """Per text of a block: language, words, and for each length the first places and 64-bit codes of its phrases."""
+    hashes_of, result = WordHashes(), []
+    for part in parts:
+        words = pa.decompress(part["text"], part["size"], "zstd", asbytes=True).split()
+        hashes = hashes_of.of_words(words)
+        breaks = np.concatenate([[0], np.cumsum(hashes == hashes_of[BREAK])])
+        own = np.uint64(xxhash.xxh64_intdigest(part["lang"]))
         found = []
         for size in range(1, LONGEST + 1):
             whole = np.flatnonzero(breaks[size:] == breaks[: max(0, len(breaks) - size)])
             found.append((whole, run_hashes(hashes, size)[whole] ^ own))
-        return words, found
-
-    def of_block(self, parts: list[dict]) -> list[tuple[str, list[bytes], list[tuple[np.ndarray, np.ndarray]]]]:
-        return [
-            (part["lang"], *self.of_part(part["lang"], pa.decompress(part["text"], part["size"], "zstd", asbytes=True)))
-            for part in parts
-        ]
+        result.append((part["lang"], words, found))
+    return result
 
 
 class WordNumbers(dict):
@@ -147,10 +138,9 @@ def ask(ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     edges = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
 
     def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrase_codes = PhraseCodes()
         for batch in batches:
             for number, shard, parts in zip(batch["block"], batch["shard"], batch["parts"]):
-                found = [codes for _, _, sizes in phrase_codes.of_block(parts.as_py()) for _, codes in sizes]
+                found = [codes for _, _, sizes in codes_of(parts.as_py()) for _, codes in sizes]
                 codes, n = np.unique(np.concatenate(found), return_counts=True)
                 cuts = np.searchsorted(codes, edges)
                 split = [x for x in enumerate(zip(np.split(codes, cuts), np.split(n.astype(np.uint32), cuts))) if len(x[1][0])]
@@ -203,7 +193,7 @@ def count(blocks: pa.Table, answers: pa.Table) -> pa.Table:
             np.unpackbits(np.frombuffer(found.as_py(), np.uint8), count=size.as_py()).astype(bool)
             for found, size in zip(answers["candidates"], answers["size"])
         ]
-        parts = PhraseCodes().of_block(blocks["parts"][0].as_py())
+        parts = codes_of(blocks["parts"][0].as_py())
         codes = np.unique(np.concatenate([codes for _, _, sizes in parts for _, codes in sizes]))
         candidates = codes[np.concatenate(bits)]
         for lang, words, sizes in parts:

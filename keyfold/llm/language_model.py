@@ -47,12 +47,13 @@ PRIOR = 2.0
 #: The end token; no UTF-8 text holds this byte.
 END = b"\xff"
 #: Text that is asked about and scored together.
-BLOCK_BYTES = 5_000_000
+BLOCK_BYTES = 4_000_000
 #: Tokens of the corpus for each shard of the trie.
 SHARD_TOKENS = 1_000_000
 CODE_BITS = 56
-#: Bits of a code that name the context of a pair or triple; the others name the successor.
-CONTEXT_BITS = 28
+#: A pair or triple has a code of three parts: bits of its own hash, which deal it to a shard,
+#: of its context's hash, and again of its own, which tell the successors of a context apart.
+DEALT_BITS, CONTEXT_BITS, SUCCESSOR_BITS = 20, 18, 18
 STEPS = 256
 
 QUESTIONS = "shard int, block bigint, codes binary, n binary"
@@ -93,9 +94,9 @@ def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
-def stream_of(hashes: WordHashes, text: bytes, size: int) -> np.ndarray:
+def stream_of(text: bytes, size: int) -> np.ndarray:
     """The word hashes of a block: an end token, then every document with its own."""
-    return hashes.of_words(pa.decompress(text, size, "zstd", asbytes=True).split())
+    return WordHashes().of_words(pa.decompress(text, size, "zstd", asbytes=True).split())
 
 
 def codes_of(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,38 +107,38 @@ def codes_of(stream: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inner = np.flatnonzero(stream[1:-1] != stream[0])
     words, pairs, triples = [run_hashes(stream, size) for size in (1, 2, 3)]
     unused = np.uint64(64 - CODE_BITS)
-    successor_bits = np.uint64(CODE_BITS - CONTEXT_BITS)
 
     def in_context(contexts: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        return (contexts >> np.uint64(64 - CONTEXT_BITS) << successor_bits) | (grams >> np.uint64(64) - successor_bits)
+        dealt = grams >> np.uint64(64 - DEALT_BITS) << np.uint64(CODE_BITS - DEALT_BITS)
+        context = contexts >> np.uint64(64 - CONTEXT_BITS) << np.uint64(SUCCESSOR_BITS)
+        return dealt | context | (grams << np.uint64(DEALT_BITS) >> np.uint64(64 - SUCCESSOR_BITS))
 
     longer = np.concatenate([in_context(words[:-1], pairs), in_context(pairs[:-1], triples)[inner]])
     return np.concatenate([words[1:] >> unused | np.uint64(1), longer & ~np.uint64(1)]), inner + 1
 
 
-def by_shard(codes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order that puts codes by shard, and where each shard's codes end."""
-    shard = (codes * FACTOR >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    return np.argsort(shard, kind="stable"), np.cumsum(np.bincount(shard.astype(np.int64), minlength=shards))
+def shard_edges(shards: int) -> np.ndarray:
+    """The codes at which a new shard begins."""
+    return np.array([(i << CODE_BITS) // shards for i in range(1, shards)], np.uint64)
 
 
 def ask(shards: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function from blocks to their questions, one for each shard that has any of their n-grams."""
 
+    edges = shard_edges(shards)
+
     def questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for number, size, text, training in zip(*[batch[name] for name in ("block", "size", "text", "training")]):
-                stream = stream_of(hashes, text.as_py(), size.as_py())
+                stream = stream_of(text.as_py(), size.as_py())
                 codes, inner = codes_of(stream)
                 document = np.cumsum(stream[:-1] == stream[0]) - 1
                 counts = np.array(training.as_py(), np.float64)[document]
                 codes, places = np.unique(codes, return_inverse=True)
                 n = np.bincount(places, np.concatenate([counts, counts, counts[inner]])).astype(np.uint32)
-                order, ends = by_shard(codes, shards)
-                parts = [
-                    (shard, codes[part], n[part]) for shard, part in enumerate(np.split(order, ends[:-1])) if len(part)
-                ]
+                cuts = np.searchsorted(codes, edges)
+                split = enumerate(zip(np.split(codes, cuts), np.split(n, cuts)))
+                parts = [(shard, part, counts) for shard, (part, counts) in split if len(part)]
                 columns = [
                     pa.array([shard for shard, _, _ in parts], pa.int32()),
                     pa.array([number.as_py()] * len(parts), pa.int64()),
@@ -168,7 +169,8 @@ class Trie:
 
     @staticmethod
     def split(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bits = np.uint64(CODE_BITS - CONTEXT_BITS)
+        """The contexts of n-grams, as dealt to the shard, and their successors."""
+        bits = np.uint64(SUCCESSOR_BITS)
         return (codes >> bits).astype(np.int64), (codes & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
 
     def look_up(self, codes: np.ndarray) -> np.ndarray:
@@ -215,17 +217,16 @@ def chances(stream: np.ndarray, n: np.ndarray, inner: np.ndarray, room: float) -
     return words, alone, found
 
 
-def score_blocks(shards: int, tokens: int, distinct: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def score_blocks(tokens: int, distinct: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """A function from a block and its answers to the scores of its documents."""
     room = tokens + ADDED * (distinct + 1)
 
     def scores(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard")
-        stream = stream_of(WordHashes(), blocks["text"][0].as_py(), blocks["size"][0].as_py())
+        stream = stream_of(blocks["text"][0].as_py(), blocks["size"][0].as_py())
         codes, inner = codes_of(stream)
         codes, places = np.unique(codes, return_inverse=True)
-        found = np.empty(len(codes), np.uint64)
-        found[by_shard(codes, shards)[0]] = np.concatenate([from_planes(x.as_py(), np.uint64) for x in answers["found"]])
+        found = np.concatenate([from_planes(x.as_py(), np.uint64) for x in answers["found"]])
         n = found.astype(np.float64)
         longer = ((codes & np.uint64(1)) == 0) & (found > 0)
         n[longer] = np.exp2((n[longer] - 1) / STEPS)
@@ -264,7 +265,7 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     questions = blocks.select("block", "size", "text", "training").mapInArrow(ask(shards), QUESTIONS)
     answers = keep(questions.groupBy("shard").applyInArrow(answer, ANSWERS), "n-gram-counts")
     distinct = answers.groupBy("shard").agg(F.max("words").alias("words")).agg(F.sum("words")).first()[0] or 0
-    scores = score_blocks(shards, size[1] or 0, distinct)
+    scores = score_blocks(size[1] or 0, distinct)
     result = StructType().add("row", blocks.schema["rows"].dataType.elementType).add("found", StructType.fromDDL(FOUND))
     return blocks.select("block", "size", "text", "rows").groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scores, result)
 

@@ -98,7 +98,7 @@ def test_monotone_sequences_are_read_and_searched():
 def test_trie_knows_every_count():
     rng = np.random.default_rng(4)
     codes = np.unique(rng.integers(0, 1 << language_model.CODE_BITS, 5000).astype(np.uint64))
-    codes = np.unique(np.concatenate([codes, (codes[7] >> np.uint64(28) << np.uint64(28)) + np.arange(0, 600, 2, np.uint64)]))
+    codes = np.unique(np.concatenate([codes, (codes[7] >> np.uint64(18) << np.uint64(18)) + np.arange(0, 600, 2, np.uint64)]))
     counts = rng.integers(1, 10**6, len(codes)).astype(np.uint64)
     trie = language_model.Trie(codes, counts)
     found = trie.look_up(codes)
