@@ -54,13 +54,13 @@ class BatchLog:
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_COLUMN}={batch_id}"
 
-    def write(self, df: DataFrame, batch_id: int) -> bool:
-        """Write one batch; returns False when that batch was already committed."""
+    def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
+        """Write one batch, in folders by ``partition_by``; returns False when it was already committed."""
         spark, target = df.sparkSession, self.batch_path(batch_id)
         if path_exists(spark, target):
             return False
         attempt = f"{self.path}/{ATTEMPTS}/{uuid.uuid4().hex}"
-        df.write.parquet(attempt)
+        df.write.partitionBy(*partition_by).parquet(attempt)
         source, fs = _file_system(spark, attempt)
         if not fs.rename(source, _file_system(spark, target)[0]):
             raise RuntimeError(f"batch {batch_id} could not be committed to {target}")

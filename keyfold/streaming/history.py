@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.operators.running import plan_buckets, running_totals, with_previous
@@ -56,6 +56,8 @@ def earlier_state(
 class RunningSums:
     """Sums per key over a stream, one row per key, kept exactly once.
 
+    ``others`` names columns that are not added but combined by another aggregate, such as ``F.min``.
+
     Each micro-batch adds its own totals to those of the batches before, read as of the
     previous batch, so a retried batch adds nothing twice.  ``finish`` turns the totals
     (keys and ``sums``) into the rows to store; it must keep those columns.
@@ -66,21 +68,22 @@ class RunningSums:
         path: str,
         keys: Sequence[str],
         sums: Sequence[str],
-        finish: Callable[[DataFrame], DataFrame],
+        finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+        others: Mapping[str, Callable[[str], Column]] | None = None,
     ):
         self.keys = list(keys)
-        self.sums = list(sums)
+        self.combine = dict.fromkeys(sums, F.sum) | dict(others or {})
         self.finish = finish
         self.table = KeyedTable(path, key=self.keys, compact_every=COMPACT_EVERY)
 
     def add(self, totals: DataFrame, batch_id: int) -> None:
         """Add the totals of one micro-batch, one row per key."""
-        columns = [*self.keys, *self.sums]
+        columns = [*self.keys, *self.combine]
         before = earlier_state(self.table, totals, self.keys, columns, batch_id)
         if before is not None:
             both = totals.select(*columns).unionByName(before)
             totals = both.groupBy(*self.keys).agg(
-                *[F.sum(c).alias(c) for c in self.sums]
+                *[combine(c).alias(c) for c, combine in self.combine.items()]
             )
         self.table.upsert(self.finish(totals), batch_id)
 

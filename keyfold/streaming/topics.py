@@ -76,7 +76,7 @@ def start_topic_programs(
     outputs, rejected = BatchLog(f"{out}/topics"), BatchLog(f"{out}/rejects")
     stations = running_averages(f"{out}/stations", ["station"])
     labels = RunningSums(f"{out}/labels", ["label"], ["n", "total"], O.with_total_text)
-    users = RunningSums(f"{out}/users", ["user"], ["clicks"], lambda counts: counts)
+    users = RunningSums(f"{out}/users", ["user"], ["clicks"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import time
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from keyfold.functions import java_text
 from keyfold.operators import orders as O
 from keyfold.operators import text as T
 from keyfold.operators import weather as W
@@ -45,3 +49,17 @@ def test_moderation_of_a_feed_without_routed_messages(spark, scratch, run):
     values = [] if run is run_text_moderation_lossless else ["  ", ""]
     feed(spark, values).write.parquet(f"{scratch}/text_feed.parquet")
     assert run(spark, scratch, f"{scratch}/out").count() == 0
+
+
+def test_large_amounts_are_written_with_the_fewest_digits(spark):
+    made = random.Random(8)
+    values = [10 ** made.uniform(15.9, 24) for _ in range(4000)] + [2e23, 1e16, 1e23, -3.5e17, 1.65628087975980288e17, float("inf")]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", java_text(F.col("v")).alias("text")).collect()
+    for value, text in rows:
+        if value == float("inf"):
+            assert text == "Infinity"
+            continue
+        sign, digits, exponent = Decimal(repr(value)).normalize().as_tuple()
+        digits = "".join(map(str, digits))
+        scientific = f"{'-' * sign}{digits[0]}.{digits[1:] or '0'}E{exponent + len(digits) - 1}"
+        assert text == scientific, (value, text)
