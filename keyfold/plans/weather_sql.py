@@ -100,6 +100,18 @@ SELECT seq, station, n, temp_avg_f, humidity_avg,
 FROM means
 """
 
+STATION_TIMELINE_SQL = f"""
+WITH {_CLASSIFIED},
+running AS (
+  SELECT seq, r.ts, station,
+         count(*) OVER (PARTITION BY station ORDER BY r.ts, seq ROWS UNBOUNDED PRECEDING) AS n,
+         {running_sum('temp_c', 'station', 'r.ts, seq')} AS temp_sum_c,
+         {running_sum('humidity', 'station', 'r.ts, seq')} AS humidity_sum
+  FROM classified JOIN records r USING (seq) WHERE accepted)
+SELECT seq, ts, station, n, temp_sum_c / n * 9.0 / 5.0 + 32.0 AS temp_avg_f, humidity_sum / n AS humidity_avg
+FROM running
+"""
+
 STATION_DAILY_SQL = f"""
 WITH {_CLASSIFIED},
 sums AS (

@@ -88,6 +88,13 @@ class BatchLog:
         while (last is None or number <= last) and path_exists(spark, self.batch_path(number)):
             paths.append(self.batch_path(number))
             number += 1
+        return self._read_paths(spark, paths)
+
+    def read_batches(self, spark: SparkSession, batch_ids: Sequence[int]) -> DataFrame | None:
+        """The committed rows of some batches."""
+        return self._read_paths(spark, [self.batch_path(batch_id) for batch_id in batch_ids])
+
+    def _read_paths(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
         return spark.read.option("basePath", self.path).parquet(*paths) if paths else None
 
 
