@@ -81,29 +81,50 @@ def leaf_values(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return gradient / (weight + 1.0)
 
 
-def split_gain(gradient: np.ndarray, weight: np.ndarray, axis: int) -> tuple[float, int]:
-    """The gain and place of the best cut of a table along one axis."""
+def cut_gains(gradient: np.ndarray, weight: np.ndarray, axis: int) -> np.ndarray:
+    """The gain of every cut of a table along one axis; minus infinity where a side would be too small."""
     others = tuple(i for i in range(gradient.ndim) if i != axis)
     g, h = gradient.sum(axis=others).cumsum(), weight.sum(axis=others).cumsum()
     left_g, left_h, right_g, right_h = g[:-1], h[:-1], g[-1] - g[:-1], h[-1] - h[:-1]
     gain = left_g**2 / (left_h + 1) + right_g**2 / (right_h + 1) - g[-1] ** 2 / (h[-1] + 1)
-    gain = np.where((left_h < SMALLEST_LEAF * 0.1) | (right_h < SMALLEST_LEAF * 0.1), 0, gain)
-    return (float(gain.max()), int(gain.argmax()) + 1) if len(gain) else (0.0, 0)
+    return np.where((left_h < SMALLEST_LEAF * 0.1) | (right_h < SMALLEST_LEAF * 0.1), -np.inf, gain)
+
+
+def best_gain(gradient: np.ndarray, weight: np.ndarray) -> float:
+    """The gain of the best cut of a table, or 0."""
+    return max(cut_gains(gradient, weight, axis).max(initial=0.0) for axis in range(gradient.ndim))
 
 
 def shallow_tree(gradient: np.ndarray, weight: np.ndarray, depth: int = 2) -> tuple[np.ndarray, float]:
-    """A tree over a table of bins: the step of every bin, and the tree's gain."""
-    gain, at, axis = max((*split_gain(gradient, weight, axis), axis) for axis in range(gradient.ndim))
-    if depth == 0 or gain <= 0:
+    """A tree over a table of bins: the step of every bin, and the tree's gain.
+
+    In a table of two features the first cut is chosen together with those that follow it, since
+    neither feature may tell anything by itself.
+    """
+
+    def halves(at: int, axis: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        return list(zip(*(np.split(x, [at], axis) for x in (gradient, weight))))
+
+    cuts = [(float(gain), at, axis) for axis in range(gradient.ndim) for at, gain in enumerate(cut_gains(gradient, weight, axis), 1)]
+    cuts = [cut for cut in cuts if cut[0] > -np.inf] if depth else []
+    if gradient.ndim > 1 and depth > 1:
+        cuts = [(gain + sum(best_gain(g, h) for g, h in halves(at, axis)), at, axis) for gain, at, axis in cuts]
+    gain, at, axis = max(cuts, default=(0.0, 0, 0))
+    if gain <= 0:
         return np.full(gradient.shape, leaf_values(gradient.sum(), weight.sum())), 0.0
-    parts = [shallow_tree(g, h, depth - 1) for g, h in zip(*(np.split(x, [at], axis) for x in (gradient, weight)))]
-    return np.concatenate([steps for steps, _ in parts], axis), gain + sum(more for _, more in parts)
+    parts = [shallow_tree(g, h, depth - 1) for g, h in halves(at, axis)]
+    return np.concatenate([steps for steps, _ in parts], axis), gain
 
 
 def bins_of(values: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.searchsorted(e, v, side="right") for e, v in zip(edges, values.T)], axis=1)
 
 
+def coarse_bins(bins: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """Bins for tables of pairs: at most ``PAIR_BINS``, or all that a feature with fewer values has."""
+    return bins * PAIR_BINS // np.maximum(PAIR_BINS, [len(e) + 1 for e in edges])
+
+
 def boost(tables: list, cells: list[np.ndarray], target: np.ndarray, total: np.ndarray, rounds: int) -> np.ndarray:
     """Add ``rounds`` rounds of trees to the tables, one table after the other; returns the new sums."""
     for _ in range(rounds):
@@ -130,7 +151,7 @@ def fit(values: np.ndarray, target: np.ndarray) -> dict:
     start = float(np.log(rate / (1 - rate)))
     single = [np.zeros(len(e) + 1) for e in edges]
     total = boost(single, list(bins.T), target, np.full(len(target), start), ROUNDS)
-    coarse = bins * PAIR_BINS // BINS
+    coarse = coarse_bins(bins, edges)
     gains = {}
     for a, b in combinations(range(len(edges)), 2):
         gradient, weight = residuals(target, total, coarse[:, a] * PAIR_BINS + coarse[:, b], PAIR_BINS**2)
@@ -146,7 +167,7 @@ def predict(model: dict, values: np.ndarray) -> np.ndarray:
     total = np.full(len(values), model["start"])
     if model["edges"] and len(values):
         bins = bins_of(values, model["edges"])
-        coarse = bins * PAIR_BINS // BINS
+        coarse = coarse_bins(bins, model["edges"])
         for table, cell in zip(model["single"], bins.T):
             total += table[cell]
         for table, (a, b) in zip(model["double"], model["pairs"]):

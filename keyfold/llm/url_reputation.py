@@ -5,8 +5,8 @@ all its subdomains; of several rules that fit, the longest decides.
 
 Pages that a rule judged are the labelled outcomes from which hosts earn a reputation, the
 probability that one of their pages is blocked.  Few outcomes say little, so each level is
-shrunk towards the one above it: all pages, suffix (``org``), registered domain
-(``example.org``), host.  The level above gives the mean of a beta prior; how much that
+shrunk towards the one above it: all pages, suffix (``org`` or ``co.uk``), registered domain
+(``example.org``), host without port and user name.  The level above gives the mean of a beta prior; how much that
 prior weighs is estimated from how far the members of a level spread around their parents.
 A page without a rule is blocked if even the lower bound of its host's posterior is over
 ``BLOCK_OVER``.
@@ -22,10 +22,12 @@ often as they occur; other columns are not looked at.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.llm.tables import read_table
+from keyfold.llm.tables import keep, read_table
 
 RULES = {
     "org/": "allow",
@@ -39,7 +41,13 @@ BOUND_Z = 1.645
 BLOCK_OVER = 0.5
 #: A parent's rate counts like this many outcomes at least and at most: it is an estimate itself.
 LEAST_PRIOR, MOST_PRIOR = 2.0, 100.0
-LEVELS = ["suffix", "domain", "host"]
+LEVELS = ["suffix", "domain", "site"]
+#: Suffixes of two labels under which domains are registered.
+SUFFIXES = (
+    "ac.uk", "co.com", "co.id", "co.il", "co.in", "co.jp", "co.kr", "co.nz", "co.th", "co.uk", "co.za", "com.ar", "com.au",
+    "com.br", "com.cn", "com.co", "com.hk", "com.mx", "com.my", "com.sg", "com.tr", "com.tw", "com.ua", "gov.uk", "ne.jp",
+    "net.au", "or.jp", "org.au", "org.uk",
+)
 
 
 def url_host(url: Column) -> Column:
@@ -80,16 +88,17 @@ def prior_weight(members: DataFrame) -> float:
     return float(min(MOST_PRIOR, max(LEAST_PRIOR, weight)))
 
 
-def host_reputation(pages: DataFrame) -> DataFrame:
-    """Per host of (host, verdict of a rule or null): the posterior of a page being blocked."""
-    parts = F.split("host", r"\.")
-    hosts = pages.groupBy("host").agg(
+def host_reputation(pages: DataFrame, suffixes: Sequence[str] = SUFFIXES) -> DataFrame:
+    """Per site of (site, verdict of a rule or null): the posterior of a page being blocked."""
+    suffix = "|".join([*(suffix.replace(".", r"\.") for suffix in suffixes), "[^.]*"])
+    hosts = pages.groupBy("site").agg(
         F.count("verdict").alias("n"), F.count(F.when(F.col("verdict") == "block", 1)).alias("blocked")
     ).select(
         "*",
-        F.element_at(parts, -1).alias("suffix"),
-        F.array_join(F.slice(parts, -F.least(F.size(parts), F.lit(2)), 2), ".").alias("domain"),
+        F.regexp_extract("site", rf"(?:^|\.)({suffix})$", 1).alias("suffix"),
+        F.regexp_extract("site", rf"(?:^|\.)((?:[^.]*\.)?(?:{suffix}))$", 1).alias("domain"),
     )
+    hosts = keep(hosts, "host-counts")
     total = hosts.agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked")).first()
     mean = ((total["blocked"] or 0) + 1) / ((total["n"] or 0) + 2)
     parents = None
@@ -108,16 +117,17 @@ def host_reputation(pages: DataFrame) -> DataFrame:
     size = F.col("alpha") + F.col("beta")
     rate = F.col("alpha") / size
     deviation = F.sqrt(rate * (1 - rate) / (size + 1))
-    return posterior.select("host", rate.alias("block_rate"), (rate - BOUND_Z * deviation).alias("block_bound"))
+    return posterior.select("site", rate.alias("block_rate"), (rate - BOUND_Z * deviation).alias("block_bound"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """Per page: page_id, host, path, the rule that fits, the verdict, and the host's block rate."""
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     ruled = parsed.withColumn("fit", longest_rule(F.col("host"), F.col("path"), rules))
-    reputation = host_reputation(ruled.select("host", "fit.verdict"))
+    ruled = ruled.withColumn("site", F.regexp_replace("host", "^.*@|:[0-9]*$", ""))
+    reputation = host_reputation(ruled.select("site", "fit.verdict"))
     earned = F.when(F.col("block_bound") > BLOCK_OVER, "block").otherwise("allow")
-    return ruled.join(reputation, "host").select(
+    return ruled.join(reputation, "site").select(
         "page_id", "host", "path", "fit.rule", F.coalesce("fit.verdict", earned).alias("verdict"), "block_rate"
     )
 

@@ -112,6 +112,25 @@ def test_url_rules_and_reputation(spark):
     assert rows[8][2:] == (None, "block") and rows[9][2:] == (None, "allow")
 
 
+def test_hosts_under_two_label_suffixes_and_ports(spark):
+    pages = [(i, f"x://bad.co.com/de/{i}") for i in range(60)] + [(100 + i, f"x://good{i}.com/fr/") for i in range(60)]
+    pages += [(1000, "x://good.co.com/"), (1001, "x://user@bad.co.com:8080/"), (1002, "x://shop.bad.co.com/")]
+    found = url_reputation.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), {"com/fr/": "allow", "com/de/": "block"})
+    rows = {row["page_id"]: (row["host"], row["verdict"], row["block_rate"]) for row in found.collect()}
+    assert rows[1001][:2] == ("user@bad.co.com:8080", "block") and rows[1001][2] == rows[0][2]
+    assert rows[1000][2] < rows[1002][2]
+    sites = spark.createDataFrame([(x, "allow") for x in ("a.b.co.uk", "b.co.uk", "co.uk", "x.y.com", "com", "")], "site string, verdict string")
+    assert url_reputation.host_reputation(sites).count() == 6
+
+
+def test_pairs_of_yes_no_features():
+    rng = np.random.default_rng(1)
+    values = rng.integers(0, 2, (3000, 4)).astype(float)
+    target = (values[:, 1] != values[:, 2]).astype(float)
+    model = quality.fit(values[:2000], target[:2000])
+    assert ((quality.predict(model, values[2000:]) >= 0.5) == target[2000:]).mean() > 0.98
+
+
 def test_near_copies_match_all_pairs(spark, docs, empty):
     rng = np.random.default_rng(0)
     prints = {0, -1, *rng.integers(-(2**63), 2**63, 200).tolist()}
