@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from keyfold.operators.running import Buckets, _bucketed, plan_buckets, running_totals
+from keyfold.operators.running import Buckets, bucketed, plan_buckets, running_totals
 from keyfold.sources.kafka import seq_of
 from keyfold.streaming.history import RunningHistory
 
@@ -87,7 +87,7 @@ def test_history_handler_ignores_a_retried_batch(spark):
 def test_hot_key_over_topic_partitions_is_cut_evenly(spark):
     partition, offset = F.col("id") % 10, F.floor(F.col("id") / 10)
     records = spark.range(10_000).select(seq_of(partition, offset).alias("seq"), F.lit("hot").alias("key"))
-    cut, keys = _bucketed(records, ["key"], plan_buckets(records, 100), "seq", distinct=True)
+    cut, keys = bucketed(records, ["key"], plan_buckets(records, 100), "seq", distinct=True)
     sizes = [r["count"] for r in cut.groupBy(*keys, "_bucket").count().collect()]
     assert sum(sizes) == 10_000
     assert max(sizes) <= 100 and len(sizes) <= 110
