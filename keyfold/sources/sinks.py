@@ -39,6 +39,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder matches the glob ``pattern``."""
+    hadoop_path, fs = _file_system(spark, pattern)
+    return bool(fs.globStatus(hadoop_path))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a new Parquet table at ``path`` and return the table read back."""
     df.write.mode("errorifexists").parquet(path)
@@ -68,8 +74,7 @@ class BatchLog:
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether any batch was committed."""
-        root, fs = _file_system(spark, f"{self.path}/{BATCH_COLUMN}=*")
-        return bool(fs.globStatus(root))
+        return any_match(spark, f"{self.path}/{BATCH_COLUMN}=*")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All committed rows, with ``batch_id`` as a column."""
@@ -208,10 +213,15 @@ class KeyedTable:
 
 def committed_batches(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the committed ``batch_id=<n>`` folders under ``path``."""
-    prefix = f"{BATCH_COLUMN}="
+    return numbers_in(spark, path, f"{BATCH_COLUMN}=")
+
+
+def numbers_in(spark: SparkSession, path: str, prefix: str = "") -> list[int]:
+    """The numbers that follow ``prefix`` in the names of what ``path`` holds, in order."""
     root, fs = _file_system(spark, path)
     names = [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
-    return sorted(int(name[len(prefix) :]) for name in names if name.startswith(prefix))
+    numbers = [name[len(prefix) :] for name in names if name.startswith(prefix)]
+    return sorted(int(number) for number in numbers if number.isdigit())
 
 
 def _order(updates: DataFrame, version: str) -> Column:

@@ -21,8 +21,7 @@ from keyfold.sources.feeds import ORDER_FEED, distinct_records_stream, read_feed
 from keyfold.sources.sinks import BatchLog, KeyedTable
 from keyfold.sources.workspace import run_dir
 from keyfold.streaming.history import RunningHistory, RunningSums
-from keyfold.streaming.runner import AVAILABLE_NOW, await_done, checkpoint, run_each_batch
-from keyfold.streaming.runner import start_each_batch
+from keyfold.streaming.runner import AVAILABLE_NOW, await_done, checkpoint, start_each_batch
 
 TOTAL_COLUMNS = ["n", "total", "total_text"]
 
@@ -87,18 +86,22 @@ def stream_order_totals_by_customer(spark: SparkSession, source: str) -> DataFra
     return run_order_totals_stream(spark, source, out, "customer")
 
 
-def run_order_history_stream(
-    spark: SparkSession, source: str, out: str, key: str, max_files: int | None = None
-) -> DataFrame:
-    """Append one row per taxed large order with its ``key``'s running total.
+def start_order_history(
+    records: DataFrame,
+    out: str,
+    key: str,
+    trigger: Mapping | None = None,
+    threshold: float = O.LARGE_ORDER,
+    tax_rate: float = O.TAX_RATE,
+) -> StreamingQuery:
+    """Start appending one row per taxed large order with its ``key``'s running total.
 
     Rows go to the batch log ``<out>/history/rows`` (seq, key, n, total,
     total_text); each micro-batch starts from the totals after the batch before,
     so a restart continues them and a hot key is split into ``seq`` buckets.
     """
-    records = distinct_records_stream(read_feed_stream(spark, source, ORDER_FEED, max_files))
-    taxed = O.taxed_orders(O.large_orders(O.order_lines(O.classify_orders(records))))
-    orders = taxed.select("seq", key, "taxed")
+    lines = O.order_lines(O.classify_orders(distinct_records_stream(records)))
+    orders = O.taxed_orders(O.large_orders(lines, threshold), tax_rate).select("seq", key, "taxed")
 
     def finish(running: DataFrame) -> DataFrame:
         total = F.col("running_total").alias("total")
@@ -107,13 +110,26 @@ def run_order_history_stream(
     history = RunningHistory(
         f"{out}/history", keys=[key], sums={"running_total": "taxed"}, finish=finish
     )
-    run_each_batch(orders, history.extend, checkpoint(out, "history"))
-    columns = ["seq", key, *TOTAL_COLUMNS]
-    if not history.rows.exists(spark):
+    return start_each_batch(orders, history.extend, checkpoint(out, "history"), trigger)
+
+
+def order_history(spark: SparkSession, out: str, key: str) -> DataFrame:
+    """The history of a job that writes to ``out``, as it stands."""
+    rows = BatchLog(f"{out}/history/rows")
+    if not rows.exists(spark):
         return spark.createDataFrame(
             [], f"seq bigint, {key} string, n bigint, total double, total_text string"
         )
-    return history.read(spark).select(*columns)
+    return rows.read(spark).select("seq", key, *TOTAL_COLUMNS)
+
+
+def run_order_history_stream(
+    spark: SparkSession, source: str, out: str, key: str, max_files: int | None = None
+) -> DataFrame:
+    """Take all available input into the history and return it."""
+    records = read_feed_stream(spark, source, ORDER_FEED, max_files)
+    await_done(start_order_history(records, out, key, AVAILABLE_NOW))
+    return order_history(spark, out, key)
 
 
 def stream_order_history_by_label(spark: SparkSession, source: str) -> DataFrame:

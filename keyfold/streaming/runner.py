@@ -1,6 +1,8 @@
-"""Running streaming queries to the end of their input, and retry-safe sinks.
+"""Starting streaming queries, and running them to the end of their input.
 
-Every job here keeps its checkpoints under ``<out>/checkpoints/<name>``.  Started
+Every ``start_*`` function of the jobs takes any stream with a feed's columns and runs until
+stopped, unless its ``trigger`` says otherwise; the ``run_*`` functions take what a folder holds
+and end.  Every job keeps its checkpoints under ``<out>/checkpoints/<name>``.  Started
 again with the same ``out``, a job resumes from the checkpoint: records already
 processed are not read again, and the state of aggregates carries over.
 
@@ -17,6 +19,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from keyfold.sources.sinks import numbers_in
+
 # Micro-batches between snapshots of a keyed output table.
 COMPACT_EVERY = 50
 # Trigger of a job that ends when it has taken all input there is.
@@ -36,10 +40,11 @@ def await_done(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def run_to_files(df: DataFrame, sink: str, ck: str) -> StreamingQuery:
-    """Append all available input of ``df`` to the Parquet sink at ``sink``, exactly once."""
+def start_to_files(df: DataFrame, sink: str, ck: str, trigger: Mapping | None = None) -> StreamingQuery:
+    """Start appending ``df`` to the Parquet sink at ``sink``, exactly once; ``trigger`` as for :func:`start_each_batch`."""
     writer = df.writeStream.format("parquet").outputMode("append").option("path", sink)
-    return await_done(writer.option("checkpointLocation", ck).trigger(**AVAILABLE_NOW).start())
+    writer = writer.option("checkpointLocation", ck)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def start_each_batch(
@@ -55,13 +60,19 @@ def start_each_batch(
     ``{"processingTime": "10 seconds"}``; without it the query runs until stopped, one
     micro-batch after another.
     """
-    writer = df.writeStream.outputMode(output_mode).foreachBatch(handle)
+    begun = numbers_in(df.sparkSession, f"{ck}/offsets")
+
+    def handle_whole(batch: DataFrame, batch_id: int) -> None:
+        if batch_id not in begun:
+            return handle(batch, batch_id)
+        # A retry may find its output committed and read nothing, but Spark needs the batch's state.
+        batch.persist()
+        try:
+            batch.count()
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = df.writeStream.outputMode(output_mode).foreachBatch(handle_whole)
     writer = writer.option("checkpointLocation", ck)
     return (writer.trigger(**trigger) if trigger else writer).start()
-
-
-def run_each_batch(
-    df: DataFrame, handle: Callable[[DataFrame, int], None], ck: str, output_mode: str = "append"
-) -> StreamingQuery:
-    """Hand all available input of ``df`` to ``handle`` in micro-batches and wait."""
-    return await_done(start_each_batch(df, handle, ck, AVAILABLE_NOW, output_mode))

@@ -8,28 +8,36 @@ a retried batch adds nothing to either.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from keyfold.functions.text import BLOCKED_WORDS, MAX_LENGTH
 from keyfold.operators import text as T
 from keyfold.sources.feeds import TEXT_FEED, distinct_records_stream, read_feed_stream
 from keyfold.sources.sinks import BatchLog
 from keyfold.sources.workspace import run_dir
-from keyfold.streaming.runner import checkpoint, run_each_batch, run_to_files
+from keyfold.streaming.runner import AVAILABLE_NOW, await_done, checkpoint
+from keyfold.streaming.runner import start_each_batch, start_to_files
 
+ROUTES = (T.CLEAN, T.DEAD_LETTER)
 ROUTED_SCHEMA = "seq bigint, key string, route string, text string"
 
 
-def _records(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    return distinct_records_stream(read_feed_stream(spark, source, TEXT_FEED, max_files))
+def start_uppercase_relay(records: DataFrame, out: str, trigger: Mapping | None = None) -> StreamingQuery:
+    """Start appending every record once, value upper-cased, to the Parquet folder ``<out>/uppercase``."""
+    upper = T.uppercase(distinct_records_stream(records))
+    return start_to_files(upper, f"{out}/uppercase", checkpoint(out, "uppercase"), trigger)
 
 
 def run_uppercase_relay_stream(
     spark: SparkSession, source: str, out: str, max_files: int | None = None
 ) -> DataFrame:
-    """Append every record once, value upper-cased, to ``<out>/uppercase``."""
-    upper = T.uppercase(_records(spark, source, max_files))
-    run_to_files(upper, f"{out}/uppercase", checkpoint(out, "uppercase"))
+    """Relay all available input and return what the sink holds."""
+    records = read_feed_stream(spark, source, TEXT_FEED, max_files)
+    await_done(start_uppercase_relay(records, out, AVAILABLE_NOW))
     return spark.read.parquet(f"{out}/uppercase").select("seq", "key", "value")
 
 
@@ -38,18 +46,24 @@ def stream_uppercase_relay(spark: SparkSession, source: str) -> DataFrame:
     return run_uppercase_relay_stream(spark, source, run_dir(spark, "stream_uppercase_relay"))
 
 
-def run_text_normalize_stream(
-    spark: SparkSession, source: str, out: str, max_files: int | None = None
-) -> DataFrame:
-    """Append every record once, normalised, to ``<out>/normalized``.
+def start_text_normalize(records: DataFrame, out: str, trigger: Mapping | None = None) -> StreamingQuery:
+    """Start appending every record once, normalised, to the Parquet folder ``<out>/normalized``.
 
     The normaliser alone as a stream: white space runs collapsed to one space,
     ends trimmed, upper-cased; a null value stays null.  The file sink's commit
     log and the checkpointed deduplication make a restart resume without loss
     or repeats.
     """
-    normalized = T.normalized(_records(spark, source, max_files))
-    run_to_files(normalized, f"{out}/normalized", checkpoint(out, "normalized"))
+    normalized = T.normalized(distinct_records_stream(records))
+    return start_to_files(normalized, f"{out}/normalized", checkpoint(out, "normalized"), trigger)
+
+
+def run_text_normalize_stream(
+    spark: SparkSession, source: str, out: str, max_files: int | None = None
+) -> DataFrame:
+    """Normalise all available input and return what the sink holds."""
+    records = read_feed_stream(spark, source, TEXT_FEED, max_files)
+    await_done(start_text_normalize(records, out, AVAILABLE_NOW))
     return spark.read.parquet(f"{out}/normalized").select("seq", "key", "text")
 
 
@@ -58,49 +72,58 @@ def stream_text_normalize(spark: SparkSession, source: str) -> DataFrame:
     return run_text_normalize_stream(spark, source, run_dir(spark, "stream_text_normalize"))
 
 
-def run_text_routing_stream(
-    spark: SparkSession,
-    source: str,
+def start_text_routing(
+    records: DataFrame,
     out: str,
     lossless: bool = False,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Route messages into ``<out>/clean`` and ``<out>/dead_letter`` batch logs.
+    words: Sequence[str] = BLOCKED_WORDS,
+    limit: int = MAX_LENGTH,
+    trigger: Mapping | None = None,
+) -> StreamingQuery:
+    """Start routing messages into the batch logs ``<out>/clean`` and ``<out>/dead_letter``.
 
     As coded by default (dead letters carry normalised text, blanks are dropped);
     ``lossless`` routes as specified (invalid messages unchanged to dead letters).
-    Returns both sinks together as seq, key, route, text.
+    ``words`` (upper case) and ``limit`` are the settings of the blocklist and length rules.
     """
-    flags = T.rule_flags(_records(spark, source, max_files))
+    flags = T.rule_flags(distinct_records_stream(records), words, limit)
     routed = T.moderate_lossless(flags) if lossless else T.moderate(flags)
-    sinks = {
-        T.CLEAN: BatchLog(f"{out}/{T.CLEAN}"),
-        T.DEAD_LETTER: BatchLog(f"{out}/{T.DEAD_LETTER}"),
-    }
 
     def fan_out(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for route, log in sinks.items():
+            for route in ROUTES:
                 part = batch.filter(F.col("route") == F.lit(route)).select("seq", "key", "text")
-                log.write(part, batch_id)
+                BatchLog(f"{out}/{route}").write(part, batch_id)
         finally:
             batch.unpersist()
 
-    run_each_batch(routed, fan_out, checkpoint(out, "routing"))
-    parts = [
-        log.read(spark).select("seq", "key", F.lit(route).alias("route"), "text")
-        for route, log in sinks.items()
-        if log.exists(spark)
-    ]
-    if not parts:
-        return spark.createDataFrame([], ROUTED_SCHEMA)
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
+    return start_each_batch(routed, fan_out, checkpoint(out, "routing"), trigger)
+
+
+def routed_messages(spark: SparkSession, out: str) -> DataFrame:
+    """Both sinks of a routing job as they stand: seq, key, route, text."""
+    result = spark.createDataFrame([], ROUTED_SCHEMA)
+    for route in ROUTES:
+        log = BatchLog(f"{out}/{route}")
+        if log.exists(spark):
+            result = result.unionByName(log.read(spark).select("seq", "key", F.lit(route).alias("route"), "text"))
     return result
 
 
+def run_text_routing_stream(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    lossless: bool = False,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Route all available input and return both sinks together."""
+    records = read_feed_stream(spark, source, TEXT_FEED, max_files)
+    await_done(start_text_routing(records, out, lossless, trigger=AVAILABLE_NOW))
+    return routed_messages(spark, out)
+
+
 def stream_text_routing(spark: SparkSession, source: str) -> DataFrame:
     """Streaming moderation as coded into a clean and a dead-letter sink."""
     return run_text_routing_stream(spark, source, run_dir(spark, "stream_text_routing"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,8 +23,8 @@ from keyfold.sources.feeds import read_feed_stream
 from keyfold.sources.sinks import BatchLog, KeyedTable
 from keyfold.sources.workspace import run_dir
 from keyfold.streaming.history import RunningHistory, RunningSums
-from keyfold.streaming.runner import AVAILABLE_NOW, await_done, checkpoint, run_each_batch
-from keyfold.streaming.runner import run_to_files, start_each_batch
+from keyfold.streaming.runner import AVAILABLE_NOW, await_done, checkpoint
+from keyfold.streaming.runner import start_each_batch, start_to_files
 
 STATION_COLUMNS = ["station", "n", "temp_avg_f", "humidity_avg", "report"]
 HISTORY_COLUMNS = ["seq", "station", "n", "temp_avg_f", "humidity_avg", "report"]
@@ -33,26 +33,33 @@ DAILY_COLUMNS = ["station", "day", "n", "temp_avg_f", "humidity_avg"]
 DAILY_SCHEMA = "station string, day date, n bigint, temp_avg_f double, humidity_avg double"
 
 
-def _records(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:
-    return distinct_records_stream(read_feed_stream(spark, source, WEATHER_FEED, max_files))
+def start_weather_relay(records: DataFrame, out: str, trigger: Mapping | None = None) -> StreamingQuery:
+    """Start relaying every record once to ``<out>/relay`` and logging records per micro-batch.
 
-
-def run_weather_relay_stream(
-    spark: SparkSession, source: str, out: str, max_files: int | None = None
-) -> DataFrame:
-    """Relay every record once to ``<out>/relay`` and log records per micro-batch.
-
-    ``<out>/batch_counts`` has one row per micro-batch (batch_id, records), counted from
-    what that batch wrote, so the counts are complete whenever the job stops.
+    ``<out>/batch_counts`` has one row per micro-batch (batch_id, records).  The records are
+    counted while they are written.  Only after a crash between the two writes are those
+    of the committed micro-batch counted again, from what it wrote.
     """
     relay, counts = BatchLog(f"{out}/relay"), BatchLog(f"{out}/batch_counts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        relay.write(batch, batch_id)
-        written = relay.read_batch(batch.sparkSession, batch_id)
-        counts.write(written.agg(F.count_distinct("seq").alias("records")), batch_id)
+        spark, tap = batch.sparkSession, Observation()
+        if relay.write(batch.observe(tap, F.count(F.lit(1)).alias("records")), batch_id):
+            passed = tap.get["records"]
+        else:
+            passed = relay.read_batch(spark, batch_id).count()
+        counts.write(spark.createDataFrame([(passed,)], "records bigint"), batch_id)
+
+    return start_each_batch(distinct_records_stream(records), handle, checkpoint(out, "relay"), trigger)
 
-    run_each_batch(_records(spark, source, max_files), handle, checkpoint(out, "relay"))
+
+def run_weather_relay_stream(
+    spark: SparkSession, source: str, out: str, max_files: int | None = None
+) -> DataFrame:
+    """Relay all available input and return what was relayed."""
+    records = read_feed_stream(spark, source, WEATHER_FEED, max_files)
+    await_done(start_weather_relay(records, out, AVAILABLE_NOW))
+    relay = BatchLog(f"{out}/relay")
     if not relay.exists(spark):
         return spark.createDataFrame([], FEED_SCHEMA)
     return relay.read(spark).select("seq", "ts", "key", "value")
@@ -63,12 +70,24 @@ def stream_weather_relay(spark: SparkSession, source: str) -> DataFrame:
     return run_weather_relay_stream(spark, source, run_dir(spark, "stream_weather_relay"))
 
 
+def start_weather_hot(
+    records: DataFrame,
+    out: str,
+    trigger: Mapping | None = None,
+    threshold: float = W.HOT_THRESHOLD_C,
+    inclusive: bool = True,
+) -> StreamingQuery:
+    """Start appending the raw records of hot readings to the Parquet folder ``<out>/hot``."""
+    hot = W.hot_records(W.classify_readings(distinct_records_stream(records), threshold, inclusive))
+    return start_to_files(hot, f"{out}/hot", checkpoint(out, "hot"), trigger)
+
+
 def run_weather_hot_stream(
     spark: SparkSession, source: str, out: str, max_files: int | None = None
 ) -> DataFrame:
-    """Append the raw records of hot readings to ``<out>/hot``."""
-    hot = W.hot_records(W.classify_readings(_records(spark, source, max_files)))
-    run_to_files(hot, f"{out}/hot", checkpoint(out, "hot"))
+    """Filter all available input and return the hot records."""
+    records = read_feed_stream(spark, source, WEATHER_FEED, max_files)
+    await_done(start_weather_hot(records, out, AVAILABLE_NOW))
     return spark.read.parquet(f"{out}/hot").select("seq", "key", "value")
 
 
@@ -77,12 +96,25 @@ def stream_weather_hot(spark: SparkSession, source: str) -> DataFrame:
     return run_weather_hot_stream(spark, source, run_dir(spark, "stream_weather_hot"))
 
 
+def start_weather_fahrenheit(
+    records: DataFrame,
+    out: str,
+    trigger: Mapping | None = None,
+    threshold: float = W.HOT_THRESHOLD_C,
+    inclusive: bool = True,
+) -> StreamingQuery:
+    """Start appending hot records rewritten in °F to the Parquet folder ``<out>/fahrenheit``."""
+    classified = W.classify_readings(distinct_records_stream(records), threshold, inclusive)
+    converted = W.fahrenheit_records(classified)
+    return start_to_files(converted, f"{out}/fahrenheit", checkpoint(out, "fahrenheit"), trigger)
+
+
 def run_weather_fahrenheit_stream(
     spark: SparkSession, source: str, out: str, max_files: int | None = None
 ) -> DataFrame:
-    """Append hot records rewritten in °F to ``<out>/fahrenheit``."""
-    converted = W.fahrenheit_records(W.classify_readings(_records(spark, source, max_files)))
-    run_to_files(converted, f"{out}/fahrenheit", checkpoint(out, "fahrenheit"))
+    """Convert all available input and return the converted records."""
+    records = read_feed_stream(spark, source, WEATHER_FEED, max_files)
+    await_done(start_weather_fahrenheit(records, out, AVAILABLE_NOW))
     return spark.read.parquet(f"{out}/fahrenheit").select("seq", "station", "temp_f", "value")
 
 
@@ -196,17 +228,21 @@ def stream_station_averages(spark: SparkSession, source: str) -> DataFrame:
     return run_station_averages_stream(spark, source, run_dir(spark, "stream_station_averages"))
 
 
-def run_station_history_stream(
-    spark: SparkSession, source: str, out: str, max_files: int | None = None
-) -> DataFrame:
-    """Append one row per accepted reading with its station's running averages.
+def start_station_history(
+    records: DataFrame,
+    out: str,
+    trigger: Mapping | None = None,
+    threshold: float = W.HOT_THRESHOLD_C,
+    inclusive: bool = True,
+) -> StreamingQuery:
+    """Start appending one row per accepted reading with its station's running averages.
 
     The running count and sums carry over between micro-batches through
     the keyed totals table of :class:`RunningHistory`, so a restart continues
     them; within a micro-batch a hot station is cut into ``seq`` buckets.
     """
-    accepted = W.accepted_readings(W.classify_readings(_records(spark, source, max_files)))
-    typed = accepted.select(
+    classified = W.classify_readings(distinct_records_stream(records), threshold, inclusive)
+    typed = W.accepted_readings(classified).select(
         "seq",
         "station",
         F.col("temp_c").alias("temp"),
@@ -231,10 +267,24 @@ def run_station_history_stream(
         sums={"temp_total": "temp", "humidity_total": "humidity"},
         finish=finish,
     )
-    run_each_batch(typed, history.extend, checkpoint(out, "history"))
-    if not history.rows.exists(spark):
+    return start_each_batch(typed, history.extend, checkpoint(out, "history"), trigger)
+
+
+def station_history(spark: SparkSession, out: str) -> DataFrame:
+    """The history of a job that writes to ``out``, as it stands."""
+    rows = BatchLog(f"{out}/history/rows")
+    if not rows.exists(spark):
         return spark.createDataFrame([], "seq long, " + STATION_SCHEMA)
-    return history.read(spark).select(*HISTORY_COLUMNS)
+    return rows.read(spark).select(*HISTORY_COLUMNS)
+
+
+def run_station_history_stream(
+    spark: SparkSession, source: str, out: str, max_files: int | None = None
+) -> DataFrame:
+    """Take all available input into the history and return it."""
+    records = read_feed_stream(spark, source, WEATHER_FEED, max_files)
+    await_done(start_station_history(records, out, AVAILABLE_NOW))
+    return station_history(spark, out)
 
 
 def stream_station_history(spark: SparkSession, source: str) -> DataFrame:
